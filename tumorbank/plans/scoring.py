@@ -28,8 +28,6 @@ def metadata_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("provider", "model_id", "model_type", "score", "mcs")
 
 
-
-
 def model_data_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct data types (mutation, copy number alteration, expression, biomarker) of every catalogued model."""
     t = Tables(spark, data_dir)
@@ -63,8 +61,7 @@ def provider_completeness_summary(spark: SparkSession, data_dir: str) -> DataFra
         F.avg("mcs").alias("mcs_mean"),
         F.min("mcs").alias("mcs_min"),
         F.max("mcs").alias("mcs_max"),
-        F.percentile_disc(F.lit(0.5), F.col("mcs")).alias("mcs_median") if hasattr(F, "percentile_disc")
-        else F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY mcs)").alias("mcs_median"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY mcs)").cast("long").alias("mcs_median"),
         F.count_if(F.col("mcs") == 100).alias("full_models"),
     )
 
