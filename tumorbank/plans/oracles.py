@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tumorbank.plans import scoring, scoring_sql
+from tumorbank.plans import catalogue, catalogue_sql, scoring, scoring_sql
 
 CHECKED = {
     "metadata_score": (scoring.metadata_score, scoring_sql.METADATA_SCORE_SQL),
@@ -12,4 +12,23 @@ CHECKED = {
     "score_summary": (scoring.score_summary, scoring_sql.SCORE_SUMMARY_SQL),
     "rank_models": (scoring.rank_models, scoring_sql.RANK_MODELS_SQL),
     "model_data_types": (scoring.model_data_types, scoring_sql.MODEL_DATA_TYPES_SQL),
+    "missing_ethnicity_report": (scoring.missing_ethnicity_report, catalogue_sql.MISSING_ETHNICITY_REPORT_SQL),
+    "model_view": (scoring.model_view, catalogue_sql.MODEL_VIEW_SQL),
+    "field_completeness": (catalogue.field_completeness, catalogue_sql.FIELD_COMPLETENESS_SQL),
+    "value_profile": (catalogue.value_profile, catalogue_sql.VALUE_PROFILE_SQL),
+    "denormalised_catalogue": (catalogue.denormalised_catalogue, catalogue_sql.DENORMALISED_CATALOGUE_SQL),
+    "reconcile_models": (catalogue.reconcile_models, catalogue_sql.RECONCILE_MODELS_SQL),
+    "models_with_all_data": (catalogue.models_with_all_data, catalogue_sql.MODELS_WITH_ALL_DATA_SQL),
+    "data_type_overlap": (catalogue.data_type_overlap, catalogue_sql.DATA_TYPE_OVERLAP_SQL),
+    "data_type_coverage": (catalogue.data_type_coverage, catalogue_sql.DATA_TYPE_COVERAGE_SQL),
+    "provider_data_inventory": (catalogue.provider_data_inventory, catalogue_sql.PROVIDER_DATA_INVENTORY_SQL),
+    "release_counts": (catalogue.release_counts, catalogue_sql.RELEASE_COUNTS_SQL),
+    "first_release_per_model": (catalogue.first_release_per_model, catalogue_sql.FIRST_RELEASE_PER_MODEL_SQL),
+    "model_passages": (catalogue.model_passages, catalogue_sql.MODEL_PASSAGES_SQL),
+    "latest_passage_sample": (catalogue.latest_passage_sample, catalogue_sql.LATEST_PASSAGE_SAMPLE_SQL),
+    "duplicate_key_rows": (catalogue.duplicate_key_rows, catalogue_sql.DUPLICATE_KEY_ROWS_SQL),
+    "new_registry_keys": (catalogue.new_registry_keys, catalogue_sql.NEW_REGISTRY_KEYS_SQL),
+    "replace_validation_groups": (catalogue.replace_validation_groups, catalogue_sql.REPLACE_VALIDATION_GROUPS_SQL),
+    "publication_index": (catalogue.publication_index, catalogue_sql.PUBLICATION_INDEX_SQL),
+    "str_profile_table": (catalogue.str_profile_table, catalogue_sql.STR_PROFILE_TABLE_SQL),
 }
