@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tumorbank.plans import catalogue, catalogue_sql, scoring, scoring_sql
+from tumorbank.plans import catalogue, catalogue_sql, genomics, genomics_sql, scoring, scoring_sql, vocabulary
+from tumorbank.plans import vocabulary_sql
 
 CHECKED = {
     "metadata_score": (scoring.metadata_score, scoring_sql.METADATA_SCORE_SQL),
@@ -31,4 +32,34 @@ CHECKED = {
     "replace_validation_groups": (catalogue.replace_validation_groups, catalogue_sql.REPLACE_VALIDATION_GROUPS_SQL),
     "publication_index": (catalogue.publication_index, catalogue_sql.PUBLICATION_INDEX_SQL),
     "str_profile_table": (catalogue.str_profile_table, catalogue_sql.STR_PROFILE_TABLE_SQL),
+    "age_category": (vocabulary.age_category, vocabulary_sql.AGE_CATEGORY_SQL),
+    "treatment_flags": (vocabulary.treatment_flags, vocabulary_sql.TREATMENT_FLAGS_SQL),
+    "split_medium": (vocabulary.split_medium, vocabulary_sql.SPLIT_MEDIUM_SQL),
+    "extract_stage": (vocabulary.extract_stage, vocabulary_sql.EXTRACT_STAGE_SQL),
+    "recode_sex": (vocabulary.recode_sex, vocabulary_sql.RECODE_SEX_SQL),
+    "model_type_label": (vocabulary.model_type_label, vocabulary_sql.MODEL_TYPE_LABEL_SQL),
+    "normalise_grade": (vocabulary.normalise_grade, vocabulary_sql.NORMALISE_GRADE_SQL),
+    "parse_collection_dates": (vocabulary.parse_collection_dates, vocabulary_sql.PARSE_COLLECTION_DATES_SQL),
+    "date_format_profile": (vocabulary.date_format_profile, vocabulary_sql.DATE_FORMAT_PROFILE_SQL),
+    "resolve_symbols": (genomics.resolve_symbols, genomics_sql.RESOLVE_SYMBOLS_SQL),
+    "annotate_locations": (genomics.annotate_locations, genomics_sql.ANNOTATE_LOCATIONS_SQL),
+    "lift_by_ensembl": (genomics.lift_by_ensembl, genomics_sql.LIFT_BY_ENSEMBL_SQL),
+    "quarantine_unlocated_variants": (genomics.quarantine_unlocated_variants,
+                                      genomics_sql.QUARANTINE_UNLOCATED_VARIANTS_SQL),
+    "filter_standard_chromosomes": (genomics.filter_standard_chromosomes,
+                                    genomics_sql.FILTER_STANDARD_CHROMOSOMES_SQL),
+    "normalise_locus": (genomics.normalise_locus, genomics_sql.NORMALISE_LOCUS_SQL),
+    "repair_protein_changes": (genomics.repair_protein_changes, genomics_sql.REPAIR_PROTEIN_CHANGES_SQL),
+    "cna_ratios": (genomics.cna_ratios, genomics_sql.CNA_RATIOS_SQL),
+    "fill_measures": (genomics.fill_measures, genomics_sql.FILL_MEASURES_SQL),
+    "gene_mutation_frequency": (genomics.gene_mutation_frequency, genomics_sql.GENE_MUTATION_FREQUENCY_SQL),
+    "containment_id_match": (genomics.containment_id_match, genomics_sql.CONTAINMENT_ID_MATCH_SQL),
+    "audit_registry": (genomics.audit_registry, genomics_sql.AUDIT_REGISTRY_SQL),
+    "overlap_genes": (genomics.overlap_genes, genomics_sql.OVERLAP_GENES_SQL),
+    "append_new_mutation_samples": (genomics.append_new_mutation_samples,
+                                    genomics_sql.APPEND_NEW_MUTATION_SAMPLES_SQL),
+    "fpkm_to_tpm": (genomics.fpkm_to_tpm, genomics_sql.FPKM_TO_TPM_SQL),
+    "rescale_tpm": (genomics.rescale_tpm, genomics_sql.RESCALE_TPM_SQL),
+    "register_missing_samples": (genomics.register_missing_samples, genomics_sql.REGISTER_MISSING_SAMPLES_SQL),
+    "ingest_molecular_facts": (genomics.ingest_molecular_facts, genomics_sql.INGEST_MOLECULAR_FACTS_SQL),
 }
