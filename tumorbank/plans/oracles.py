@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tumorbank.plans import catalogue, catalogue_sql, genomics, genomics_sql, scoring, scoring_sql, vocabulary
-from tumorbank.plans import vocabulary_sql
+from tumorbank.plans import lineage, maintenance, maintenance_sql, study, study_sql, treatments, vocabulary_sql
+from tumorbank.streaming import fact_append, gene_counts, registry_check
 
 CHECKED = {
     "metadata_score": (scoring.metadata_score, scoring_sql.METADATA_SCORE_SQL),
@@ -62,4 +63,21 @@ CHECKED = {
     "rescale_tpm": (genomics.rescale_tpm, genomics_sql.RESCALE_TPM_SQL),
     "register_missing_samples": (genomics.register_missing_samples, genomics_sql.REGISTER_MISSING_SAMPLES_SQL),
     "ingest_molecular_facts": (genomics.ingest_molecular_facts, genomics_sql.INGEST_MOLECULAR_FACTS_SQL),
+    "clinical_patients": (study.clinical_patients, study_sql.CLINICAL_PATIENTS_SQL),
+    "clinical_samples": (study.clinical_samples, study_sql.CLINICAL_SAMPLES_SQL),
+    "specimen_timeline": (study.specimen_timeline, study_sql.SPECIMEN_TIMELINE_SQL),
+    "treatment_timeline": (study.treatment_timeline, study_sql.TREATMENT_TIMELINE_SQL),
+    "case_lists": (study.case_lists, study_sql.CASE_LISTS_SQL),
+    "cna_matrix": (study.cna_matrix, study_sql.CNA_MATRIX_SQL),
+    "expression_matrix": (study.expression_matrix, study_sql.EXPRESSION_MATRIX_SQL),
+    "mutation_maf": (study.mutation_maf, study_sql.MUTATION_MAF_SQL),
+    "drug_vocabulary": (treatments.drug_vocabulary, study_sql.DRUG_VOCABULARY_SQL),
+    "patient_timeline": (treatments.patient_timeline, study_sql.PATIENT_TIMELINE_SQL),
+    "ingest_metadata_sheets": (maintenance.ingest_metadata_sheets, maintenance_sql.INGEST_METADATA_SHEETS_SQL),
+    "upsert_release_updates": (maintenance.upsert_release_updates, maintenance_sql.UPSERT_RELEASE_UPDATES_SQL),
+    "model_lineage_roots": (lineage.model_lineage_roots, maintenance_sql.MODEL_LINEAGE_ROOTS_SQL),
+    "stream_gene_mutation_counts": (gene_counts.stream_gene_mutation_counts,
+                                    maintenance_sql.STREAM_GENE_MUTATION_COUNTS_SQL),
+    "stream_registry_check": (registry_check.stream_registry_check, maintenance_sql.STREAM_REGISTRY_CHECK_SQL),
+    "incremental_fact_append": (fact_append.incremental_fact_append, maintenance_sql.INCREMENTAL_FACT_APPEND_SQL),
 }
