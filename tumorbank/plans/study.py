@@ -79,6 +79,21 @@ def specimen_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
                      "sample_id", clean("collection_site").alias("site"))
 
 
+def lab_timeline(spark: SparkSession, data_dir: str, biomarkers: DataFrame) -> DataFrame:
+    """A day-zero lab event for each biomarker test of an exported patient sample, with its result.
+
+    ``biomarkers`` holds the biomarker sheet (provider, sample_id, biomarker, biomarker_status); tests of samples
+    the study does not export drop, and a test delivered twice appears once.
+    """
+    ps = exported_samples(Tables(spark, data_dir)).select("provider", "patient_id", "sample_id")
+    tests = biomarkers.select("provider", F.trim("sample_id").alias("sample_id"),
+                              F.trim("biomarker").alias("test"), clean("biomarker_status").alias("result"))
+    tests = tests.where(is_filled("test")).distinct()
+    return tests.join(ps, ["provider", "sample_id"]).select(
+        "provider", "patient_id", F.lit(0).alias("start_date"), F.lit(None).cast("int").alias("stop_date"),
+        F.lit("LAB_TEST").alias("event_type"), "test", "result", "sample_id")
+
+
 def leading_number(c: Column) -> Column:
     """The number a text starts with (after trimming), as a double, or null."""
     v = F.regexp_extract(F.trim(c), r"^(\d+(?:\.\d+)?)", 1)
