@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 TABLES = ["patient", "patient_sample", "pdx_model", "cell_model", "model_validation", "molecular_sample",
-          "platform", "gene_names", "mutation", "cna", "expression", "patient_treatment"]
+          "platform", "gene_names", "mutation", "cna", "expression", "patient_treatment", "documents"]
 
 
 @pytest.fixture(scope="session")

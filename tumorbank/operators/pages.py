@@ -95,13 +95,18 @@ def extract_attributes(pages: DataFrame, hosts: DataFrame, keys: Sequence[str] =
     return out
 
 
+def label_key(c: Column) -> Column:
+    """A label as compared: trimmed, lower-cased, without a trailing colon."""
+    return F.lower(F.trim(F.regexp_replace(F.trim(c), r":$", "")))
+
+
 def harmonise_attributes(attributes: DataFrame, label_map: DataFrame, columns: Sequence[str],
                          keys: Sequence[str] = ("url",)) -> DataFrame:
     """One row per page with the common ``columns``: each attribute mapped through ``label_map`` (host, label,
-    column), labels compared trimmed and lower-cased; the first labelled value per column wins."""
-    m = label_map.select("host", F.lower(F.trim("label")).alias("_label"), "column")
-    a = attributes.withColumn("_label", F.lower(F.trim("label"))).join(bounded_broadcast(m, 100_000),
-                                                                       ["host", "_label"])
+    column), labels compared by :func:`label_key`; the first labelled value per column wins."""
+    m = label_map.select("host", label_key(F.col("label")).alias("_label"), "column")
+    a = attributes.withColumn("_label", label_key(F.col("label"))).join(bounded_broadcast(m, 100_000),
+                                                                        ["host", "_label"])
     a = a.where(F.col("value") != "")
     return a.groupBy(*keys).pivot("column", list(columns)).agg(F.min_by("value", "position"))
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tumorbank.plans import catalogue, catalogue_sql, genomics, genomics_sql, scoring, scoring_sql, vocabulary
-from tumorbank.plans import lineage, maintenance, maintenance_sql, study, study_sql, treatments, vocabulary_sql
+from tumorbank.plans import lineage, literature, literature_sql, maintenance, maintenance_sql, study, study_sql
+from tumorbank.plans import treatments, vocabulary_sql
 from tumorbank.streaming import fact_append, gene_counts, registry_check
 
 CHECKED = {
@@ -80,4 +81,5 @@ CHECKED = {
                                     maintenance_sql.STREAM_GENE_MUTATION_COUNTS_SQL),
     "stream_registry_check": (registry_check.stream_registry_check, maintenance_sql.STREAM_REGISTRY_CHECK_SQL),
     "incremental_fact_append": (fact_append.incremental_fact_append, maintenance_sql.INCREMENTAL_FACT_APPEND_SQL),
+    "sentence_offsets": (literature.sentence_offsets, literature_sql.SENTENCE_OFFSETS_SQL),
 }
