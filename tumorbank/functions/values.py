@@ -21,24 +21,53 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+_TOKEN_LIST = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+
+
+def missing_sql(name: str) -> str:
+    """SQL text of :func:`is_missing` for a column name."""
+    q = _quoted(name)
+    return f"({q} IS NULL OR trim({q}) = '' OR lower(trim({q})) IN ({_TOKEN_LIST}))"
+
+
 def is_missing(c: str | Column) -> Column:
-    """True when the value is null, blank, or a missing-value token (trimmed, case ignored)."""
-    c = _col(c)
+    """True when the value is null, blank, or a missing-value token (trimmed, case ignored).
+
+    Given a column name, the test is built as one SQL expression, which keeps plans with many such tests cheap
+    to construct.
+    """
+    if isinstance(c, str):
+        return F.expr(missing_sql(c))
     t = F.lower(F.trim(c))
     return c.isNull() | (t == F.lit("")) | t.isin(*MISSING_TOKENS)
 
 
 def is_filled(c: str | Column) -> Column:
     """Negation of :func:`is_missing` that is never null."""
+    if isinstance(c, str):
+        return F.expr(f"NOT {missing_sql(c)}")
     return ~is_missing(c)
 
 
 def clean(c: str | Column) -> Column:
     """The trimmed value, or null when it is missing."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {missing_sql(c)} THEN NULL ELSE trim({_quoted(c)}) END")
     return F.when(is_missing(c), F.lit(None).cast("string")).otherwise(F.trim(c))
 
 
+def filled_weight_sum(weights: dict[str, float]) -> Column:
+    """Sum of the weights of the named columns whose values are filled, as one SQL expression."""
+    if not weights:
+        return F.lit(0.0)
+    terms = [f"CASE WHEN NOT {missing_sql(name)} THEN {float(w)!r} ELSE 0.0 END" for name, w in weights.items()]
+    return F.expr("CAST(" + " + ".join(terms) + " AS DOUBLE)")
+
+
 def blank(c: str | Column) -> Column:
     """True when the value is null or empty after trimming."""
     c = _col(c)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tumorbank.functions.values import is_filled, release_key
+from tumorbank.functions.values import filled_weight_sum, release_key
 from tumorbank.functions.vocab import PDX, data_type, model_type, model_type_label
 from tumorbank.operators.dims import bounded_broadcast
 from tumorbank.operators.rows import current_rows, file_order, keep_first
@@ -144,8 +144,7 @@ def _fields(source: str, *weights: dict) -> list[str]:
 
 
 def _weighted(weights: dict) -> Column:
-    return sum((F.when(is_filled(F.col(f"{s}_{f}")), F.lit(w)).otherwise(F.lit(0.0)) for (s, f), w in
-                weights.items()), F.lit(0.0))
+    return filled_weight_sum({f"{s}_{f}": w for (s, f), w in weights.items()})
 
 
 def scoring_view(t: Tables, scope: Sequence[str] = (), releases: Sequence[str] | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ def regimen_types(regimens: DataFrame, drug_types: DataFrame) -> DataFrame:
 def regimen_names(regimens: DataFrame, labels: DataFrame) -> DataFrame:
     """Components rewritten to their labels (unknown ones kept), rejoined with ``+``; FEC regimens named as such."""
     exploded = regimens.select("treatment_name", F.posexplode(F.split("treatment_name", r"\+")).alias("pos", "part"))
-    exploded = exploded.withColumn("part", F.trim("part")).where(~is_missing(F.col("part")))
+    exploded = exploded.withColumn("part", F.trim("part")).where(~is_missing("part"))
     named = exploded.join(bounded_broadcast(labels.select(F.lower("drug").alias("_k"), "label")),
                           F.lower(exploded["part"]) == F.col("_k"), "left")
     agg = named.groupBy("treatment_name").agg(

@@ -42,7 +42,7 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = [c for c in t.patient_sample.columns if c not in ROW_COLUMNS]
     agg = cur.groupBy("provider").agg(
         F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(is_missing(F.col(c))).alias(c) for c in fields],
+        *[F.count_if(is_missing(c)).alias(c) for c in fields],
     )
     long = agg.unpivot(["provider", "_total"], fields, "field", "missing")
     total = F.col("_total").cast("long")

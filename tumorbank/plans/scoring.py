@@ -129,7 +129,7 @@ def missing_ethnicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     view = scoring_view(Tables(spark, data_dir))
     per = view.groupBy("provider", "model_type").agg(
         F.count(F.lit(1)).alias("models"),
-        F.count_if(is_missing(F.col("pt_ethnicity"))).alias("missing_ethnicity"),
+        F.count_if(is_missing("pt_ethnicity")).alias("missing_ethnicity"),
     )
     types = F.explode(F.array(*[F.lit(m) for m in MODEL_TYPES])).alias("model_type")
     grid = view.select("provider").distinct().select("provider", types)

@@ -52,7 +52,7 @@ def drug_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preferred label of each drug: its most frequent delivered spelling, ties by the smaller text."""
     t = Tables(spark, data_dir).patient_treatment
     parts = t.select(F.explode(F.split("treatment_name", r"\+")).alias("p")).select(F.trim("p").alias("p"))
-    parts = parts.where(~is_missing(F.col("p")))
+    parts = parts.where(~is_missing("p"))
     counts = parts.groupBy(F.lower("p").alias("drug"), F.col("p").alias("label")).agg(F.count(F.lit(1)).alias("n"))
     return keep_first(counts, ["drug"], [F.col("n").desc(), F.col("label").asc()]).select("drug", "label")
 
