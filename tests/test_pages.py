@@ -74,3 +74,19 @@ def test_image_manifest(spark):
         ("M1", "https://site/img/s_low.jpg", "xenograft", "3", "Low Magnification Image", "H&E"),
         ("M2", "https://cdn.example/x.png", "organoid", "", "", "Ki67"),
     ]
+
+
+GALLERY = """<div class="row histo_images"><h4>Tumor ID018, Passage: P2N1, Magnification: 20x</h4>
+<a class="histo_image_for_zoom" href="/img/1.jpg">x</a><h4>Passage: P5, Magnification: 4x</h4>
+<a class="histo_image_for_zoom" href="https://cdn.example/2.jpg">y</a></div>"""
+
+
+def test_captioned_images_and_histology_list(spark):
+    pages = spark.createDataFrame([("M1", GALLERY), ("M2", "<p>none</p>")], "model_id string, html string")
+    got = [(r["model_id"], r["URL"], r["passage"], r["magnification"])
+           for r in ops.captioned_images(pages, ("model_id",), "https://site").collect()]
+    assert got == [("M1", "https://site/img/1.jpg", "P2", "20x"), ("M1", "https://cdn.example/2.jpg", "P5", "4x")]
+    images = spark.createDataFrame([("M1", "a.jpg", "P2 PDX tumor"), ("M1", "b.jpeg", "Patient tumor"),
+                                    ("M2", "c.png", "P0 PDX")], "model_id string, file string, description string")
+    files = [(r["model_id"], r["passage"], r["submission_path"]) for r in ops.histology_file_list(images).collect()]
+    assert sorted(files) == [("M1", "P2", "submission/M1/a.tiff"), ("M2", "P0", "submission/M2/c.png")]

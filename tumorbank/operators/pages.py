@@ -178,3 +178,33 @@ def image_manifest(pathology: DataFrame, invitro: DataFrame, base_url: str = "",
         F.col("image_type").alias("staining"), F.col("image").alias("_image"))
     both = p.unionByName(v)
     return both.where(F.coalesce(F.col("_image"), F.lit("")) != "").drop("_image")
+
+
+def captioned_images(pages: DataFrame, keys: Sequence[str] = ("url",), base_url: str = "") -> DataFrame:
+    """Images of a page's histology gallery paired with their captions, in order: (keys, URL, description,
+    sample_type, passage, magnification). Passage and magnification are read from the caption
+    (``Passage: P2N1, Magnification: 20x``); the ``N`` part of a passage is dropped."""
+    links = F.regexp_extract_all(F.col("html"), F.lit(r'(?s)<a[^>]*class="histo_image_for_zoom"[^>]*href="([^"]*)"'),
+                                 1)
+    heads = F.regexp_extract_all(F.col("html"), F.lit(r"(?s)<h4[^>]*>(.*?)</h4>"), 1)
+    z = pages.select(*keys, F.posexplode(F.arrays_zip(links.alias("href"), heads.alias("head"))).alias("_i", "_z"))
+    caption = text_of(F.col("_z.head"))
+    passage = F.regexp_replace(F.regexp_extract(caption, r"Passage:\s*([^,]*),", 1), r"N\d*", "")
+    mag = F.regexp_extract(caption, r"Magnification:\s*(.*)$", 1)
+    href = unescape(F.col("_z.href"))
+    url = F.when(href.rlike(r"^[a-z]+://"), href).otherwise(F.concat(F.lit(base_url), href))
+    return z.where(F.col("_z.href").isNotNull()).select(
+        *keys, url.alias("URL"), caption.alias("description"), F.lit("pdx").alias("sample_type"),
+        F.trim(passage).alias("passage"), F.trim(mag).alias("magnification"))
+
+
+def histology_file_list(images: DataFrame) -> DataFrame:
+    """Xenograft histology images to submit: sample type from the description (``PDX`` or ``Patient``), passage
+    from its first two characters, and the submission path ``submission/<model>/<file>.tiff``; patient images
+    drop."""
+    d = F.col("description")
+    kind = F.when(d.contains("PDX"), F.lit("pdx")).when(d.contains("Patient"), F.lit("patient"))
+    path = F.concat(F.lit("submission/"), F.col("model_id"), F.lit("/"),
+                    F.regexp_replace(F.col("file"), r"\.jpe?g$", ".tiff"))
+    return images.select("*", kind.alias("sample_type"), F.substring(d, 1, 2).alias("passage"),
+                         path.alias("submission_path")).where(F.col("sample_type") == "pdx")
