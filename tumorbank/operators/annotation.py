@@ -140,3 +140,44 @@ def failed_variants(log_lines: DataFrame) -> DataFrame:
     v = v.withColumn("start", F.col("start").cast("long")).withColumn("end", F.col("end").cast("long"))
     num = F.col("chromosome").try_cast("int")
     return v.orderBy(num.asc_nulls_last(), F.col("chromosome"), "start", "end", "ref", "alt")
+
+
+def rsem_to_expression(results: DataFrame, manifest: DataFrame, models: DataFrame,
+                       expression: DataFrame) -> DataFrame:
+    """Expression rows from RSEM gene results for catalogued models that have no expression yet.
+
+    ``results`` holds (source_file, gene_id, TPM, FPKM, expected_count); ``manifest`` maps a result file's
+    name (file_name) to (provider, model_id, sample_id, platform_id); ``models`` lists catalogued (provider,
+    model_id); ``expression`` is the existing fact table, whose samples' models are left out.
+    """
+    name = F.regexp_extract(F.col("source_file"), r"([^/]+)$", 1)
+    r = results.select(name.alias("file_name"), "gene_id", "TPM", "FPKM", "expected_count")
+    m = manifest.select("file_name", "provider", F.trim("model_id").alias("model_id"), "sample_id", "platform_id")
+    rows = r.join(m, "file_name").join(models.select("provider", F.trim("model_id").alias("model_id")),
+                                       ["provider", "model_id"], "left_semi")
+    have = expression.select("provider", F.trim("sample_id").alias("sample_id")).distinct().join(
+        m.select("provider", "sample_id", "model_id"), ["provider", "sample_id"]).select(
+        "provider", "model_id").distinct()
+    rows = rows.join(have, ["provider", "model_id"], "left_anti")
+    return rows.select("provider", "sample_id", F.regexp_replace("gene_id", r"\.\d+$", "").alias("ensembl_gene_id"),
+                       F.col("TPM").cast("double").alias("rnaseq_tpm"), F.col("FPKM").cast("double").alias(
+                           "rnaseq_fpkm"), F.col("expected_count").cast("double").alias("rnaseq_count"),
+                       "platform_id", "model_id")
+
+
+def split_alterations(rows: DataFrame, cna_col: str = "copy_number_status",
+                      mutation_col: str = "amino_acid_change") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A mixed gene table routed to (copy-number rows, mutation rows, registry rows): a row gives a copy-number
+    row when its copy-number cell is filled and a mutation row when its mutation cell is, ``-`` meaning absent;
+    the registry holds each (provider, model_id, sample_id, platform kind) with a row."""
+    def present(c: str) -> Column:
+        v = F.trim(F.col(c))
+        return v.isNotNull() & (v != "") & (v != "-")
+
+    cna = rows.where(present(cna_col)).select("provider", "model_id", "sample_id", "symbol",
+                                             F.trim(F.col(cna_col)).alias("copy_number_status"))
+    mut = rows.where(present(mutation_col)).select("provider", "model_id", "sample_id", "symbol",
+                                                   F.trim(F.col(mutation_col)).alias("amino_acid_change"))
+    reg = cna.select("provider", "model_id", "sample_id", F.lit("cna").alias("kind")).unionByName(
+        mut.select("provider", "model_id", "sample_id", F.lit("mutation").alias("kind"))).distinct()
+    return cna, mut, reg

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tumorbank.operators.dims import bounded_broadcast
@@ -208,3 +208,33 @@ def histology_file_list(images: DataFrame) -> DataFrame:
                     F.regexp_replace(F.col("file"), r"\.jpe?g$", ".tiff"))
     return images.select("*", kind.alias("sample_type"), F.substring(d, 1, 2).alias("passage"),
                          path.alias("submission_path")).where(F.col("sample_type") == "pdx")
+
+
+def pair_labels(lines: DataFrame, labels: Sequence[str], skip: Sequence[str] = (), keys: Sequence[str] = ("doc_id",),
+                overrides: DataFrame | None = None) -> DataFrame:
+    """Data-sheet text as (keys, label, value): the n-th label line of a document paired with its n-th value
+    line, boilerplate lines (containing any ``skip`` phrase) left out, PubMed ids collected as ``pubmed`` rows.
+
+    ``lines`` holds (keys, line_no, line); a label line equals one of ``labels`` (case and a trailing colon
+    ignored). ``overrides`` (keys, label, value) replace the extracted value of the same label.
+    """
+    text = F.trim(F.col("line"))
+    boiler = F.lit(False)
+    for phrase in skip:
+        boiler = boiler | F.lower(text).contains(phrase.lower())
+    norm = F.lower(F.regexp_replace(text, r":\s*$", ""))
+    wanted = [x.lower() for x in labels]
+    tagged = lines.where((text != "") & ~boiler).select(
+        *keys, "line_no", text.alias("text"), norm.isin(*wanted).alias("_is_label"))
+    w = Window.partitionBy(*keys, "_is_label").orderBy("line_no")
+    numbered = tagged.withColumn("_n", F.row_number().over(w))
+    lab = numbered.where("_is_label").select(*keys, "_n", F.regexp_replace("text", r":\s*$", "").alias("label"))
+    val = numbered.where(~F.col("_is_label")).select(*keys, "_n", F.col("text").alias("value"))
+    pairs = lab.join(val, [*keys, "_n"], "left").drop("_n")
+    pmids = lines.select(*keys, F.explode(F.regexp_extract_all(F.col("line"), F.lit(r"(?i)PMID:?\s*(\d{5,9})"), 1))
+                         .alias("value")).distinct().select(*keys, F.lit("pubmed").alias("label"), "value")
+    out = pairs.unionByName(pmids)
+    if overrides is not None:
+        o = overrides.select(*keys, "label", F.col("value").alias("_o"))
+        out = out.join(o, [*keys, "label"], "full").select(*keys, "label", F.coalesce("_o", "value").alias("value"))
+    return out

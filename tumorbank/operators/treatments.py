@@ -101,3 +101,37 @@ def regimen_names(regimens: DataFrame, labels: DataFrame) -> DataFrame:
     name = F.when(F.col("treatment_name").contains("FEC ("), F.lit("FEC regimen")).otherwise(
         F.array_join("names", " + "))
     return regimens.join(agg, "treatment_name", "left").select("treatment_name", name.alias("regimen_name"))
+
+
+def resolve_drugs(drugs: DataFrame, mappings: DataFrame, aliases: DataFrame, terms: DataFrame,
+                  skip: DataFrame) -> DataFrame:
+    """Ontology label and term of each drug: (drug, label, term, resolved_by).
+
+    Names on the ``skip`` list (name) resolve to nothing (``skipped``); then the curated ``mappings`` (name,
+    term, label) on the lower-cased name (``mapping``); else the name is rewritten through ``aliases`` (alias,
+    name) and matched to a term's ``label`` case-insensitively (``ontology``); else ``none``. All lookups are
+    equi-joins on the lower-cased name against size-checked broadcast tables.
+    """
+    d = drugs.select("drug", F.lower(F.trim("drug")).alias("_k"))
+    sk = bounded_broadcast(skip.select(F.lower(F.trim("name")).alias("_k")).distinct().withColumn("_skip",
+                                                                                                  F.lit(True)))
+    mp = bounded_broadcast(keep_first(mappings.select(F.lower(F.trim("name")).alias("_k"), "term", "label"),
+                                      ["_k"], [F.col("term").asc()]).select(
+        "_k", F.col("term").alias("_m_term"), F.col("label").alias("_m_label")))
+    al = bounded_broadcast(keep_first(aliases.select(F.lower(F.trim("alias")).alias("_k"),
+                                                     F.lower(F.trim("name")).alias("_alias")),
+                                      ["_k"], [F.col("_alias").asc()]))
+    tm = bounded_broadcast(keep_first(terms.select(F.lower(F.trim("label")).alias("_lk"), "term", "label"),
+                                      ["_lk"], [F.col("term").asc()]).select(
+        "_lk", F.col("term").alias("_t_term"), F.col("label").alias("_t_label")))
+    j = d.join(sk, "_k", "left").join(mp, "_k", "left").join(al, "_k", "left")
+    j = j.withColumn("_lk", F.coalesce("_alias", "_k")).join(tm, "_lk", "left")
+    skipped = F.col("_skip").isNotNull()
+    by_map = ~skipped & F.col("_m_term").isNotNull()
+    by_term = ~skipped & ~by_map & F.col("_t_term").isNotNull()
+    return j.select(
+        "drug",
+        F.when(by_map, F.col("_m_label")).when(by_term, F.col("_t_label")).alias("label"),
+        F.when(by_map, F.col("_m_term")).when(by_term, F.col("_t_term")).alias("term"),
+        F.when(skipped, F.lit("skipped")).when(by_map, F.lit("mapping")).when(by_term, F.lit("ontology"))
+        .otherwise(F.lit("none")).alias("resolved_by"))
