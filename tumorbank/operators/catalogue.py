@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tumorbank.functions.values import filled_weight_sum, release_key
@@ -33,6 +33,47 @@ def snapshot_releases(df: DataFrame, releases: Sequence[str]) -> DataFrame:
     return out.where(release_key(F.col("as_of")) >= release_key(F.col("release")))
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def release_key_literal(label: str) -> str:
+    """SQL literal of :func:`release_key` for a known label (the same parsing, done once on the driver)."""
+    text = label.strip()
+    if text[:1] in ("v", "V"):
+        text = text[1:]
+    parts = []
+    for p in text.split("."):
+        try:
+            parts.append(str(int(p.strip())) if p.strip().lstrip("+-").isdigit() else "-1")
+        except ValueError:
+            parts.append("-1")
+    return "array(" + ", ".join(parts) + ")"
+
+
+def current_as_of(df: DataFrame, sheet: str, releases: Sequence[str]) -> DataFrame:
+    """Current rows of a sheet as the catalogue stood at each release, as column ``as_of``: per key and
+    release the latest delivery at or before it, first in file order. Key parts are trimmed.
+
+    Each key's deliveries are ordered once: the first row of every delivered release is kept and given the
+    next release that delivers the key, and is then repeated only for the releases it stays current for. The
+    sort sees every delivered row once, not once per later release.
+    """
+    keys = ["provider", *SHEET_KEYS[sheet]]
+    d = df
+    for k in SHEET_KEYS[sheet]:
+        d = d.withColumn(k, F.trim(F.col(k)))
+    d = d.withColumn("_rk", release_key(F.col("release")))
+    w = Window.partitionBy(*keys).orderBy(F.col("_rk"), *file_order())
+    d = d.withColumn("_prev", F.lag("_rk").over(w)).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_rk")))
+    d = d.withColumn("_next", F.lead("_rk").over(Window.partitionBy(*keys).orderBy("_rk")))
+    labels = F.expr("array(" + ", ".join(
+        f"named_struct('label', {_sql_text(r)}, 'k', {release_key_literal(r)})" for r in releases) + ")")
+    valid = F.filter(labels, lambda r: (r["k"] >= F.col("_rk")) & (F.col("_next").isNull() | (r["k"] < F.col("_next"))))
+    out = d.select("*", F.explode(valid).alias("_as_of"))
+    return out.withColumn("as_of", F.col("_as_of.label")).drop("_rk", "_prev", "_next", "_as_of")
+
+
 def catalogued_models(pdx_cur: DataFrame, cell_cur: DataFrame, scope: Sequence[str] = (),
                       pdx_cols: Sequence[str] = (), cell_cols: Sequence[str] = ()) -> DataFrame:
     """One row per catalogued model (provider, scope, model_id) with its sheet, type and chosen columns.
@@ -153,28 +194,26 @@ def scoring_view(t: Tables, scope: Sequence[str] = (), releases: Sequence[str] |
     With ``releases``, every sheet is expanded to the snapshots ``as_of`` each release and ``scope`` must be
     ``("as_of",)``.
     """
-    def load(name: str) -> DataFrame:
-        df = t[name]
-        return snapshot_releases(df, releases) if releases is not None else df
+    def current(name: str) -> DataFrame:
+        return current_as_of(t[name], name, releases) if releases is not None else current_sheet(t[name], name)
 
     all_w = (COMMON_WEIGHTS, PDX_WEIGHTS, IN_VITRO_WEIGHTS)
-    pdx_cur = current_sheet(load("pdx_model"), "pdx_model", scope)
-    cell_cur = current_sheet(load("cell_model"), "cell_model", scope)
+    pdx_cur = current("pdx_model")
+    cell_cur = current("cell_model")
     models = catalogued_models(
         pdx_cur, cell_cur, scope,
         pdx_cols=_fields("md", COMMON_WEIGHTS, PDX_WEIGHTS),
         cell_cols=_fields("md", COMMON_WEIGHTS, IN_VITRO_WEIGHTS),
     )
     sample_cols = [f for f in _fields("ps", *all_w) if f != "sample_id"]
-    samples = first_sample_per_model(current_sheet(load("patient_sample"), "patient_sample", scope), scope,
-                                     sample_cols)
-    patients = current_sheet(load("patient"), "patient", scope).select(
+    samples = first_sample_per_model(current("patient_sample"), scope, sample_cols)
+    patients = current("patient").select(
         "provider", *scope, F.col("patient_id").alias("ps_patient_id"),
         *[F.col(f).alias(f"pt_{f}") for f in _fields("pt", *all_w)],
     )
     validations = first_validation_per_model(
-        current_sheet(load("model_validation"), "model_validation", scope), scope, _fields("mv", *all_w))
-    registry = current_sheet(load("molecular_sample"), "molecular_sample", scope)
+        current("model_validation"), scope, _fields("mv", *all_w))
+    registry = current("molecular_sample")
     types = model_data_types(models, registry, t.platform, scope)
 
     keys = ["provider", *scope, "model_id"]

@@ -100,9 +100,9 @@ def rank_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return ranked.select("model_group", F.col("rank").cast("int"), "provider", "model_id", "mcs", "n_types")
 
 
-def release_labels(spark: SparkSession, data_dir: str) -> list[str]:
+def release_labels(spark: SparkSession, data_dir: str, t: Tables | None = None) -> list[str]:
     """Distinct release labels of all sheets, oldest first (a handful of short strings)."""
-    t = Tables(spark, data_dir)
+    t = t if t is not None else Tables(spark, data_dir)
     rel = None
     for name in METADATA_SHEETS:
         r = t[name].select("release").distinct()
@@ -117,8 +117,9 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Each sheet row is repeated for the releases at or after its own, and the whole scoring plan runs once with
     the release as an extra key, instead of once per release.
     """
-    releases = release_labels(spark, data_dir)
-    scored = with_scores(scoring_view(Tables(spark, data_dir), scope=("as_of",), releases=releases))
+    t = Tables(spark, data_dir)
+    releases = release_labels(spark, data_dir, t)
+    scored = with_scores(scoring_view(t, scope=("as_of",), releases=releases))
     return scored.select("provider", "model_id", F.col("as_of").alias("release"), "model_type", "mcs")
 
 

@@ -52,16 +52,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one data folder: ``Tables(spark, d).mutation``."""
+    """Lazy accessor for the tables of one data folder: ``Tables(spark, d).mutation``.
+
+    Each table is resolved once per accessor (file listing and Parquet footer); a job that scans a table twice
+    reuses the same relation, which also lets Spark reuse the scan's exchanges. Rows are never cached.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.data_dir, name)
+        return self._frames[name]
