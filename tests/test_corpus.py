@@ -71,5 +71,6 @@ def test_split_project_to_providers(spark, tmp_path):
     assert rep[("mutation", "P-A")] == 1 and rep[("mutation", "P-B")] == 2 and rep[("mutation", None)] == 1
     assert rep[("molecular_sample", "P-A")] == 3 and rep[("molecular_sample", None)] == 1
     written = spark.read.parquet(f"{out}/patient")
-    assert sorted((r["provider"], r["consortium"], r["patient_id"]) for r in written.collect()) == [
-        ("P-A", "P", "P1"), ("P-B", "P", "P1")]
+    assert sorted((r["provider"], r["consortium"], r["patient_id"]) for r in written.where("member IS NOT NULL")
+                  .collect()) == [("P-A", "P", "P1"), ("P-B", "P", "P1")]
+    assert sorted(r["patient_id"] for r in written.where("member IS NULL").collect()) == ["P2", "P3"]

@@ -106,10 +106,11 @@ def split_project_to_providers(spark: SparkSession, data_dir: str, members: Data
     ``members`` maps (provider, model_id, member): the consortium, one of its models and the centre that holds
     it. The model set cascades: sheets naming a model follow it; patients and their treatments follow the
     models grown from their samples (a patient whose models sit at two centres goes to both); registry-keyed
-    facts follow their (sample, platform) registry row. Each sheet is written under ``<out>/<sheet>``
-    partitioned by ``member`` with ``provider`` set to the member.
+    facts follow their (sample, platform) registry row. Each sheet is written once under ``<out>/<sheet>``,
+    partitioned by ``member`` with ``provider`` set to the member and ``consortium`` kept; rows that reach no
+    member stay with their consortium under a null member, for curation.
 
-    Returns rows per sheet, consortium and member; rows that reach no member are counted with a null member.
+    Returns rows per sheet, consortium and member, read back from what was written.
     """
     root = output_root(spark, out_dir, "split")
     t = Tables(spark, data_dir)
@@ -134,11 +135,13 @@ def split_project_to_providers(spark: SparkSession, data_dir: str, members: Data
 
     reports = []
     for sheet in (*_BY_MODEL, *_BY_PATIENT, *_BY_REGISTRY):
-        rows = routed(sheet)
-        write_parquet(rows.where(F.col("member").isNotNull()).withColumn("consortium", F.col("provider"))
-                      .withColumn("provider", F.col("member")), f"{root}/{sheet}", ["member"])
-        reports.append(rows.groupBy("provider", "member").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(sheet).alias("sheet"), F.col("provider").alias("consortium"), "member", "rows"))
+        path = f"{root}/{sheet}"
+        rows = routed(sheet).withColumn("consortium", F.col("provider")).withColumn(
+            "provider", F.coalesce(F.col("member"), F.col("provider")))
+        write_parquet(rows, path, ["member"])
+        written = spark.read.parquet(path)
+        reports.append(written.groupBy("consortium", "member").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(sheet).alias("sheet"), "consortium", "member", "rows"))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
