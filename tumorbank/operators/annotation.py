@@ -27,13 +27,14 @@ def unique_synonyms(genes: DataFrame) -> DataFrame:
 
 
 def lift_by_entrez(df: DataFrame, genes: DataFrame, symbol: str = "symbol", gene_id: str = "ncbi_gene_id") -> DataFrame:
-    """Fill a missing gene id by the symbol (case ignored), else by a synonym naming one gene only, then take
-    the gene's coordinates (chromosome, strand, start, end) by id; ``lifted_by`` tells how the id was found.
+    """Fill a missing gene id by the symbol (case ignored; the smallest id when several genes share it), else by
+    a synonym naming one gene only, then take the gene's coordinates (chromosome, strand, start, end) by id;
+    ``lifted_by`` tells how the id was found.
 
     ``genes`` holds (ncbi_gene_id, symbol, synonyms, chromosome, strand, start_position, end_position).
     """
-    by_symbol = bounded_broadcast(genes.select(F.upper(F.trim("symbol")).alias("_k"),
-                                               F.col("ncbi_gene_id").alias("_by_symbol")).dropDuplicates(["_k"]))
+    by_symbol = bounded_broadcast(genes.where(F.trim("symbol") != "").groupBy(
+        F.upper(F.trim("symbol")).alias("_k")).agg(F.min("ncbi_gene_id").alias("_by_symbol")))
     by_syn = bounded_broadcast(unique_synonyms(genes).select(F.col("key").alias("_k"),
                                                              F.col("ncbi_gene_id").alias("_by_syn")))
     coords = bounded_broadcast(genes.select(F.col("ncbi_gene_id").alias("_id"), F.col("chromosome").alias(

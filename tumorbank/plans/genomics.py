@@ -390,3 +390,37 @@ def approx_allele_frequency_quantiles(spark: SparkSession, data_dir: str, accura
         F.count(F.lit(1)).alias("rows"), q.alias("q"), F.max("allele_frequency").alias("max_value"))
     return per.select("provider", "consequence", "rows", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                       F.col("q")[2].alias("q75"), "max_value")
+
+
+def gene_synonym_table(genes: DataFrame) -> DataFrame:
+    """The gene table in the shape the lifting operators read: approved symbol and previous plus alias symbols
+    as one synonym list."""
+    return genes.select("ncbi_gene_id", F.col("approved_symbol").alias("symbol"),
+                        F.concat_ws(",", "previous_symbols", "alias_symbols").alias("synonyms"), "chromosome",
+                        "strand", "start_position", "end_position")
+
+
+def lift_by_entrez(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutation rows with the gene id filled from the symbol or a synonym naming one gene only, and that gene's
+    coordinates, per delivered row."""
+    from tumorbank.operators.annotation import lift_by_entrez as lift
+
+    t = Tables(spark, data_dir)
+    m = distinct_rows(t.mutation, ["symbol", "ncbi_gene_id"])
+    out = lift(m, gene_synonym_table(t.gene_names))
+    return out.select("source_file", "line_no", "symbol", "ncbi_gene_id", "lifted_by", "gene_chromosome",
+                      "gene_start", "gene_end")
+
+
+def cascade_id_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sample ids of the mutation files mapped to registered ids: the id itself, its first two ``_`` parts,
+    its first two ``-`` parts, else the longest registered id it contains; with the rows each raw id carries."""
+    from tumorbank.operators.sheets import match_ids_cascade
+
+    t = Tables(spark, data_dir)
+    raw = distinct_rows(t.mutation, ["provider", "sample_id"]).groupBy(
+        "provider", F.trim("sample_id").alias("raw_id")).agg(F.count(F.lit(1)).alias("rows"))
+    known = current_sheet(t.molecular_sample, "molecular_sample").select("provider", "sample_id")
+    matched = match_ids_cascade(raw.select("provider", "raw_id"), known)
+    return raw.join(matched, ["provider", "raw_id"], "left").select("provider", "raw_id", "sample_id", "match",
+                                                                   "rows")

@@ -201,3 +201,22 @@ INGEST_MOLECULAR_FACTS_SQL = " UNION ALL ".join([
     _ingest_kind("cna", f"({blank('symbol')} AND ncbi_gene_id IS NULL)"),
     _ingest_kind("expression", f"({blank('symbol')} AND ncbi_gene_id IS NULL AND {blank('ensembl_gene_id')})"),
 ])
+
+
+# Gene ids filled from the symbol (smallest id per symbol) or a synonym naming one gene, with coordinates.
+LIFT_BY_ENTREZ_SQL = """
+WITH g AS (SELECT ncbi_gene_id, approved_symbol AS symbol,
+                  concat_ws(',', previous_symbols, alias_symbols) AS synonyms,
+                  chromosome, start_position, end_position FROM gene_names),
+by_symbol AS (SELECT upper(trim(symbol)) AS k, min(ncbi_gene_id) AS id FROM g WHERE trim(symbol) <> '' GROUP BY 1),
+syn AS (SELECT DISTINCT ncbi_gene_id, upper(trim(s)) AS k
+        FROM g, unnest(regexp_split_to_array(coalesce(synonyms, ''), '[|,]')) AS t(s)),
+by_syn AS (SELECT k, min(ncbi_gene_id) AS id FROM syn WHERE k <> '' GROUP BY k HAVING count(*) = 1),
+m AS (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, symbol, ncbi_gene_id FROM mutation)
+SELECT m.source_file, m.line_no, m.symbol, coalesce(m.ncbi_gene_id, bs.id, sy.id) AS ncbi_gene_id,
+       CASE WHEN m.ncbi_gene_id IS NOT NULL THEN 'delivered' WHEN bs.id IS NOT NULL THEN 'symbol'
+            WHEN sy.id IS NOT NULL THEN 'synonym' ELSE 'none' END AS lifted_by,
+       g.chromosome AS gene_chromosome, g.start_position AS gene_start, g.end_position AS gene_end
+FROM m LEFT JOIN by_symbol bs ON bs.k = upper(trim(m.symbol))
+       LEFT JOIN by_syn sy ON sy.k = upper(trim(m.symbol))
+       LEFT JOIN g ON g.ncbi_gene_id = coalesce(m.ncbi_gene_id, bs.id, sy.id)"""

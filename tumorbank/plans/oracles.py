@@ -82,4 +82,5 @@ CHECKED = {
     "stream_registry_check": (registry_check.stream_registry_check, maintenance_sql.STREAM_REGISTRY_CHECK_SQL),
     "incremental_fact_append": (fact_append.incremental_fact_append, maintenance_sql.INCREMENTAL_FACT_APPEND_SQL),
     "sentence_offsets": (literature.sentence_offsets, literature_sql.SENTENCE_OFFSETS_SQL),
+    "lift_by_entrez": (genomics.lift_by_entrez, genomics_sql.LIFT_BY_ENTREZ_SQL),
 }
