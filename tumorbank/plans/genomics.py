@@ -20,7 +20,7 @@ from tumorbank.operators.dims import bounded_broadcast
 from tumorbank.operators.genes import overlapping_genes, resolve_symbols as resolve_op
 from tumorbank.operators.ids import match_contained_ids, match_model_prefix
 from tumorbank.operators.rows import ROW_ID, distinct_rows, file_order, keep_first
-from tumorbank.sources.outputs import output_root, write_parquet
+from tumorbank.sources.outputs import materialize, output_root, write_parquet
 from tumorbank.sources.tables import FACT_TABLES, Tables
 
 
@@ -186,7 +186,7 @@ def containment_id_match(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     m = distinct_rows(t.mutation, ["provider", "sample_id"]).select(
         "provider", F.trim("sample_id").alias("raw_id"))
-    raw = m.groupBy("provider", "raw_id").agg(F.count(F.lit(1)).alias("rows"))
+    raw = materialize(spark, m.groupBy("provider", "raw_id").agg(F.count(F.lit(1)).alias("rows")), "raw-sample-ids")
     known = t.molecular_sample.select("provider", F.trim("sample_id").alias("sample_id"))
     matched = match_contained_ids(raw.select("provider", "raw_id"), known)
     return matched.join(raw, ["provider", "raw_id"]).select("provider", "raw_id", "sample_id", "match", "rows")
@@ -418,9 +418,10 @@ def cascade_id_match(spark: SparkSession, data_dir: str) -> DataFrame:
     from tumorbank.operators.sheets import match_ids_cascade
 
     t = Tables(spark, data_dir)
-    raw = distinct_rows(t.mutation, ["provider", "sample_id"]).groupBy(
-        "provider", F.trim("sample_id").alias("raw_id")).agg(F.count(F.lit(1)).alias("rows"))
-    known = current_sheet(t.molecular_sample, "molecular_sample").select("provider", "sample_id")
+    raw = materialize(spark, distinct_rows(t.mutation, ["provider", "sample_id"]).groupBy(
+        "provider", F.trim("sample_id").alias("raw_id")).agg(F.count(F.lit(1)).alias("rows")), "raw-sample-ids")
+    known = materialize(spark, current_sheet(t.molecular_sample, "molecular_sample").select(
+        "provider", "sample_id"), "registered-sample-ids")
     matched = match_ids_cascade(raw.select("provider", "raw_id"), known)
     return raw.join(matched, ["provider", "raw_id"], "left").select("provider", "raw_id", "sample_id", "match",
                                                                    "rows")

@@ -25,3 +25,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
         df.write.mode(mode).partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode(mode).parquet(path)
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read back.
+
+    Used for small intermediate tables that several branches of a plan read (such as the distinct sample ids
+    of a fact table): the fact table is scanned once instead of once per branch, and the lineage after this
+    point is a plain Parquet scan, cheap to recompute after a lost executor.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
