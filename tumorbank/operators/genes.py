@@ -76,11 +76,13 @@ def resolve_symbols(df: DataFrame, symbol: str, genes: DataFrame, retry_version_
 OVERLAP_BIN = 1_000_000
 
 
-def overlapping_genes(points: DataFrame, genes: DataFrame, chrom: str, pos: str, pad: int = 100) -> DataFrame:
+def overlapping_genes(points: DataFrame, genes: DataFrame, chrom: str, pos: str, pad: int = 100,
+                      how: str = "inner") -> DataFrame:
     """Pairs of each point with every gene whose [start, end] meets [pos − pad, pos + pad].
 
     Each gene is listed once per bin its padded span touches; each point falls into one bin, so a pair is produced
-    at most once. Genes without both coordinates never match.
+    at most once. Genes without both coordinates never match. With ``how='left'`` points without a gene stay,
+    with null gene columns. The gene side is broadcast, so the points keep their partitioning.
     """
     g = genes.where(F.col("start_position").isNotNull() & F.col("end_position").isNotNull()).select(
         strip_chr(F.col("chromosome")).alias("_gchrom"), "ncbi_gene_id", "approved_symbol",
@@ -93,4 +95,4 @@ def overlapping_genes(points: DataFrame, genes: DataFrame, chrom: str, pos: str,
         "_bin", F.floor(F.col(pos) / OVERLAP_BIN))
     cond = ((p["_pchrom"] == g["_gchrom"]) & (p["_bin"] == g["_bin"])
             & (g["_gstart"] <= p[pos] + pad) & (g["_gend"] >= p[pos] - pad))
-    return p.join(g, cond, "inner").drop(g["_bin"]).drop(p["_bin"])
+    return p.join(g, cond, how).drop(g["_bin"]).drop(p["_bin"])
