@@ -171,9 +171,11 @@ def gene_mutation_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and gene, the models with a mutation in it and their share of models with mutation data."""
     t = Tables(spark, data_dir)
     m = _registered_mutations(t)
-    with_models = m.select("provider", "model_id").distinct()
+    # One distinct aggregation over the fact rows (partial on the map side, so a hot gene is combined before the
+    # shuffle), written once; the per-gene counts and the per-provider denominator both read its small result.
+    by_symbol = materialize(spark, m.select("provider", "symbol", "model_id").distinct(), "mutated-genes")
+    with_models = by_symbol.select("provider", "model_id").distinct()
     per_provider = with_models.groupBy("provider").agg(F.count(F.lit(1)).alias("_all"))
-    by_symbol = m.select("provider", "symbol", "model_id").distinct()
     resolved = resolve_op(by_symbol, "symbol", t.gene_names).where(F.col("level") != "none")
     per_gene = resolved.select("provider", "ncbi_gene_id", "approved_symbol", "model_id").distinct().groupBy(
         "provider", "ncbi_gene_id", "approved_symbol").agg(F.count(F.lit(1)).alias("models"))
