@@ -96,3 +96,37 @@ def test_repository_adapter(spark):
     ps = sheets["patient_sample"].first()
     assert (ps["sample_id"], ps["diagnosis"], ps["treatment_naive_at_collection"]) == (
         "HCM-X-01-B_sample", "Glioma IDH-mutant", "no")
+
+
+def test_multi_contact_providers_and_dose_summary(spark):
+    from tumorbank.operators import sheets
+
+    sharing = spark.createDataFrame([("P", "M2", "a@x"), ("P", "M1", "a@x"), ("P", "M3", "b@x"), ("Q", "M9", "c@x"),
+                                     ("P", "M4", None)], "provider string, model_id string, email string")
+    got = sorted((r["provider"], r["contact"], r["models"], r["search_link"], r["contacts"])
+                 for r in sheets.multi_contact_providers(sharing, link_prefix="find?ids=").collect())
+    assert got == [("P", "a@x", ["M1", "M2"], "find?ids=M1,M2", 2), ("P", "b@x", ["M3"], "find?ids=M3", 2)]
+    dosing = spark.createDataFrame([
+        ("Cisplatin", "5 mg/kg, 7 mg/kg", "PO", "Progressive Disease"),
+        ("Cisplatin", "10 ml", "iv", "stable disease"),
+        ("Cisplatin", "unknown", "p.o.", "progressive disease"),
+        ("Taxol", "20", "IV", None),
+    ], "treatment_name string, treatment_dose string, administration_route string, treatment_response string")
+    out = {r["drug"]: r for r in sheets.dose_summary(dosing).collect()}
+    assert out["Cisplatin"]["rows"] == 2 and out["Cisplatin"]["mean_dose"] == 3.0
+    assert out["Cisplatin"]["routes"] == ["oral"] and out["Cisplatin"]["responses"] == {"progressive disease": 2}
+    assert out["Taxol"]["responses"] is None and out["Taxol"]["routes"] == ["iv"]
+
+
+def test_locate_protein_changes(spark):
+    muts = spark.createDataFrame([("m1", "BRAF", "p.V600E"), ("m2", "HER2", "S310F"), ("m3", "KRAS", "G13D"),
+                                  ("m4", None, "G12D")], "id string, symbol string, amino_acid_change string")
+    variants = spark.createDataFrame([("BRAF", "V600E", "7", 140753336, "c.1799T>A"),
+                                      ("ERBB2", "p.S310F", "17", 39711955, "c.929C>T")],
+                                     "symbol string, protein_change string, chromosome string, position long, "
+                                     "coding_change string")
+    aliases = spark.createDataFrame([("HER2", "NEU", 1), ("HER2", "ERBB2", 2)], "symbol string, alias string, rank int")
+    got = {r["id"]: (r["located_chromosome"], r["located_position"], r["located_ref"], r["located_alt"],
+                     r["located_by"]) for r in annotation.locate_protein_changes(muts, variants, aliases).collect()}
+    assert got == {"m1": ("7", 140753336, "T", "A", "symbol"), "m2": ("17", 39711955, "C", "T", "alias 2"),
+                   "m3": (None, None, None, None, None), "m4": (None, None, None, None, None)}

@@ -182,3 +182,35 @@ def split_alterations(rows: DataFrame, cna_col: str = "copy_number_status",
     reg = cna.select("provider", "model_id", "sample_id", F.lit("cna").alias("kind")).unionByName(
         mut.select("provider", "model_id", "sample_id", F.lit("mutation").alias("kind"))).distinct()
     return cna, mut, reg
+
+
+def locate_protein_changes(mutations: DataFrame, variants: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Genomic positions of (symbol, protein change) mutations from a variant table, retrying through aliases.
+
+    ``variants`` holds (symbol, protein_change, chromosome, position, coding_change); ``aliases`` (symbol,
+    alias, rank) lists other names to try, in rank order. The protein change is compared without ``p.``; the
+    reference and alternate bases come from a coding change such as ``c.35G>A``. ``located_by`` is the name that
+    matched (``symbol`` or ``alias <rank>``), null when none did.
+    """
+    def pkey(c: Column) -> Column:
+        return F.regexp_replace(F.upper(F.trim(c)), r"^P\.", "")
+
+    v = variants.select(F.upper(F.trim("symbol")).alias("_name"), pkey(F.col("protein_change")).alias("_p"),
+                        "chromosome", "position", "coding_change").dropDuplicates(["_name", "_p"])
+    names = mutations.select("*", F.upper(F.trim("symbol")).alias("_sym"),
+                             pkey(F.col("amino_acid_change")).alias("_p"))
+    al = aliases.select(F.upper(F.trim("symbol")).alias("_sym"), F.upper(F.trim("alias")).alias("_name"),
+                        F.col("rank").cast("int").alias("_rank"))
+    cand = names.select("_sym", "_p").distinct()
+    tries = cand.select("_sym", "_p", F.col("_sym").alias("_name"), F.lit(0).alias("_rank")).unionByName(
+        cand.join(bounded_broadcast(al), "_sym").select("_sym", "_p", "_name", "_rank"))
+    hits = tries.join(v, ["_name", "_p"])
+    best = keep_first(hits, ["_sym", "_p"], [F.col("_rank").asc()])
+    coding = F.regexp_extract(F.col("coding_change"), r"([ACGT])>([ACGT])", 0)
+    best = best.select("_sym", "_p", F.col("chromosome").alias("located_chromosome"),
+                       F.col("position").alias("located_position"),
+                       F.when(coding != "", F.substring(coding, 1, 1)).alias("located_ref"),
+                       F.when(coding != "", F.substring(coding, 3, 1)).alias("located_alt"),
+                       F.when(F.col("_rank") == 0, F.lit("symbol")).otherwise(
+                           F.concat(F.lit("alias "), F.col("_rank").cast("string"))).alias("located_by"))
+    return names.join(best, ["_sym", "_p"], "left").drop("_sym", "_p")

@@ -1,5 +1,6 @@
 """Sheet operators: splitting a wide provider table into template sheets, eligibility filters, numeric repair,
-diagnosis mapping, cascaded id matching, registry pruning and clinical event matching.
+diagnosis mapping, cascaded id matching, registry pruning, clinical event matching, contact reports and dose
+summaries.
 """
 
 from __future__ import annotations
@@ -124,3 +125,46 @@ def match_events(clinical: DataFrame, models: DataFrame, keys: Sequence[str] = (
     m = models.select(*[clean(F.col(k)).alias(f"_{k}") for k in keys],
                       *[F.col(x) for x in models.columns if x not in keys])
     return c.join(m, [f"_{k}" for k in keys], "inner").drop(*[f"_{k}" for k in keys])
+
+
+def multi_contact_providers(sharing: DataFrame, contact: str = "email", link_prefix: str = "") -> DataFrame:
+    """Providers whose models name several contacts: per provider and contact, the sorted models and a search
+    link listing them (``link_prefix`` followed by the comma-joined model ids).
+
+    The models are first grouped per (provider, contact); the per-provider count of contacts is then taken over
+    that small result, so no provider's models are ever gathered in one place beyond one contact's list.
+    """
+    per_contact = sharing.where(is_filled(F.col(contact))).groupBy("provider", F.trim(F.col(contact)).alias(
+        "contact")).agg(F.array_sort(F.collect_set(F.trim("model_id"))).alias("models"))
+    contacts = per_contact.groupBy("provider").agg(F.count(F.lit(1)).alias("contacts")).where(F.col("contacts") > 1)
+    out = per_contact.join(contacts, "provider")
+    return out.select("provider", "contact", "models", F.size("models").alias("n_models"),
+                      F.concat(F.lit(link_prefix), F.array_join("models", ",")).alias("search_link"), "contacts")
+
+
+# Route spellings folded into ``oral``.
+ORAL_ROUTES = ("oral", "po", "p.o.", "per os", "orally", "oral gavage", "gavage")
+
+
+def dose_summary(dosing: DataFrame) -> DataFrame:
+    """Per drug: dosing rows, mean dose, routes and counts of each response.
+
+    Doses given in ml drop; a cell with several comma-separated doses counts as their mean, and a cell without a
+    number as 0. Routes spelled as oral variants fold to ``oral``.
+    """
+    d = dosing.where(~F.lower(F.coalesce(F.col("treatment_dose"), F.lit(""))).contains("ml"))
+    nums = F.transform(F.split(F.coalesce(F.col("treatment_dose"), F.lit("")), ","),
+                       lambda x: F.regexp_extract(x, r"(\d+(?:\.\d+)?)", 1).try_cast("double"))
+    nums = F.filter(nums, lambda x: x.isNotNull())
+    mean = F.when(F.size(nums) > 0, F.aggregate(nums, F.lit(0.0), lambda acc, x: acc + x) / F.size(nums)).otherwise(
+        F.lit(0.0))
+    route = F.lower(F.trim(F.col("administration_route")))
+    route = F.when(route.isin(*ORAL_ROUTES), F.lit("oral")).otherwise(route)
+    rows = d.select(F.trim("treatment_name").alias("drug"), mean.alias("_dose"), route.alias("_route"),
+                    F.lower(F.trim("treatment_response")).alias("_response"))
+    per_drug = rows.groupBy("drug").agg(F.count(F.lit(1)).alias("rows"), F.avg("_dose").alias("mean_dose"),
+                                        F.array_sort(F.collect_set("_route")).alias("routes"))
+    responses = rows.where(F.col("_response").isNotNull()).groupBy("drug", "_response").agg(
+        F.count(F.lit(1)).alias("_n")).groupBy("drug").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("_response", "_n")))).alias("responses"))
+    return per_drug.join(responses, "drug", "left")
