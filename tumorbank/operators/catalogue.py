@@ -214,16 +214,19 @@ def scoring_view(t: Tables, scope: Sequence[str] = (), releases: Sequence[str] |
     validations = first_validation_per_model(
         current("model_validation"), scope, _fields("mv", *all_w))
     registry = current("molecular_sample")
-    types = model_data_types(models, registry, t.platform, scope)
-
     keys = ["provider", *scope, "model_id"]
+    # Data types per model straight from the registry; joining them to the view (instead of to a second copy of
+    # the model set) keeps the model sheets to one scan and one shuffle each.
+    typed = registry_data_types(registry, t.platform, scope)
+    per_model = typed.groupBy(*keys).agg(F.array_sort(F.collect_set("data_type")).alias("data_types"))
     view = (
         models.join(samples, keys, "left")
         .join(patients, ["provider", *scope, "ps_patient_id"], "left")
         .join(validations, keys, "left")
-        .join(types, keys, "left")
+        .join(per_model, keys, "left")
     )
-    return view
+    dt = F.coalesce(F.col("data_types"), F.array().cast("array<string>"))
+    return view.withColumn("data_types", dt).withColumn("n_types", F.size(dt))
 
 
 def with_scores(view: DataFrame) -> DataFrame:
