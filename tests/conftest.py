@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import pytest
 
 TABLES = ["patient", "patient_sample", "pdx_model", "cell_model", "model_validation", "molecular_sample",
-          "platform", "gene_names", "mutation", "cna", "expression", "patient_treatment", "documents"]
+          "platform", "gene_names", "mutation", "cna", "expression", "patient_treatment", "documents",
+          "gene_listing", "cytoband", "annotator_log", "drug_dosing"]
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +18,6 @@ def spark():
 
     session = local_session("tumorbank-tests", cores="4", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tumorbank-tests-"))
     yield session
     session.stop()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from tumorbank.operators import pages as ops
 
 PAGE = """<html><body><div class="rc-title">Sample</div>
@@ -20,7 +21,8 @@ def test_table_records_take_link_then_image_then_text(spark):
     pages = spark.createDataFrame([("u1", PAGE), ("u2", "<html>no tables</html>")], "url string, html string")
     got = [(r["url"], r["record"], r["View"], r["Grade"], r["Low"])
            for r in ops.table_records(pages, "Pathology Data", ["View", "Grade", "Low"]).orderBy("record").collect()]
-    assert got == [("u1", 0, "Section 1", "G2 & more", "img/a_low.jpg"), ("u1", 1, "Section 2", "G3", "img/b_low.jpg")]
+    assert got == [("u1", 0, "Section 1", "G2 & more", "img/a_low.jpg"), ("u1", 1, "Section 2", "G3", "img/b_low.jpg"),
+                   ("u1", 2, "partial", None, None)]
 
 
 def test_immune_markers(spark):
@@ -57,23 +59,13 @@ def test_attributes_by_host_layout(spark):
     assert "https://unknown.example/m/4" not in wide
 
 
-def test_image_manifest(spark):
-    pathology = spark.createDataFrame([
-        ("M1", "ORIGIN", "", "v", "G1", "50%", "1%", "2%", "Few", "img/o_low.jpg", "img/o_high.jpg"),
-        ("M1", "S1", "3", "v", "G2", "60%", "5%", "9%", "Many", "img/s_low.jpg", ""),
-    ], "model_id string, sample_id string, passage string, View string, TumorGrade string, TumorContent string, "
-       "Necrosis string, Stromal string, InflammatoryCells string, Low_res_image string, High_res_image string")
-    invitro = spark.createDataFrame([("M2", "organoid", "w", "Ki67", None, "https://cdn.example/x.png")],
-                                    "model_id string, sample_type string, View string, image_type string, "
-                                    "notes string, image string")
-    got = sorted((r["model_id"], r["URL"], r["sample_type"], r["passage"], r["magnification"], r["staining"])
-                 for r in ops.image_manifest(pathology, invitro, "https://site/").collect())
-    assert got == [
-        ("M1", "https://site/img/o_high.jpg", "patient", "", "High Magnification Image", "H&E"),
-        ("M1", "https://site/img/o_low.jpg", "patient", "", "Low Magnification Image", "H&E"),
-        ("M1", "https://site/img/s_low.jpg", "xenograft", "3", "Low Magnification Image", "H&E"),
-        ("M2", "https://cdn.example/x.png", "organoid", "", "", "Ki67"),
-    ]
+def test_image_rows(spark):
+    records = spark.createDataFrame([("M1", "ORIGIN", "img/low.jpg", "https://cdn.example/high.jpg"), ("M1", "S1", "img/s.jpg", ""), ("M2", "S2", None, None)],
+                                    "model_id string, sample_id string, small string, large string")
+    found = ops.image_rows(records, {"small": "low", "large": "high"}, ["model_id", "sample_id"], F.lower("sample_id"), F.lit("Ki67"), "https://site/")
+    assert sorted(map(tuple, found.collect())) == [
+        ("M1", "ORIGIN", "origin", "Ki67", "high", "https://cdn.example/high.jpg"), ("M1", "ORIGIN", "origin", "Ki67", "low", "https://site/img/low.jpg"),
+        ("M1", "S1", "s1", "Ki67", "low", "https://site/img/s.jpg")]
 
 
 GALLERY = """<div class="row histo_images"><h4>Tumor ID018, Passage: P2N1, Magnification: 20x</h4>
@@ -81,12 +73,12 @@ GALLERY = """<div class="row histo_images"><h4>Tumor ID018, Passage: P2N1, Magni
 <a class="histo_image_for_zoom" href="https://cdn.example/2.jpg">y</a></div>"""
 
 
-def test_captioned_images_and_histology_list(spark):
+def test_captioned_and_filed_images(spark):
     pages = spark.createDataFrame([("M1", GALLERY), ("M2", "<p>none</p>")], "model_id string, html string")
     got = [(r["model_id"], r["URL"], r["passage"], r["magnification"])
            for r in ops.captioned_images(pages, ("model_id",), "https://site").collect()]
     assert got == [("M1", "https://site/img/1.jpg", "P2", "20x"), ("M1", "https://cdn.example/2.jpg", "P5", "4x")]
-    images = spark.createDataFrame([("M1", "a.jpg", "P2 PDX tumor"), ("M1", "b.jpeg", "Patient tumor"),
-                                    ("M2", "c.png", "P0 PDX")], "model_id string, file string, description string")
-    files = [(r["model_id"], r["passage"], r["submission_path"]) for r in ops.histology_file_list(images).collect()]
-    assert sorted(files) == [("M1", "P2", "submission/M1/a.tiff"), ("M2", "P0", "submission/M2/c.png")]
+    images = spark.createDataFrame([("M1", "https://site/a/1.jpg?x=2", "Xenograft", "Tumour at P10, 20x"), ("M1", "2.jpg", "patient", "P1"), ("M2", "c.png", "xenograft", None)],
+                                   "model_id string, url string, sample_type string, caption string")
+    files = sorted((r["model_id"], r["passage"], r["path"]) for r in ops.filed_images(images).collect())
+    assert files == [("M1", "P10", "images/M1/1.jpg"), ("M2", None, "images/M2/c.png")]

@@ -75,8 +75,3 @@ def parse_month_date(c: str | Column) -> Column:
               _first_of_month(century(num(_YYMMDD, 1)), num(_YYMMDD, 2), num(_YYMMDD, 3)))
         .when(s.rlike(_YEAR), _first_of_month(num(_YEAR, 1), F.lit(1)))
     )
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later``."""
-    return F.datediff(later, earlier)

@@ -89,7 +89,7 @@ def xref(c: str | Column, database: str) -> Column:
     items = F.split(F.coalesce(_col(c), F.lit("")), r"\|")
     prefix = database + ":"
     hit = F.try_element_at(F.filter(items, lambda x: x.startswith(prefix)), F.lit(1))
-    return F.substring(hit, len(prefix) + 1, 1 << 20)
+    return F.substr(hit, F.lit(len(prefix) + 1))
 
 
 def recode(c: str | Column, mapping: Mapping[str, str], default: str | Column | None = None,

@@ -23,16 +23,6 @@ def current_sheet(df: DataFrame, sheet: str, scope: Sequence[str] = ()) -> DataF
     return current_rows(df, ["provider", *scope, *SHEET_KEYS[sheet]])
 
 
-def snapshot_releases(df: DataFrame, releases: Sequence[str]) -> DataFrame:
-    """Each row repeated for every release in ``releases`` at or after its own, as column ``as_of``.
-
-    The catalogue as of release R is then the current rows among those with ``as_of = R``.
-    """
-    rel = F.explode(F.array(*[F.lit(r) for r in releases])).alias("as_of")
-    out = df.select("*", rel)
-    return out.where(release_key(F.col("as_of")) >= release_key(F.col("release")))
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

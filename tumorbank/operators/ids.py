@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tumorbank.operators.dims import bounded_broadcast
 from tumorbank.operators.rows import keep_first
 
 
-def substrings_expr(col_name: str) -> Column:
-    """All non-empty substrings of a string column, as an array."""
-    return F.expr(
-        f"flatten(transform(sequence(1, length({col_name})), i -> "
-        f"transform(sequence(i, length({col_name})), j -> substr({col_name}, i, j - i + 1))))"
-    )
+def substrings(text: Column, lengths: Column) -> Column:
+    """The distinct substrings of ``text`` that have one of ``lengths``, an array."""
+    fitting = F.filter(lengths, lambda n: (n > 0) & (n <= F.length(text)))
+    return F.array_distinct(F.flatten(F.transform(fitting, lambda n: F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substr(text, i, n)))))
 
 
 def match_contained_ids(raw: DataFrame, known: DataFrame) -> DataFrame:
@@ -26,13 +25,14 @@ def match_contained_ids(raw: DataFrame, known: DataFrame) -> DataFrame:
 
     An id equal to a known id maps to itself (``exact``); else to the longest known id it contains, ties by the
     smallest (``contained``); else to nothing (``none``). Exact matches are found by a plain equi-join, and only the
-    rest are expanded into substrings.
+    rest are expanded, into substrings as long as some known id of the provider.
     """
     known = known.select("provider", "sample_id").distinct()
     exact = raw.join(known.withColumnRenamed("sample_id", "raw_id"), ["provider", "raw_id"], "left_semi")
     exact = exact.select("provider", "raw_id", F.col("raw_id").alias("sample_id"), F.lit("exact").alias("match"))
     rest = raw.join(exact.select("provider", "raw_id"), ["provider", "raw_id"], "left_anti")
-    cand = rest.where(F.length("raw_id") > 0).select("provider", "raw_id", F.explode(F.array_distinct(substrings_expr("raw_id"))).alias("sample_id"))
+    lengths = known.groupBy("provider").agg(F.collect_set(F.length("sample_id")).alias("_lengths"))
+    cand = rest.join(bounded_broadcast(lengths), "provider").select("provider", "raw_id", F.explode(substrings(F.col("raw_id"), F.col("_lengths"))).alias("sample_id"))
     hits = cand.join(known, ["provider", "sample_id"], "inner")
     best = keep_first(hits, ["provider", "raw_id"], [F.length("sample_id").desc(), F.col("sample_id").asc()])
     contained = best.select("provider", "raw_id", "sample_id", F.lit("contained").alias("match"))

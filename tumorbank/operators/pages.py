@@ -51,16 +51,16 @@ def data_cells(table: Column) -> Column:
 
 
 def table_records(pages: DataFrame, title: str, columns: Sequence[str], keys: Sequence[str] = ("url",)) -> DataFrame:
-    """Records of the table after section ``title``: its data cells in order, cut into ``len(columns)``-wide
-    records, one row per record with ``record`` (0-based) and the named columns. A trailing partial record is
-    dropped."""
+    """Records of the table after section ``title``: its data cells in order, ``len(columns)`` to a record.
+
+    One row per record with ``record`` (from 0) and the named columns. Cells missing from the last record are null.
+    """
     width = len(columns)
     cells = data_cells(section_table(F.col("html"), title))
-    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.size(cells) / width).cast("int") - 1),
-                         lambda r: F.slice(cells, r * width + 1, width))
-    rows = pages.select(*keys, F.posexplode(F.filter(chunks, lambda c: F.size(c) == width)).alias("record",
-                                                                                                    "_cells"))
-    return rows.select(*keys, "record", *[F.col("_cells").getItem(i).alias(c) for i, c in enumerate(columns)])
+    rows = pages.select(*keys, cells.alias("_cells")).where(F.size("_cells") > 0)
+    starts = F.sequence(F.lit(1), F.size("_cells"), F.lit(width))
+    rows = rows.select(*keys, F.posexplode(F.transform(starts, lambda at: F.slice("_cells", at, width))).alias("record", "_cells"))
+    return rows.select(*keys, "record", *[F.get("_cells", F.lit(i)).alias(c) for i, c in enumerate(columns)])
 
 
 # Page layouts that hold labelled attributes, each as a pattern with a label group and a value group.
@@ -139,45 +139,17 @@ def immune_markers(pages: DataFrame, keys: Sequence[str] = ("url",)) -> DataFram
     return msi_rows.unionByName(hla)
 
 
-def image_manifest(pathology: DataFrame, invitro: DataFrame, base_url: str = "",
-                   keys: Sequence[str] = ("model_id",)) -> DataFrame:
-    """One row per image: (keys, URL, description, sample_type, passage, magnification, staining).
+def image_rows(records: DataFrame, images: dict[str, str | None], keys: Sequence[str], sample_type: Column, stain: Column,
+               base_url: str = "") -> DataFrame:
+    """One row per image of ``records``: the keys, ``sample_type``, ``stain``, ``magnification`` and ``url``.
 
-    ``pathology`` rows (model_id, sample_id, passage, View, TumorGrade, TumorContent, Necrosis, Stromal,
-    InflammatoryCells, Low_res_image, High_res_image) give a low and a high magnification H&E image each; the
-    originating patient sample (``ORIGIN``) is a patient image without passage, the rest xenograft images.
-    ``invitro`` rows (model_id, sample_type, View, image_type, notes, image) give one image stained as
-    ``image_type``. Relative image paths are prefixed with ``base_url``; rows without an image drop.
+    ``images`` names the columns that hold images, each with its magnification. Addresses without a scheme are taken
+    from ``base_url`` on; missing images give no row.
     """
-    def url(c: Column) -> Column:
-        return F.when(c.rlike(r"^[a-z]+://"), c).otherwise(F.concat(F.lit(base_url), c))
-
-    mag = F.explode(F.array(
-        F.struct(F.lit("Low Magnification Image").alias("magnification"), F.col("Low_res_image").alias("image")),
-        F.struct(F.lit("High Magnification Image").alias("magnification"), F.col("High_res_image").alias("image"))))
-    origin = F.col("sample_id") == "ORIGIN"
-    described = F.concat_ws(", ", *[F.concat(F.lit(f"{label}: "), F.coalesce(F.col(c), F.lit("")))
-                                    for label, c in (("Tumor Grade", "TumorGrade"),
-                                                     ("Tumor Content", "TumorContent"), ("Necrosis", "Necrosis"),
-                                                     ("Stromal", "Stromal"),
-                                                     ("Inflammatory Cells", "InflammatoryCells"))])
-    p = pathology.select("*", mag.alias("_m"))
-    p = p.select(
-        *keys, url(F.col("_m.image")).alias("URL"),
-        F.concat(described, F.lit(", Sample Type: "), F.when(origin, F.lit("Patient")).otherwise(F.lit("Xenograft")),
-                 F.lit(", Staining: H&E")).alias("description"),
-        F.when(origin, F.lit("patient")).otherwise(F.lit("xenograft")).alias("sample_type"),
-        F.when(origin, F.lit("")).otherwise(F.col("passage")).alias("passage"),
-        F.col("_m.magnification").alias("magnification"), F.lit("H&E").alias("staining"),
-        F.col("_m.image").alias("_image"))
-    v = invitro.select(
-        *keys, url(F.col("image")).alias("URL"),
-        F.concat(F.lit("Staining: "), F.col("image_type"), F.lit(", Pathology notes: "),
-                 F.coalesce(F.col("notes"), F.lit(""))).alias("description"),
-        "sample_type", F.lit("").alias("passage"), F.lit("").alias("magnification"),
-        F.col("image_type").alias("staining"), F.col("image").alias("_image"))
-    both = p.unionByName(v)
-    return both.where(F.coalesce(F.col("_image"), F.lit("")) != "").drop("_image")
+    each = F.explode(F.array(*[F.struct(F.lit(power).cast("string").alias("magnification"), F.trim(column).alias("at")) for column, power in images.items()]))
+    found = records.select(*keys, sample_type.alias("sample_type"), stain.alias("stain"), each.alias("_image")).where(F.col("_image.at") != "")
+    at = F.col("_image.at")
+    return found.select(*keys, "sample_type", "stain", "_image.magnification", F.when(at.contains("://"), at).otherwise(F.concat(F.lit(base_url), at)).alias("url"))
 
 
 def captioned_images(pages: DataFrame, keys: Sequence[str] = ("url",), base_url: str = "") -> DataFrame:
@@ -198,16 +170,15 @@ def captioned_images(pages: DataFrame, keys: Sequence[str] = ("url",), base_url:
         F.trim(passage).alias("passage"), F.trim(mag).alias("magnification"))
 
 
-def histology_file_list(images: DataFrame) -> DataFrame:
-    """Xenograft histology images to submit: sample type from the description (``PDX`` or ``Patient``), passage
-    from its first two characters, and the submission path ``submission/<model>/<file>.tiff``; patient images
-    drop."""
-    d = F.col("description")
-    kind = F.when(d.contains("PDX"), F.lit("pdx")).when(d.contains("Patient"), F.lit("patient"))
-    path = F.concat(F.lit("submission/"), F.col("model_id"), F.lit("/"),
-                    F.regexp_replace(F.col("file"), r"\.jpe?g$", ".tiff"))
-    return images.select("*", kind.alias("sample_type"), F.substring(d, 1, 2).alias("passage"),
-                         path.alias("submission_path")).where(F.col("sample_type") == "pdx")
+def filed_images(images: DataFrame, folder: str = "images") -> DataFrame:
+    """Where to file the xenograft images of ``images`` (``model_id``, ``url``, ``sample_type``, ``caption``).
+
+    Adds the ``passage`` that the caption names, such as ``P10``, and ``path``: the image's own name in its model's
+    folder.
+    """
+    name = F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1)
+    passage = F.nullif(F.regexp_extract("caption", r"\b(P\d+)", 1), F.lit(""))
+    return images.where(F.lower("sample_type") == "xenograft").select("*", passage.alias("passage"), F.concat_ws("/", F.lit(folder), "model_id", name).alias("path"))
 
 
 def pair_labels(lines: DataFrame, labels: Sequence[str], skip: Sequence[str] = (), keys: Sequence[str] = ("doc_id",),

@@ -19,13 +19,13 @@ ROW_ID = ["source_file", "line_no"]
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per landed line: copies of a ``(source_file, line_no)`` collapse to one.
 
-    Projecting first keeps the shuffle narrow; the aggregation combines map-side, so repeated landings cost one
-    partial aggregate, not a full sort.
+    Copies of a line are alike, so comparing whole rows gives the same result as comparing their place, and Spark
+    hashes them without a sort. Projecting first keeps the shuffle narrow.
     """
     if cols is not None:
         keep = list(dict.fromkeys(list(cols) + ROW_ID))
         df = df.select(*keep)
-    return df.dropDuplicates(ROW_ID)
+    return df.distinct()
 
 
 def file_order() -> list[Column]:
@@ -58,13 +58,3 @@ def current_rows(df: DataFrame, keys: Sequence[str], trim_keys: bool = True) ->
                 df = df.withColumn(k, F.trim(F.col(k)))
     return keep_first(df, list(keys), newest_first())
 
-
-def rows_as_of(df: DataFrame, release: Column) -> DataFrame:
-    """Rows delivered in or before ``release``."""
-    return df.where(F.col("_rk") <= release)
-
-
-def duplicated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs more than once, with the number of rows sharing it as ``copies``."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn("copies", F.count(F.lit(1)).over(w)).where(F.col("copies") > 1)

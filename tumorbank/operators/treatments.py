@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tumorbank.functions.values import is_missing
 from tumorbank.operators.dims import bounded_broadcast
+from tumorbank.operators.ids import substrings
 from tumorbank.operators.rows import keep_first
 
 
@@ -39,6 +40,9 @@ DEFAULT_DRUG_RULES = [
     ("suffix", "citabine", "Chemotherapy"), ("suffix", "mustine", "Chemotherapy"),
     ("suffix", "trexate", "Chemotherapy"), ("suffix", "fosfamide", "Chemotherapy"),
     ("suffix", "tecan", "Chemotherapy"), ("suffix", "poside", "Chemotherapy"), ("suffix", "uracil", "Chemotherapy"),
+    # Antibodies against receptors and growth factors rather than immune checkpoints.
+    *(("keyword", name, "Targeted therapy") for name in ("trastuzumab", "pertuzumab", "cetuximab", "panitumumab", "necitumumab", "bevacizumab",
+                                                         "ramucirumab", "olaratumab", "denosumab")),
     ("suffix", "mab", "Immunotherapy"), ("suffix", "cept", "Immunotherapy"),
     ("keyword", "transplant", "Transplant"), ("keyword", "surgery", "Surgery"), ("keyword", "resection", "Surgery"),
 ]
@@ -54,20 +58,17 @@ def drug_rules(spark, rules=None) -> DataFrame:
 def classify_drugs(drugs: DataFrame, rules: DataFrame) -> DataFrame:
     """Class of each lower-cased ``drug``: the highest-priority matching rule; ``Not classified`` otherwise.
 
-    Each drug is expanded into its suffixes and substrings, so matching a rule is an equi-join on
-    ``(kind, pattern)`` against the size-checked, broadcast rule table rather than a test of every pair.
+    Drugs are expanded into substrings and suffixes of the lengths that patterns have, so matching is an equi-join with
+    the rules rather than a test of every pair.
     """
-    r = bounded_broadcast(rules, 100_000)
-    suffixes = F.expr("transform(sequence(1, greatest(length(drug), 1)), i -> substr(drug, i))")
-    subs = F.expr("flatten(transform(sequence(1, greatest(length(drug), 1)), i -> "
-                  "transform(sequence(i, greatest(length(drug), 1)), j -> substr(drug, i, j - i + 1))))")
-    cand = drugs.select("drug", F.explode(F.array_distinct(suffixes)).alias("pattern"), F.lit("suffix").alias("kind"))
-    cand = cand.unionByName(drugs.select("drug", F.explode(F.array_distinct(subs)).alias("pattern"),
-                                         F.lit("keyword").alias("kind")))
-    hits = cand.join(r, ["kind", "pattern"], "inner").select("drug", "class", "priority", "pattern")
+    lengths = F.array(*[F.lit(n) for (n,) in sorted(rules.select(F.length("pattern")).distinct().collect())])
+    name = F.col("drug")
+    suffixes = F.transform(F.filter(lengths, lambda n: n <= F.length(name)), lambda n: F.right(name, n))
+    found = lambda kind, patterns: drugs.select("drug", F.lit(kind).alias("kind"), F.explode(patterns).alias("pattern"))
+    candidates = found("suffix", suffixes).unionByName(found("keyword", substrings(name, lengths)))
+    hits = candidates.join(bounded_broadcast(rules, 100_000), ["kind", "pattern"])
     best = keep_first(hits, ["drug"], [F.col("priority").asc(), F.length("pattern").desc()])
-    out = drugs.join(best.select("drug", "class"), "drug", "left")
-    return out.select("drug", F.coalesce("class", F.lit("Not classified")).alias("treatment_class"))
+    return drugs.join(best.select("drug", "class"), "drug", "left").select("drug", F.coalesce("class", F.lit("Not classified")).alias("treatment_class"))
 
 
 def regimen_types(regimens: DataFrame, drug_types: DataFrame) -> DataFrame:

@@ -182,30 +182,27 @@ def provider_data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models by type, samples by origin and data points by kind per provider, with provider and grand totals.
 
-    One ``rollup`` over (provider, category) per measure gives the per-category, provider-total and grand-total
-    rows from a single aggregation.
+    Ids are unique within a provider only, so the grand total sums the providers' totals.
     """
     t = Tables(spark, data_dir)
-    models = _models(t).select("provider", F.col("model_type").alias("category"),
-                               F.col("model_id").alias("item"))
-    samples = t.molecular_sample.select(
-        "provider", F.lower(F.trim("sample_origin")).alias("category"), F.trim("sample_id").alias("item"))
+    models = _models(t).select("provider", F.col("model_type").alias("category"), F.col("model_id").alias("item"))
+    samples = t.molecular_sample.select("provider", F.lower(F.trim("sample_origin")).alias("category"), F.trim("sample_id").alias("item"))
+    count = F.count(F.lit(1)).alias("count")
+
+    def counted(items: DataFrame, measure: str) -> DataFrame:
+        """Distinct items per category, and per provider over all categories."""
+        per = items.distinct().groupBy("provider", "category").agg(count)
+        total = items.select("provider", "item").distinct().groupBy("provider").agg(count)
+        return per.unionByName(total.withColumn("category", F.lit("total"))).withColumn("measure", F.lit(measure))
+
     facts = None
     for kind in ("mutation", "cna", "expression"):
-        rows = t[kind].select("provider", F.lit(kind).alias("category"),
-                              F.concat_ws("\u0001", "source_file", F.col("line_no").cast("string")).alias("item"))
+        rows = t[kind].select("provider", *ROW_ID).distinct().groupBy("provider").agg(count).withColumn("category", F.lit(kind))
         facts = rows if facts is None else facts.unionByName(rows)
-
-    def rolled(df: DataFrame, measure: str) -> DataFrame:
-        r = df.rollup("provider", "category").agg(F.count_distinct("item").alias("count"))
-        return r.select(
-            F.lit(measure).alias("measure"),
-            F.coalesce(F.col("provider"), F.lit("total")).alias("provider"),
-            F.coalesce(F.col("category"), F.lit("total")).alias("category"),
-            F.col("count").cast("long"),
-        ).where(~(F.col("provider") == "total") | (F.col("category") == "total"))
-
-    return rolled(models, "models").unionByName(rolled(samples, "samples")).unionByName(rolled(facts, "data_points"))
+    facts = facts.unionByName(facts.groupBy("provider").agg(F.sum("count").alias("count")).withColumn("category", F.lit("total")))
+    counts = counted(models, "models").unionByName(counted(samples, "samples")).unionByName(facts.withColumn("measure", F.lit("data_points")))
+    everything = counts.where(F.col("category") == "total").groupBy("measure", "category").agg(F.sum("count").alias("count"))
+    return counts.unionByName(everything.withColumn("provider", F.lit("total"))).select("measure", "provider", "category", "count")
 
 
 def first_release_per_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumorbank.functions import loci
+from tumorbank.functions.text import xref
 from tumorbank.functions.values import blank, cut_at_first_dot
 from tumorbank.functions.vocab import fact_table_of
 from tumorbank.operators.catalogue import current_sheet
@@ -119,41 +120,46 @@ FILLED_CNA_MEASURES = ["log10r_cna", "log2r_cna", "fold_change", "gistic_value",
 def fill_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing copy-number measures set to zero; positions are never filled."""
     c = distinct_rows(Tables(spark, data_dir).cna, FILLED_CNA_MEASURES + ["seq_start_position"])
-    c = c.fillna(0, subset=FILLED_CNA_MEASURES)
-    return c.select("source_file", "line_no", *FILLED_CNA_MEASURES, "seq_start_position")
+    filled = [F.coalesce(F.col(m), F.lit(0).cast(c.schema[m].dataType)).alias(m) for m in FILLED_CNA_MEASURES]
+    return c.select("source_file", "line_no", *filled, "seq_start_position")
 
 
-def most_common_diagnosis(spark: SparkSession, data_dir: str) -> str | None:
-    """The most frequent delivered diagnosis (trimmed, case ignored); ties by the smaller text."""
-    s = Tables(spark, data_dir).patient_sample
-    d = F.lower(F.trim("diagnosis"))
-    top = (s.where(F.col("diagnosis").isNotNull()).groupBy(d.alias("d")).agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("d").asc()).first())
-    return top["d"] if top else None
+def _diagnosed_samples(t: Tables) -> DataFrame:
+    """Current registry samples with each diagnosis (trimmed, in lower case) that a sample row gives their model."""
+    diagnosed = t.patient_sample.where(F.col("diagnosis").isNotNull()).select(
+        F.lower(F.trim("diagnosis")).alias("diagnosis"), "provider", F.trim("model_id").alias("model_id")).distinct()
+    reg = current_sheet(t.molecular_sample, "molecular_sample").select(
+        "provider", F.trim("model_id").alias("model_id"), "sample_id", "platform_id")
+    return reg.join(diagnosed, ["provider", "model_id"]).select("diagnosis", "provider", "sample_id", "platform_id").distinct()
+
+
+def largest_complete_diagnosis(spark: SparkSession, data_dir: str) -> str | None:
+    """The diagnosis with the most samples of those whose samples all have expression values, else the one with the most samples."""
+    t = Tables(spark, data_dir)
+    measured = t.expression.where(F.col("rnaseq_fpkm").isNotNull()).select(
+        "provider", F.trim("sample_id").alias("sample_id"), F.trim("platform_id").alias("platform_id"), F.lit(1).alias("_has")).distinct()
+    samples = _diagnosed_samples(t).join(measured, ["provider", "sample_id", "platform_id"], "left").groupBy("diagnosis", "provider", "sample_id").agg(F.max("_has").alias("_has"))
+    sizes = samples.groupBy("diagnosis").agg(F.count(F.lit(1)).alias("n"), F.count("_has").alias("has"))
+    top = sizes.orderBy((F.col("n") == F.col("has")).desc(), F.desc("n"), "diagnosis").first()
+    return top["diagnosis"] if top else None
 
 
 def cohort_expression(spark: SparkSession, data_dir: str, diagnosis: str | None = None) -> DataFrame:
     """A complete gene-by-sample FPKM cohort (long form) for one diagnosis.
 
-    Cohort samples are the current registry samples of models named by a sample row with the diagnosis that
-    have expression rows; a gene stays only when every cohort sample has an FPKM value for it. With no
-    ``diagnosis`` the most frequent one is used.
+    Cohort samples are the current registry samples of models named by a sample row with the diagnosis; a gene stays
+    only when every one of them has an FPKM value for it. With no ``diagnosis``, the largest one that has expression
+    values for all of its samples is used.
     """
     t = Tables(spark, data_dir)
     if diagnosis is None:
-        diagnosis = most_common_diagnosis(spark, data_dir)
-    d = (diagnosis or "").strip().lower()
-    models = t.patient_sample.where(F.lower(F.trim("diagnosis")) == F.lit(d)).select(
-        "provider", F.trim("model_id").alias("model_id")).distinct()
-    reg = current_sheet(t.molecular_sample, "molecular_sample").select(
-        "provider", F.trim("model_id").alias("model_id"), "sample_id", "platform_id")
-    cohort = reg.join(models, ["provider", "model_id"], "left_semi").select(
-        "provider", "sample_id", "platform_id").distinct()
+        diagnosis = largest_complete_diagnosis(spark, data_dir)
+    cohort = _diagnosed_samples(t).where(F.col("diagnosis") == F.lit((diagnosis or "").strip().lower())).drop("diagnosis")
     e = t.expression.select("provider", F.trim("sample_id").alias("sample_id"), F.trim("platform_id").alias(
         "platform_id"), F.trim("symbol").alias("symbol"), "rnaseq_fpkm", *ROW_ID)
     e = e.join(cohort, ["provider", "sample_id", "platform_id"], "left_semi").where(F.col("symbol").isNotNull())
     cells = keep_first(e, ["symbol", "provider", "sample_id"], file_order())
-    n_samples = cells.select("provider", "sample_id").distinct().count()
+    n_samples = cohort.select("provider", "sample_id").distinct().count()
     per_gene = cells.groupBy("symbol").agg(F.count_if(F.col("rnaseq_fpkm").isNotNull()).alias("_n"))
     complete = per_gene.where(F.col("_n") == F.lit(n_samples)).select("symbol")
     return cells.join(complete, "symbol", "left_semi").select("symbol", "provider", "sample_id", "rnaseq_fpkm")
@@ -163,7 +169,7 @@ def _registered_mutations(t: Tables) -> DataFrame:
     reg = current_sheet(t.molecular_sample, "molecular_sample").select(
         "provider", "sample_id", F.trim("platform_id").alias("platform_id"), F.trim("model_id").alias("model_id"))
     m = t.mutation.select("provider", F.trim("sample_id").alias("sample_id"),
-                          F.trim("platform_id").alias("platform_id"), "symbol")
+                          F.trim("platform_id").alias("platform_id"), "symbol").distinct()
     return m.join(reg, ["provider", "sample_id", "platform_id"], "inner")
 
 
@@ -258,8 +264,11 @@ _SAMPLE = ["provider", "sample_id", "platform_id"]
 
 
 def _per_sample_total(rows: DataFrame, measure: str) -> DataFrame:
-    """Sum of ``measure`` per (provider, sample_id, platform_id), partially aggregated before the shuffle."""
-    return rows.groupBy(*_SAMPLE).agg(F.sum(measure).alias("_total"))
+    """Sum of ``measure`` per (provider, sample_id, platform_id), partially aggregated before the shuffle.
+
+    Summed as decimals, whose sum doesn't depend on the order of rows.
+    """
+    return rows.groupBy(*_SAMPLE).agg(F.sum(F.col(measure).cast("decimal(28,12)")).cast("double").alias("_total"))
 
 
 def fpkm_to_tpm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,9 +351,7 @@ def ingest_molecular_facts(spark: SparkSession, data_dir: str, out_dir: str | No
     reports = []
     for kind, rules in UNPLACEABLE_RULES.items():
         raw = t[kind]
-        other = [c for c in raw.columns if c not in ROW_ID]
-        dedup = raw.groupBy(*ROW_ID).agg(*[F.first(c).alias(c) for c in other],
-                                         F.count(F.lit(1)).alias("_copies"))
+        dedup = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
         failed = F.filter(F.array(*[F.when(_all_blank(cols), F.lit(name)) for name, cols in rules.items()]),
                           lambda x: x.isNotNull())
         flagged = dedup.withColumn("failed_rules", failed).withColumn(
@@ -428,3 +435,41 @@ def cascade_id_match(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = match_ids_cascade(raw.select("provider", "raw_id"), known)
     return raw.join(matched, ["provider", "raw_id"], "left").select("provider", "raw_id", "sample_id", "match",
                                                                    "rows")
+
+
+def gene_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gene location table, one row per symbol.
+
+    Coordinates come from the gene with the entry's Ensembl id; without one, from the chromosome band that the entry is
+    mapped to, if just one has that name. Entries without a place are left out, and of entries with one symbol the
+    smallest gene id stays.
+    """
+    t = Tables(spark, data_dir)
+    place = ["strand", "start_position", "end_position"]
+    entries = t.gene_listing.withColumn("ensembl_gene_id", xref("db_xrefs", "Ensembl"))
+    genes = t.gene_names.where(F.col("ensembl_gene_id").isNotNull()).groupBy("ensembl_gene_id").agg(
+        F.min_by(F.struct(*place), "ncbi_gene_id").alias("gene"))
+    bands = t.cytoband.where(F.col("band").isNotNull()).groupBy("chromosome", "band").agg(
+        F.count(F.lit(1)).alias("n"), F.first(F.struct(F.lit("1").alias("strand"), *place[1:])).alias("span")).where(F.col("n") == 1)
+    bands = bands.select(F.substr("chromosome", F.lit(4)).alias("chromosome"), F.concat(F.substr("chromosome", F.lit(4)), "band").alias("map_location"), "span")
+    placed = entries.join(genes, "ensembl_gene_id", "left").join(bands, ["chromosome", "map_location"], "left")
+    found = F.when(F.col("gene.start_position").isNotNull(), F.col("gene")).otherwise(F.col("span"))
+    placed = placed.withColumn("_at", found).where(F.col("_at.start_position").isNotNull())
+    first = placed.groupBy("symbol").agg(F.min_by(F.struct("synonyms", "chromosome", "_at", "ncbi_gene_id", "ensembl_gene_id"), "ncbi_gene_id").alias("e"))
+    return first.select("symbol", "e.synonyms", "e.chromosome", "e._at.*", "e.ncbi_gene_id", "e.ensembl_gene_id")
+
+
+def failed_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct variants that the annotator's log reports as failed, in genome order.
+
+    A line names one in brackets after its first colon: chromosome, position, id, reference and alternate allele. The
+    lines to annotate again are also written as text, in the same order.
+    """
+    named = F.regexp_extract("message", r"^[^:]*:[^(]*\(([^)]*)\)", 1)
+    parts = Tables(spark, data_dir).annotator_log.select(named.alias("v")).where(F.col("v").rlike(r"^[^ ]+ [0-9]+ [^ ]+ [^ ]+ [^ ]+( .*)?$"))
+    v = F.split("v", " ")
+    variants = parts.select(F.regexp_replace(v[0], "^chr", "").alias("chromosome"), v[1].try_cast("long").alias("position"), v[3].alias("ref_allele"), v[4].alias("alt_allele"))
+    again = F.concat_ws(" ", "chromosome", "position", "position", F.concat_ws("/", "ref_allele", "alt_allele"))
+    ordered = variants.where(F.col("position").isNotNull()).distinct().withColumn("annotator_input", again).orderBy("chromosome", "position")
+    ordered.select("annotator_input").write.text(output_root(spark, out_dir, "failed-variants"))
+    return ordered

@@ -220,3 +220,22 @@ SELECT m.source_file, m.line_no, m.symbol, coalesce(m.ncbi_gene_id, bs.id, sy.id
 FROM m LEFT JOIN by_symbol bs ON bs.k = upper(trim(m.symbol))
        LEFT JOIN by_syn sy ON sy.k = upper(trim(m.symbol))
        LEFT JOIN g ON g.ncbi_gene_id = coalesce(m.ncbi_gene_id, bs.id, sy.id)"""
+
+GENE_LOCATIONS_SQL = """
+WITH entries AS (
+  SELECT *, substr(list_filter(string_split(coalesce(db_xrefs, ''), '|'), lambda x: starts_with(x, 'Ensembl:'))[1], 9) AS ensembl FROM gene_listing),
+genes AS (SELECT * FROM gene_names QUALIFY row_number() OVER (PARTITION BY ensembl_gene_id ORDER BY ncbi_gene_id) = 1),
+placed AS (
+  SELECT e.*, g.strand AS s, g.start_position AS a, g.end_position AS b,
+         (SELECT CASE WHEN count(*) = 1 THEN struct_pack(a := min(c.start_position), b := min(c.end_position)) END FROM cytoband c
+          WHERE c.chromosome = 'chr' || e.chromosome AND e.chromosome || c.band = e.map_location) AS span
+  FROM entries e LEFT JOIN genes g ON g.ensembl_gene_id = e.ensembl)
+SELECT symbol, synonyms, chromosome, CASE WHEN a IS NULL THEN '1' ELSE s END AS strand, coalesce(a, span.a) AS start_position,
+       CASE WHEN a IS NULL THEN span.b ELSE b END AS end_position, ncbi_gene_id, ensembl AS ensembl_gene_id
+FROM placed WHERE coalesce(a, span.a) IS NOT NULL QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ncbi_gene_id) = 1"""
+
+FAILED_VARIANTS_SQL = r"""
+WITH f AS (SELECT string_split(regexp_extract(message, '^[^:]*:[^(]*\(([^)]*)\)', 1), ' ') AS v FROM annotator_log)
+SELECT DISTINCT regexp_replace(v[1], '^chr', '') AS chromosome, v[2]::BIGINT AS position, v[4] AS ref_allele, v[5] AS alt_allele,
+       regexp_replace(v[1], '^chr', '') || ' ' || v[2] || ' ' || v[2] || ' ' || v[4] || '/' || v[5] AS annotator_input
+FROM f WHERE len(v) >= 5 AND regexp_full_match(v[2], '[0-9]+') AND NOT list_contains(v[1:5], '')"""

@@ -8,6 +8,9 @@ from tumorbank.plans import treatments, vocabulary_sql
 from tumorbank.streaming import fact_append, gene_counts, registry_check
 
 CHECKED = {
+    "gene_locations": (genomics.gene_locations, genomics_sql.GENE_LOCATIONS_SQL),
+    "failed_variants": (genomics.failed_variants, genomics_sql.FAILED_VARIANTS_SQL),
+    "dose_summary": (treatments.dose_summary, study_sql.DOSE_SUMMARY_SQL),
     "metadata_score": (scoring.metadata_score, scoring_sql.METADATA_SCORE_SQL),
     "score_history": (scoring.score_history, scoring_sql.SCORE_HISTORY_SQL),
     "provider_completeness_summary": (scoring.provider_completeness_summary,

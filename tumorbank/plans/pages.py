@@ -19,10 +19,10 @@ from tumorbank.sources.tables import Tables
 
 PAGE_KEYS = ("provider", "model_id", "url")
 
-# Tables of model pages: the section title and the names of the data cells of one record.
-PATHOLOGY_TABLE = ("Pathology Data", ("sample_id", "passage", "View", "TumorGrade", "TumorContent", "Necrosis",
-                                      "Stromal", "InflammatoryCells", "Low_res_image", "High_res_image"))
-INVITRO_TABLE = ("In Vitro Images", ("sample_id", "View", "image_type", "notes", "image"))
+# Tables of model pages: the section title and our names for the data cells of one record, in page order.
+PATHOLOGY_TABLE = ("Pathology Data", ("sample_id", "passage", "section", "grade", "tumour_content", "necrosis", "stroma", "inflammation",
+                                      "image_low", "image_high"))
+INVITRO_TABLE = ("In Vitro Images", ("sample_id", "well", "stain", "notes", "image"))
 PAGE_TABLES = (PATHOLOGY_TABLE, INVITRO_TABLE)
 
 
@@ -44,19 +44,18 @@ def extract_page_tables(pages: DataFrame, tables: Sequence[tuple[str, Sequence[s
 
 
 def image_manifest(spark: SparkSession, data_dir: str, pages: DataFrame, base_url: str = "") -> DataFrame:
-    """The model image sheet: one row per pathology (low and high magnification) or in vitro image of each
-    model's page, with URL, description, sample type, passage, magnification and stain. In vitro images take
-    the model's type (organoid, cell line) as their sample type."""
-    path_title, path_cols = PATHOLOGY_TABLE
-    vitro_title, vitro_cols = INVITRO_TABLE
-    pathology = ops.table_records(pages, path_title, path_cols, PAGE_KEYS)
-    types = model_type_of_models(spark, data_dir).select(
-        "provider", "model_id", F.lower("model_type").alias("sample_type"))
-    invitro = ops.table_records(pages, vitro_title, vitro_cols, PAGE_KEYS).join(
-        types, ["provider", "model_id"], "left")
-    out = ops.image_manifest(pathology, invitro, base_url, ("provider", "model_id"))
-    return out.select("provider", "model_id", "URL", "description", "sample_type", "passage", "magnification",
-                      "staining")
+    """One row per image on the models' pages: model, sample, passage, sample type, stain, magnification and address.
+
+    Pathology sections are stained with haematoxylin and eosin (H&E) and shown at low and high magnification; the sample
+    called ``ORIGIN`` is the patient's. Culture images are of the model's own type and state their stain.
+    """
+    keys = ["provider", "model_id", "sample_id", "passage"]
+    sections = ops.table_records(pages, *PATHOLOGY_TABLE, PAGE_KEYS)
+    sections = ops.image_rows(sections, {"image_low": "low", "image_high": "high"}, keys,
+                              F.when(F.col("sample_id") == "ORIGIN", "patient").otherwise("xenograft"), F.lit("H&E"), base_url)
+    types = model_type_of_models(spark, data_dir).select("provider", "model_id", F.lower("model_type").alias("model_type"))
+    cultures = ops.table_records(pages, *INVITRO_TABLE, PAGE_KEYS).join(types, ["provider", "model_id"], "left").withColumn("passage", F.lit(None).cast("string"))
+    return sections.unionByName(ops.image_rows(cultures, {"image": None}, keys, F.col("model_type"), F.col("stain"), base_url))
 
 
 def extract_immune_markers(spark: SparkSession, data_dir: str, pages: DataFrame) -> DataFrame:

@@ -71,21 +71,13 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = with_scores(scoring_view(Tables(spark, data_dir)))
     scored = scored.withColumn("combo", F.array_join("data_types", ","))
     keys = ["provider", "model_type"]
-    stats = scored.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("models"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
-        F.min("mcs").alias("min_mcs"),
-        F.max("mcs").alias("max_mcs"),
-    )
-    combos = scored.groupBy(*keys, "combo").agg(F.count(F.lit(1)).alias("n"))
-    top = combos.groupBy(*keys).agg(
-        F.min_by(F.struct("combo", "n"), F.struct((-F.col("n")).alias("neg"), F.col("combo"))).alias("top")
-    )
-    return stats.join(top, keys).select(
-        *keys, "models", "min_score", "max_score", "min_mcs", "max_mcs",
-        F.col("top.combo").alias("top_data_types"), F.col("top.n").alias("top_count"),
-    )
+    combos = scored.groupBy(*keys, "combo").agg(
+        F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("score", "mcs") for f in (F.min, F.max)])
+    return combos.groupBy(*keys).agg(
+        F.sum("n").alias("models"), F.min("min_score").alias("min_score"), F.max("max_score").alias("max_score"),
+        F.min("min_mcs").alias("min_mcs"), F.max("max_mcs").alias("max_mcs"),
+        F.min_by(F.struct("combo", "n"), F.struct(-F.col("n"), "combo")).alias("top"),
+    ).select(*keys, "models", "min_score", "max_score", "min_mcs", "max_mcs", F.col("top.combo").alias("top_data_types"), F.col("top.n").alias("top_count"))
 
 
 def rank_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tumorbank.functions import loci
 from tumorbank.functions.dates import parse_month_date
 from tumorbank.functions.values import clean, is_filled
-from tumorbank.functions.vocab import PDX, model_type, model_type_label, title_words
+from tumorbank.functions.vocab import PDX, fact_table_of, model_type, model_type_label, title_words
 from tumorbank.operators.catalogue import current_sheet
+from tumorbank.operators.dims import bounded_broadcast
 from tumorbank.operators.genes import resolve_symbols
 from tumorbank.operators.rows import ROW_ID, distinct_rows, file_order, keep_first
-from tumorbank.sources.outputs import output_root
+from tumorbank.sources.outputs import materialize, output_root
 from tumorbank.sources.tables import Tables
+from tumorbank.sources.writers import write_text_files
 
 
 def exported_samples(t: Tables) -> DataFrame:
@@ -155,7 +157,7 @@ def _matrix_cells(df: DataFrame, genes: DataFrame, measures: list[tuple[str, str
         choice = F.when(F.col(f"_n_{name}") > 0, F.lit(name)) if choice is None else F.when(
             F.col(f"_n_{name}") > 0, F.lit(name)).otherwise(choice)
     per_provider = has.select("provider", choice.alias("measure")).where(F.col("measure").isNotNull())
-    rows = df.join(per_provider, "provider")
+    rows = df.join(bounded_broadcast(per_provider), "provider")
     value = None
     for c, name in measures:
         v = F.when(F.col("measure") == name, F.col(c).cast("double"))
@@ -207,121 +209,160 @@ def mutation_maf(spark: SparkSession, data_dir: str) -> DataFrame:
                     "end_position", "variant_type", "variant_classification")
 
 
-# Descriptor text per data file of a study: the meta file's stable id, alteration type and datatype.
+# Data files of a study whose contents depend on the platforms: by kind of data, the file's name, its stable id,
+# alteration type and datatype in the portal, and a label.
 PROFILES = {
-    "mutation": ("mutations", "MUTATION_EXTENDED", "MAF", "Mutations"),
-    "cna": ("cna", "COPY_NUMBER_ALTERATION", "DISCRETE", "Copy number alterations"),
-    "expression": ("mrna", "MRNA_EXPRESSION", "CONTINUOUS", "mRNA expression"),
+    "mutation": ("mutations_extended", "mutations", "MUTATION_EXTENDED", "MAF", "Mutations"),
+    "cna": ("cna", "log2CNA", "COPY_NUMBER_ALTERATION", "LOG2-VALUE", "Copy number alterations"),
+    "expression": ("mrna_seq", "rna_seq_mrna", "MRNA_EXPRESSION", "CONTINUOUS", "mRNA expression"),
 }
-DESCRIPTION_LIMIT = 1024
+# Stable id and datatype of matrices that hold the second choice of measure.
+OTHER_MEASURES = {"gistic": ("meta_cna.txt", "gistic", "DISCRETE"), "zscore": ("meta_mrna_seq.txt", "rna_seq_mrna_median_Zscores", "Z-SCORE")}
+
+# Clinical attributes: our column, and its display name. The portal knows each by the column's name in upper case.
+PATIENT_ATTRIBUTES = {"patient_id": "Patient Identifier", "sex": "Sex", "age": "Age at diagnosis", "os_months": "Overall survival in months",
+                      "os_status": "Overall survival status"}
+SAMPLE_ATTRIBUTES = {"patient_id": "Patient Identifier", "sample_id": "Sample Identifier", "sample_origin": "Sample origin", "passage": "Passage",
+                     "cancer_type": "Cancer type", "primary_site": "Primary site", "tumor_grade": "Tumour grade", "model_type": "Model type",
+                     "model_id": "Model"}
+
+# Columns of the portal's mutation file, in order.
+MAF_COLUMNS = [
+    "Hugo_Symbol", "Entrez_Gene_Id", "Center", "NCBI_Build", "Chromosome", "Start_Position", "End_Position", "Strand", "Consequence",
+    "Variant_Classification", "Variant_Type", "Reference_Allele", "Tumor_Seq_Allele2", "dbSNP_RS", "dbSNP_Val_Status", "Tumor_Sample_Barcode",
+    "Matched_Norm_Sample_Barcode", "Match_Norm_Seq_Allele1", "Match_Norm_Seq_Allele2", "Tumor_Validation_Allele1", "Tumor_Validation_Allele2",
+    "Match_Norm_Validation_Allele1", "Match_Norm_Validation_Allele2", "Verification_Status", "Validation_Status", "Mutation_Status",
+    "Sequencing_Phase", "Sequence_Source", "Validation_Method", "Score", "BAM_File", "Sequencer", "t_ref_count", "t_alt_count", "n_ref_count",
+    "n_alt_count", "HGVSc", "HGVSp", "HGVSp_Short", "Transcript_ID", "RefSeq", "Protein_position", "Codons", "Hotspot"]
+
+
+def study_id(provider: str = "provider") -> Column:
+    return F.lower(F.regexp_replace(provider, r"[^A-Za-z0-9]+", "_"))
+
+
+def _descriptor(rows: DataFrame, file: str, **entries: Column) -> DataFrame:
+    """Key-value rows of a descriptor file, one set per row of ``rows``."""
+    pairs = F.array(*[F.struct(F.lit(k).alias("key"), v.alias("value")) for k, v in {"cancer_study_identifier": study_id(), **entries}.items()])
+    return rows.select("provider", F.lit(file).alias("file"), F.explode(pairs).alias("e")).select("provider", "file", "e.*")
 
 
 def study_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-value descriptors per study and data file: study name, cancer type and profile descriptions.
 
-    The cancer type is the study's most frequent diagnosis (``mixed`` when it has several or none); profile
-    descriptions join the distinct library strategies and instruments of the provider's platforms of that kind.
+    The cancer type is the study's only diagnosis, or ``mixed`` when it has several or none. Profile descriptions join
+    the distinct library strategies and instruments of the provider's platforms of that kind.
     """
     t = Tables(spark, data_dir)
-    ps = current_sheet(t.patient_sample, "patient_sample")
-    diag = ps.select("provider", F.lower(clean("diagnosis")).alias("d")).where(F.col("d").isNotNull())
-    n_diag = diag.groupBy("provider").agg(F.count_distinct("d").alias("_n"), F.min("d").alias("_d"))
-    study = n_diag.select("provider", F.when(F.col("_n") == 1, F.col("_d")).otherwise(F.lit("mixed")).alias(
-        "cancer_type"))
-    study_rows = study.select(
-        "provider", F.lit("meta_study.txt").alias("file"),
-        F.explode(F.create_map(
-            F.lit("type_of_cancer"), F.col("cancer_type"),
-            F.lit("cancer_study_identifier"), F.lower(F.regexp_replace("provider", r"[^A-Za-z0-9]+", "_")),
-            F.lit("name"), F.concat(F.col("provider"), F.lit(" patient-derived models")),
-            F.lit("description"), F.concat(F.lit("Patient-derived cancer models from "), F.col("provider")),
-        )).alias("key", "value"))
-    from tumorbank.functions.vocab import fact_table_of
-
+    named = current_sheet(t.patient_sample, "patient_sample").select("provider", F.lower(clean("diagnosis")).alias("d")).distinct()
+    study = named.groupBy("provider").agg(F.count("d").alias("_n"), F.min("d").alias("_d")).select(
+        "provider", F.when(F.col("_n") == 1, F.col("_d")).otherwise(F.lit("mixed")).alias("cancer_type"))
+    meta = _descriptor(study, "meta_study.txt", type_of_cancer=F.col("cancer_type"), name=F.concat("provider", F.lit(" patient-derived models")),
+                       description=F.concat(F.lit("Patient-derived cancer models from "), "provider"))
+    for kind in ("patient", "sample"):
+        meta = meta.unionByName(_descriptor(study, f"meta_clinical_{kind}.txt", genetic_alteration_type=F.lit("CLINICAL"),
+                                            datatype=F.lit(f"{kind.upper()}_ATTRIBUTES"), data_filename=F.lit(f"data_clinical_{kind}.txt")))
+    for kind in ("specimen", "treatment"):
+        meta = meta.unionByName(_descriptor(study, f"meta_timeline_{kind}.txt", genetic_alteration_type=F.lit("CLINICAL"),
+                                            datatype=F.lit("TIMELINE"), data_filename=F.lit(f"data_timeline_{kind}.txt")))
     plat = t.platform.select("provider", fact_table_of(F.col("molecular_characterisation_type")).alias("kind"),
-                             F.trim("library_strategy").alias("ls"), F.trim("instrument_model").alias("im"))
-    plat = plat.where(F.col("kind").isNotNull())
-    per_kind = plat.groupBy("provider", "kind").agg(
-        F.array_join(F.array_sort(F.collect_set(F.concat_ws(" ", "ls", "im"))), ", ").alias("platforms"))
-    meta = None
-    for kind, (stable, alteration, dtype, label) in PROFILES.items():
-        desc = F.concat(F.lit(f"{label} profiled with "), F.col("platforms"))
-        desc = F.when(F.length(desc) >= DESCRIPTION_LIMIT, F.substring(desc, 1, DESCRIPTION_LIMIT - 4)).otherwise(desc)
-        rows = per_kind.where(F.col("kind") == kind).select(
-            "provider", F.lit(f"meta_{stable}.txt").alias("file"),
-            F.explode(F.create_map(
-                F.lit("stable_id"), F.lit(stable),
-                F.lit("genetic_alteration_type"), F.lit(alteration),
-                F.lit("datatype"), F.lit(dtype),
-                F.lit("profile_name"), F.lit(label),
-                F.lit("profile_description"), desc,
-                F.lit("data_filename"), F.lit(f"data_{stable}.txt"),
-            )).alias("key", "value"))
-        meta = rows if meta is None else meta.unionByName(rows)
-    return study_rows.unionByName(meta)
-
-
-def _render(df: DataFrame, file: str, cols: list[str], header: list[str]) -> DataFrame:
-    """Lines of one tab-separated file per provider, the header first (order 0), then the rows."""
-    body = df.select("provider", F.lit(file).alias("file"), F.lit(1).alias("_o"),
-                     F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias(
-                         "line"))
-    heads = df.select("provider").distinct().select("provider", F.lit(file).alias("file"), F.lit(0).alias("_o"),
-                                                    F.lit("\t".join(header)).alias("line"))
-    return heads.unionByName(body)
+                             F.concat_ws(" ", F.trim("library_strategy"), F.trim("instrument_model")).alias("name"))
+    per_kind = plat.groupBy("provider", "kind").agg(F.array_join(F.array_sort(F.collect_set("name")), ", ").alias("platforms"))
+    for kind, (file, stable, alteration, datatype, label) in PROFILES.items():
+        meta = meta.unionByName(_descriptor(
+            per_kind.where(F.col("kind") == kind), f"meta_{file}.txt", stable_id=F.lit(stable), genetic_alteration_type=F.lit(alteration),
+            datatype=F.lit(datatype), show_profile_in_analysis_tab=F.lit("true"), profile_name=F.lit(label),
+            profile_description=F.concat(F.lit(f"{label} profiled with "), "platforms"), data_filename=F.lit(f"data_{file}.txt")))
+    return meta
+
+
+def _tabbed(*values: Column) -> Column:
+    """Values as one line; absent ones empty, tabs and line breaks inside them as spaces."""
+    return F.concat_ws("\t", *[F.coalesce(F.regexp_replace(v.cast("string"), r"[\t\r\n]+", " "), F.lit("")) for v in values])
+
+
+def _clinical_head(attributes: dict[str, str]) -> str:
+    """The five header rows of a clinical file: names, descriptions, types, priorities, identifiers."""
+    names, n = "\t".join(attributes.values()), len(attributes)
+    return f"#{names}\n#{names}\n#" + "\t".join(["STRING"] * n) + "\n#" + "\t".join(["1"] * n) + "\n" + "\t".join(attributes).upper() + "\n"
+
+
+def _mutation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = maf_rows(Tables(spark, data_dir))
+    change = loci.protein_change(F.col("amino_acid_change"))
+    known = {
+        "Hugo_Symbol": F.col("hugo_symbol"), "Entrez_Gene_Id": F.col("entrez_gene_id"), "Center": F.col("provider"), "NCBI_Build": F.col("ncbi_build"),
+        "Chromosome": F.regexp_replace("chromosome", "^chr", ""), "Start_Position": F.col("start_position"), "End_Position": F.col("end_position"),
+        "Strand": F.lit("+"), "Consequence": F.col("consequence"), "Variant_Classification": F.col("variant_classification"),
+        "Variant_Type": F.col("variant_type"), "Reference_Allele": F.col("ref_allele"), "Tumor_Seq_Allele2": F.col("alt_allele"),
+        "dbSNP_RS": F.when(F.col("variation_id").startswith("rs"), F.col("variation_id")), "Tumor_Sample_Barcode": F.trim("sample_id"),
+        "HGVSc": F.concat("ensembl_transcript_id", F.lit(":c."), F.regexp_replace("coding_sequence_change", r"^c\.", "")),
+        "HGVSp_Short": F.concat(F.lit("p."), F.regexp_replace(change, r"^p\.", "")), "Transcript_ID": F.col("ensembl_transcript_id"),
+        "Protein_position": loci.protein_position(F.col("amino_acid_change")), "Codons": F.col("codon_change")}
+    return m.select("provider", _tabbed(*[known.get(c, F.lit("")) for c in MAF_COLUMNS]).alias("line"))
+
+
+def _matrix_file(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines of a gene-by-sample matrix, and its header per provider. Genes have one value per sample at most."""
+    samples = cells.groupBy("provider").agg(F.array_sort(F.collect_set("sample_id")).alias("_samples"))
+    genes = cells.groupBy("provider", "hugo_symbol", "entrez_gene_id").agg(F.map_from_entries(F.collect_list(F.struct("sample_id", F.col("value").cast("string")))).alias("_values"))
+    values = F.array_join(F.transform("_samples", lambda s: F.coalesce(F.try_element_at("_values", s), F.lit("NA"))), "\t")
+    lines = genes.join(bounded_broadcast(samples, 10_000), "provider").select("provider", F.concat_ws("\t", "hugo_symbol", F.col("entrez_gene_id").cast("string"), values).alias("line"))
+    return lines, samples.select("provider", F.concat(F.lit("Hugo_Symbol\tEntrez_Gene_Id\t"), F.array_join("_samples", "\t"), F.lit("\n")).alias("head"))
 
 
 def export_portal_studies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a study directory per provider (clinical, mutation, copy-number, expression, timelines, case lists,
-    descriptors) and return the manifest of written files with their line counts.
+    """Write a study directory per provider that the portal can load, and return its files with their line counts.
 
-    All providers are exported by one job per file kind; files are written partitioned by provider and file
-    name, so each study's files land in its own directory.
+    ``<out_dir>/<provider>/`` (the name URL-encoded) holds clinical files with their five header rows, the mutation
+    file, copy-number and expression matrices, timelines, case lists, and a descriptor for each data file present.
     """
     root = output_root(spark, out_dir, "studies")
-    patients = clinical_patients(spark, data_dir)
-    samples = clinical_samples(spark, data_dir)
-    maf = mutation_maf(spark, data_dir).join(
-        distinct_rows(Tables(spark, data_dir).mutation, ["provider", "sample_id"]), ROW_ID)
-    specimen = specimen_timeline(spark, data_dir)
-    treatment = treatment_timeline(spark, data_dir)
-    lists = case_lists(spark, data_dir).select("provider", "list_id",
-                                               F.array_join("samples", "\t").alias("ids"))
-    meta = study_metadata(spark, data_dir).select("provider", "file", F.concat_ws(": ", "key", "value").alias(
-        "line"), F.lit(1).alias("_o"))
-    cna = cna_matrix(spark, data_dir)
-    expr = expression_matrix(spark, data_dir)
-    parts = [
-        _render(patients, "data_clinical_patient.txt", ["patient_id", "sex", "age", "os_months", "os_status"],
-                ["PATIENT_ID", "SEX", "AGE", "OS_MONTHS", "OS_STATUS"]),
-        _render(samples, "data_clinical_sample.txt",
-                ["patient_id", "sample_id", "sample_origin", "passage", "cancer_type", "primary_site",
-                 "tumor_grade", "model_type", "model_id"],
-                ["PATIENT_ID", "SAMPLE_ID", "SAMPLE_ORIGIN", "PASSAGE", "CANCER_TYPE", "PRIMARY_SITE",
-                 "TUMOR_GRADE", "MODEL_TYPE", "MODEL_ID"]),
-        _render(maf, "data_mutations.txt",
-                ["hugo_symbol", "entrez_gene_id", "ncbi_build", "start_position", "end_position", "variant_type",
-                 "variant_classification", "sample_id"],
-                ["Hugo_Symbol", "Entrez_Gene_Id", "NCBI_Build", "Start_Position", "End_Position", "Variant_Type",
-                 "Variant_Classification", "Tumor_Sample_Barcode"]),
-        _render(specimen, "data_timeline_specimen.txt",
-                ["patient_id", "start_date", "stop_date", "event_type", "sample_id", "site"],
-                ["PATIENT_ID", "START_DATE", "STOP_DATE", "EVENT_TYPE", "SAMPLE_ID", "SITE"]),
-        _render(treatment, "data_timeline_treatment.txt",
-                ["patient_id", "start_date", "stop_date", "event_type", "treatment", "sample_id"],
-                ["PATIENT_ID", "START_DATE", "STOP_DATE", "EVENT_TYPE", "TREATMENT", "SAMPLE_ID"]),
-        _render(cna, "data_cna_long.txt", ["hugo_symbol", "entrez_gene_id", "sample_id", "value"],
-                ["Hugo_Symbol", "Entrez_Gene_Id", "SAMPLE_ID", "VALUE"]),
-        _render(expr, "data_mrna_long.txt", ["hugo_symbol", "entrez_gene_id", "sample_id", "value"],
-                ["Hugo_Symbol", "Entrez_Gene_Id", "SAMPLE_ID", "VALUE"]),
-        lists.select("provider", F.concat(F.lit("case_lists/cases_"), F.col("list_id"), F.lit(".txt")).alias("file"),
-                     F.lit(1).alias("_o"), F.concat(F.lit("case_list_ids: "), F.col("ids")).alias("line")),
-        meta,
-    ]
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
-    out = lines.hint("rebalance", "provider", "file").sortWithinPartitions("provider", "file", "_o")
-    out.select("provider", "file", "line").write.mode("overwrite").partitionBy("provider", "file").text(root)
-    written = spark.read.text(root)
-    return written.groupBy("provider", "file").agg(F.count(F.lit(1)).alias("lines"))
+    files: dict[str, tuple[DataFrame, DataFrame]] = {}
+
+    def add(file: str, lines: DataFrame, head: str) -> None:
+        files[file] = (lines, lines.select("provider").distinct().withColumn("head", F.lit(head)))
+
+    for kind, table, attributes in (("patient", clinical_patients, PATIENT_ATTRIBUTES), ("sample", clinical_samples, SAMPLE_ATTRIBUTES)):
+        add(f"data_clinical_{kind}.txt", table(spark, data_dir).select("provider", _tabbed(*map(F.col, attributes)).alias("line")), _clinical_head(attributes))
+    for kind, table, last in (("specimen", specimen_timeline, ["sample_id", "site"]), ("treatment", treatment_timeline, ["treatment", "sample_id"])):
+        columns = ["patient_id", "start_date", "stop_date", "event_type", *last]
+        add(f"data_timeline_{kind}.txt", table(spark, data_dir).select("provider", _tabbed(*map(F.col, columns)).alias("line")), "\t".join(columns).upper() + "\n")
+    add("data_mutations_extended.txt", _mutation_lines(spark, data_dir), "\t".join(MAF_COLUMNS) + "\n")
+    matrices = {"data_cna.txt": materialize(spark, cna_matrix(spark, data_dir), "cna"), "data_mrna_seq.txt": materialize(spark, expression_matrix(spark, data_dir), "expression")}
+    files |= {file: _matrix_file(cells) for file, cells in matrices.items()}
+
+    lines = heads = None
+    for file, (own, head) in files.items():
+        own, head = own.withColumn("file", F.lit(file)), head.withColumn("file", F.lit(file))
+        lines, heads = (own, head) if lines is None else (lines.unionByName(own), heads.unionByName(head))
+    heads = materialize(spark, heads, "study-heads")
+
+    measures = None
+    for cells in matrices.values():
+        own = cells.select("provider", "measure").distinct()
+        measures = own if measures is None else measures.unionByName(own)
+    other = spark.createDataFrame([(m, *v) for m, v in OTHER_MEASURES.items()], "measure string, file string, _stable string, _type string")
+    meta = study_metadata(spark, data_dir).join(measures.join(F.broadcast(other), "measure"), ["provider", "file"], "left")
+    value = F.when(F.col("key") == "stable_id", F.coalesce("_stable", "value")).when(F.col("key") == "datatype", F.coalesce("_type", "value")).otherwise(F.col("value"))
+    entries = F.array_sort(F.collect_list(F.struct("key", value.alias("value"))))
+    meta = meta.groupBy("provider", "file").agg(F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit(": "), e["value"], F.lit("\n"))), "").alias("head"))
+    described = F.regexp_replace("file", "^meta_", "data_")
+    present = heads.select("provider", F.col("file").alias("_data"))
+    meta = meta.withColumn("_data", described).join(present, ["provider", "_data"], "left_semi").unionByName(
+        meta.where(F.col("file") == "meta_study.txt").withColumn("_data", described)).drop("_data")
+
+    lists = case_lists(spark, data_dir).select("provider", F.concat(F.lit("case_lists/cases_"), "list_id", F.lit(".txt")).alias("file"), F.concat(
+        F.lit("cancer_study_identifier: "), study_id(), F.lit("\nstable_id: "), study_id(), F.lit("_"), "list_id",
+        F.lit("\ncase_list_name: "), "list_id", F.lit("\ncase_list_description: "), "size", F.lit(" samples\ncase_list_ids: "), F.array_join("samples", "\t"), F.lit("\n")).alias("head"))
+    folder = F.url_encode("provider").alias("folder")
+    write_text_files(lines.select(folder, "file", "line"), heads.unionByName(meta).unionByName(lists).select(folder, "file", "head"), root)
+    return study_files(spark, root).groupBy("provider", "file").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def study_files(spark: SparkSession, root: str, pattern: str = "*.txt") -> DataFrame:
+    """``provider``, ``file`` and ``value`` of every line in the study directories below ``root``."""
+    rows = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(root)
+    place = r"/([^/]+)/((?:case_lists/)?[^/]+)$"
+    at = F.col("_metadata.file_path")
+    # The path is itself URL-encoded.
+    return rows.select(F.url_decode(F.url_decode(F.regexp_extract(at, place, 1))).alias("provider"), F.regexp_extract(at, place, 2).alias("file"), "value")

@@ -143,3 +143,15 @@ z AS (SELECT provider, patient_id, min(d) AS d0 FROM e GROUP BY ALL
 SELECT e.provider, e.patient_id, e.event, e.name, CAST(date_diff('day', z.d0, e.d) AS INTEGER) AS start_day,
        CAST(date_diff('day', z.d0, e.d) + e.days AS INTEGER) AS end_day, e.source_file, e.line_no
 FROM e JOIN z ON e.provider = z.provider AND e.patient_id = z.patient_id"""
+
+DOSE_SUMMARY_SQL = r"""
+WITH t AS (SELECT DISTINCT * FROM drug_dosing),
+d AS (SELECT *, regexp_replace(lower(trim(treatment_name)), '\s*\+\s*', '+', 'g') AS drug, lower(trim(treatment_response)) AS r,
+             list_filter(list_transform(regexp_split_to_array(coalesce(treatment_dose, ''), '[,+]'), lambda x: regexp_replace(x, 'mg/kg|\s', '', 'gi')),
+                         lambda x: regexp_full_match(x, '[0-9]+(\.[0-9]+)?')) AS n
+      FROM t WHERE NOT coalesce(contains(lower(treatment_dose), 'ml'), false))
+SELECT drug, count(*) AS trials, count(*) FILTER (len(n) > 0) AS dosed, avg(coalesce(list_avg(list_transform(n, lambda x: x::DOUBLE)), 0)) AS mean_dose,
+       count(*) FILTER (r = 'complete response') AS complete_response, count(*) FILTER (r = 'partial response') AS partial_response,
+       count(*) FILTER (r = 'stable disease') AS stable_disease, count(*) FILTER (r = 'progressive disease') AS progressive_disease,
+       count(*) FILTER (r IS NULL OR r NOT IN ('complete response', 'partial response', 'stable disease', 'progressive disease')) AS other_response
+FROM d GROUP BY drug"""

@@ -89,3 +89,27 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     start = F.datediff("_date", "_day0")
     return j.select("provider", "patient_id", "event", "name", start.cast("int").alias("start_day"),
                     (start + F.col("_days")).cast("int").alias("end_day"), "source_file", "line_no")
+
+
+# Responses of a drug trial that are counted by name.
+RESPONSES = ("complete response", "partial response", "stable disease", "progressive disease")
+
+
+def dose_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug given to models: trials, mean dose in mg/kg, and how often each response occurred.
+
+    Doses given as volumes are left out. The dose of a trial is the mean of the amounts it names, 0 if none. Drugs
+    given together count as one.
+    """
+    trials = Tables(spark, data_dir).drug_dosing.distinct().where(~F.coalesce(F.lower("treatment_dose").contains("ml"), F.lit(False)))
+    amounts = F.transform(F.split("treatment_dose", "[,+]"), lambda x: F.regexp_replace(x, r"(?i)mg/kg|\s", ""))
+    amounts = F.transform(F.filter(amounts, lambda x: x.rlike(r"^\d+(\.\d+)?$")), lambda x: x.cast("double"))
+    total = F.aggregate(amounts, F.lit(0.0), lambda a, b: a + b)
+    response = F.lower(F.trim("treatment_response"))
+    named = [F.count_if(response == r).alias(r.replace(" ", "_")) for r in RESPONSES]
+    other = F.count_if(~F.coalesce(response.isin(*RESPONSES), F.lit(False))).alias("other_response")
+    trials = trials.withColumn("_amounts", F.coalesce(amounts, F.array().cast("array<double>")))
+    dose = F.coalesce(F.try_divide(total, F.size("_amounts")), F.lit(0.0)).cast("decimal(28,12)")
+    drug = F.regexp_replace(F.lower(F.trim("treatment_name")), r"\s*\+\s*", "+")
+    return trials.groupBy(drug.alias("drug")).agg(
+        F.count(F.lit(1)).alias("trials"), F.count_if(F.size("_amounts") > 0).alias("dosed"), F.avg(dose).cast("double").alias("mean_dose"), *named, other)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -35,27 +35,23 @@ def local_session(app_name: str = "tumorbank", cores: str = "*", shuffle_partiti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, storage that every executor can reach.
 
-    On a cluster the platform sets it to storage every executor can reach. Only when it is unset (a local test
-    session) is a fresh folder under the system temporary directory taken and recorded in the session.
+    A local session that names none gets a new temporary folder, as its one machine runs all tasks. On a cluster a
+    missing setting is an error: files in a machine's own folder would be invisible to the others.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    folder = tempfile.mkdtemp(prefix="tumorbank-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named.rstrip("/")
+    context = spark.sparkContext
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("Set spark.checkpoint.dir to a shared folder when the session starts; intermediate tables are written there.")
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tumorbank-"))
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the shared checkpoint folder for a table written to cut lineage."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write to the shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))

@@ -21,7 +21,7 @@ def file_summary(store_rows: DataFrame) -> DataFrame:
     )
 
 
-def append_landed_facts(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1) -> None:
+def append_landed_facts(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Append every not yet loaded file under ``source`` to the store under ``root``.
 
     The stream's checkpoint records which files were loaded; a manifest of loaded source files per batch is kept

@@ -25,7 +25,7 @@ def gene_counts(store_rows: DataFrame) -> DataFrame:
 
 
 def stream_gene_mutation_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                max_files_per_trigger: int = 1) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the mutation table into a deduplicated store and return the per-gene counts over it.
 
     Restarting with the same ``work_dir`` resumes from the checkpoint: processed files are skipped and rows

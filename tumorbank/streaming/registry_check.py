@@ -18,7 +18,7 @@ def registry_keys(registry: DataFrame) -> DataFrame:
 
 
 def stream_registry_check(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream expression rows, flag each against the registry (a stream-static join), keep unregistered rows in a
     side table, and return per-file counts of registered and unregistered rows."""
     root = work_dir.rstrip("/") if work_dir else scratch_path(spark, "registry-check")

@@ -1,8 +1,8 @@
 """Exactly-once landing of streamed fact rows into a persistent store.
 
 A landed table is read with the file stream source, which records every file it has processed in the query's
-checkpoint. Rows are deduplicated on their identity ``(source_file, line_no)`` by the streaming state store, so a
-re-landed line never passes twice, even across restarts. Each micro-batch is written to its own ``_batch=<id>``
+checkpoint. Rows are told apart by ``(source_file, line_no)``: a batch is compared with what the store holds of the same
+source files, so a re-landed line is never stored twice and the stream keeps no state that grows with the store. Each micro-batch is written to its own ``_batch=<id>``
 folder with overwrite, which makes a replayed batch (after a failure between write and commit) idempotent.
 """
 
@@ -12,6 +12,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tumorbank.operators.dims import bounded_broadcast
 
 ROW_ID = ["source_file", "line_no"]
 
@@ -29,10 +32,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of a Parquet table that is a folder of landed files or a single file."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -48,9 +53,14 @@ def land_stream(spark: SparkSession, stream: DataFrame, store: str, checkpoint:
     ``side_tables`` maps a folder name to a function of the batch's new rows whose result is written next to the
     store, under the same batch id.
     """
-    deduped = stream.dropDuplicates(list(key))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(list(key))
+        if _exists(spark, store):
+            # A replayed batch must not be compared with its own first attempt.
+            schema = StructType([*batch.schema, StructField("_batch", LongType())])
+            earlier = spark.read.schema(schema).parquet(store).where(F.col("_batch") != batch_id).select(*key)
+            earlier = earlier.join(bounded_broadcast(batch.select("source_file").distinct()), "source_file", "left_semi")
+            batch = batch.join(earlier, list(key), "left_anti")
         batch.persist()
         try:
             batch.write.mode("overwrite").parquet(f"{store}/_batch={batch_id}")
@@ -59,7 +69,7 @@ def land_stream(spark: SparkSession, stream: DataFrame, store: str, checkpoint:
         finally:
             batch.unpersist()
 
-    query = (deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
