@@ -82,10 +82,6 @@ def test_writers(spark, tmp_path):
     assert s1[:2] == list(writers.VCF_HEADER)
     assert [line.split("\t")[:2] for line in s1[2:]] == [["1", "5"], ["10", "100"], ["2", "200"]]
     assert s1[3].split("\t")[2] == "rs1" and s1[2].split("\t")[7] == "." and s1[4].endswith("GENE=TP53")
-    writers.write_sheet(df, ["sample_id", "symbol", "chromosome"], str(tmp_path / "sheet"),
-                        order=["sample_id", "seq_start_position"])
-    p = _read_parts(str(tmp_path / "sheet" / "provider=P"))
-    assert p == ["sample_id\tsymbol\tchromosome", "S1\t\t1", "S1\t\t10", "S1\tTP53\t2"]
     writers.write_by_key(df.select("sample_id", "chromosome"), "sample_id", str(tmp_path / "by"))
     assert sorted(d for d in os.listdir(str(tmp_path / "by")) if d.startswith("sample_id=")) == [
         "sample_id=S1", "sample_id=S2"]

@@ -54,3 +54,25 @@ def test_descriptions_are_whole_and_every_provider_has_a_study(spark, tmp_path):
 def test_tags_pivot_and_rows_sort(spark):
     rows = spark.createDataFrame([("b", 2), ("A", 1), ("a", 3)], "name string, n int")
     assert [r.n for r in frames.sort_rows(rows, ["name", "n"]).collect()] == [1, 3, 2]
+
+
+def test_template_sheets_hold_current_rows(spark, data_root, tmp_path):
+    import csv
+
+    from tumorbank.operators.catalogue import current_sheet
+    from tumorbank.plans import maintenance
+
+    source = os.path.join(data_root, "odd")
+    listed = maintenance.publish_template_sheets(spark, source, str(tmp_path)).collect()
+    files = {p.name: p for p in tmp_path.glob("*/*.tsv")}
+    assert len(listed) == len(files) == 5 * len({r.provider for r in listed})
+    written = []
+    for r in listed:
+        with open(files[r.file], newline="") as f:
+            rows = list(csv.reader(f, delimiter="\t"))
+        assert [x[0] for x in rows[:5]] == ["Field", "#Description", "#Example", "#Format Requirements", "#Essential?"]
+        assert len(rows) == 5 + r.data_rows and {len(x) for x in rows} == {r.fields + 1}
+        if r.sheet == "cell_model":
+            written += [(r.provider, dict(zip(rows[0], x))["comments"]) for x in rows[5:]]
+    current = current_sheet(Tables(spark, source).cell_model.where(F.trim("model_id") != ""), "cell_model").collect()
+    assert sorted(written) == sorted((r.provider, r.comments or "") for r in current)

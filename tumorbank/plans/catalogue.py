@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tumorbank.operators.catalogue import (
     registry_data_types,
 )
 from tumorbank.operators.rows import ROW_ID, distinct_rows, file_order, keep_first
-from tumorbank.sources.tables import Tables
+from tumorbank.sources.tables import SHEET_KEYS, Tables
 
 ROW_COLUMNS = {"provider", "release", "source_file", "line_no"}
 
@@ -337,3 +339,27 @@ __all__ = [
     "new_registry_keys", "replace_validation_groups", "publication_index", "str_profile_table",
     "model_type_label", "model_type", "platform_types",
 ]
+
+
+def release_changes(spark: SparkSession, data_dir: str, sheets: Sequence[str] = ("patient", "patient_sample", "pdx_model", "cell_model")) -> DataFrame:
+    """What each release changed in the clinical and model sheets: one row per key and field with its old and new value.
+
+    A delivery is compared with the latest earlier release that holds the same key. Values are trimmed, and blank ones
+    are null.
+    """
+    t = Tables(spark, data_dir)
+    log = None
+    for sheet in sheets:
+        key = SHEET_KEYS[sheet][0]
+        fields = [c for c in t[sheet].columns if c not in ("provider", "release", key, *ROW_ID)]
+        value = lambda c: F.nullif(F.trim(F.col(c).cast("string")), F.lit(""))
+        rows = t[sheet].select("provider", F.trim(key).alias("key"), "release", *ROW_ID, F.struct(*[value(c).alias(c) for c in fields]).alias("new"))
+        rows = keep_first(rows.where(F.col("key") != ""), ["provider", "key", "release"], file_order())
+        earlier = Window.partitionBy("provider", "key").orderBy(release_key(F.col("release")))
+        rows = rows.withColumns({"old": F.lag("new").over(earlier), "previous_release": F.lag("release").over(earlier)}).where(F.col("old").isNotNull())
+        pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in fields])
+        changed = F.explode(F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"])))
+        part = rows.select(F.lit(sheet).alias("sheet"), "provider", "key", "release", "previous_release", changed.alias("c")).select(
+            "sheet", "provider", "key", "release", "previous_release", "c.*")
+        log = part if log is None else log.unionByName(part)
+    return log

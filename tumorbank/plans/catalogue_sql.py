@@ -13,6 +13,7 @@ from tumorbank.plans.sqlparts import (
     models_current,
     relkey,
 )
+from tumorbank.sources.tables import TEMPLATE_COLUMNS
 
 _PS_FIELDS = ["sample_id", "patient_id", "collection_date", "collection_event", "months_since_collection_1",
               "age_in_years_at_collection", "diagnosis", "tumour_type", "primary_site", "collection_site", "stage",
@@ -233,3 +234,20 @@ LEFT JOIN pt ON fs.provider = pt.provider AND fs.patient_id = pt.patient_id
 LEFT JOIN fv ON m.provider = fv.provider AND m.model_id = fv.model_id
 LEFT JOIN pdxc ON m.provider = pdxc.provider AND m.model_id = pdxc.model_id
 LEFT JOIN cellc ON m.provider = cellc.provider AND m.model_id = cellc.model_id"""
+
+
+def _release_changes_sql(sheets: dict[str, str]) -> str:
+    parts = []
+    for sheet, key in sheets.items():
+        fields = [c for c in TEMPLATE_COLUMNS[sheet] if c != key]
+        values = ", ".join(f"{{'f': '{c}', 'v': nullif(trim({c}), '')}}" for c in fields)
+        parts.append(f"""SELECT '{sheet}' AS sheet, provider, k AS key, release, previous_release, n.f AS field, o.v AS old_value, n.v AS new_value FROM (
+  SELECT provider, k, release, previous_release, unnest(old) AS o, unnest(new) AS n FROM (
+    SELECT *, lag(new) OVER w AS old, lag(release) OVER w AS previous_release FROM (
+      SELECT DISTINCT ON (provider, trim({key}), release) provider, trim({key}) AS k, release, [{values}] AS new FROM {sheet}
+      WHERE trim({key}) <> '' ORDER BY provider, trim({key}), release, source_file, line_no)
+    WINDOW w AS (PARTITION BY provider, k ORDER BY {relkey()})) WHERE old IS NOT NULL) WHERE o.v IS DISTINCT FROM n.v""")
+    return " UNION ALL ".join(parts)
+
+
+RELEASE_CHANGES_SQL = _release_changes_sql({"patient": "patient_id", "patient_sample": "sample_id", "pdx_model": "model_id", "cell_model": "model_id"})

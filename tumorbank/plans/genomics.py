@@ -473,3 +473,58 @@ def failed_variants(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ordered = variants.where(F.col("position").isNotNull()).distinct().withColumn("annotator_input", again).orderBy("chromosome", "position")
     ordered.select("annotator_input").write.text(output_root(spark, out_dir, "failed-variants"))
     return ordered
+
+
+def _of_models(t: Tables, facts: DataFrame) -> DataFrame:
+    """Fact rows with the ``model_id`` and ``origin`` of their registered sample; unregistered rows drop."""
+    registry = current_sheet(t.molecular_sample.withColumn("platform_id", F.trim("platform_id")), "molecular_sample").select(
+        *_SAMPLE, F.trim("model_id").alias("model_id"), F.lower(F.trim("sample_origin")).alias("origin"))
+    return facts.withColumns({"sample_id": F.trim("sample_id"), "platform_id": F.trim("platform_id")}).join(registry, _SAMPLE)
+
+
+# Origins of samples taken from a model rather than from the patient.
+MODEL_ORIGINS = ("xenograft", "pdx", "cell", "organoid")
+
+
+def variant_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model with variants on both sides, how many of its patient tumour's variants the model still carries.
+
+    A variant is its place and alleles, whatever their case and notation. Rows are reduced to distinct variants before
+    the models are compared, so a hot gene or sample is combined on the map side.
+    """
+    t = Tables(spark, data_dir)
+    allele = lambda c: F.upper(F.when(F.trim(c) == "-", F.lit("")).otherwise(F.trim(c)))
+    rows = t.mutation.where(F.col("chromosome").isNotNull() & F.col("seq_start_position").isNotNull()).select(
+        *_SAMPLE, F.regexp_replace(F.upper(F.trim("chromosome")), "^CHR", "").alias("chromosome"), "seq_start_position",
+        allele("ref_allele").alias("ref"), allele("alt_allele").alias("alt"), F.upper(F.trim("symbol")).alias("symbol")).distinct()
+    sided = _of_models(t, rows).withColumn("patient", F.col("origin") == "patient").where(F.col("patient") | F.col("origin").isin(*MODEL_ORIGINS))
+    model = ["provider", "model_id"]
+    on_patient, on_model = F.max("patient").alias("p"), F.max(~F.col("patient")).alias("m")
+    variants = sided.groupBy(*model, "chromosome", "seq_start_position", "ref", "alt").agg(on_patient, on_model).groupBy(*model).agg(
+        F.count_if("p").alias("patient_variants"), F.count_if("m").alias("model_variants"), F.count_if(F.col("p") & F.col("m")).alias("shared_variants"))
+    genes = sided.where(F.col("symbol") != "").groupBy(*model, "symbol").agg(on_patient, on_model).groupBy(*model).agg(F.count_if(F.col("p") & F.col("m")).alias("shared_genes"))
+    both = variants.where((F.col("patient_variants") > 0) & (F.col("model_variants") > 0)).join(genes, model, "left")
+    return both.select(*model, "patient_variants", "model_variants", "shared_variants", (F.col("shared_variants") / F.col("patient_variants")).alias("retained"),
+                       F.coalesce("shared_genes", F.lit(0).cast("long")).alias("shared_genes"))
+
+
+def model_gene_alterations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alteration profile per model and gene: its variants, strongest copy-number call and strongest expression z-score."""
+    t = Tables(spark, data_dir)
+    gene = ["provider", "model_id", "ncbi_gene_id", "approved_symbol"]
+    columns = {"mutation": ["seq_start_position", "ref_allele", "alt_allele"], "cna": ["gistic_value"], "expression": ["z_score"]}
+    parts = []
+    for kind, own in columns.items():
+        rows = _of_models(t, t[kind].select(*_SAMPLE, "symbol", *own).distinct()).select("provider", "model_id", "symbol", *own).distinct()
+        rows = resolve_op(rows, "symbol", t.gene_names).where(F.col("level") != "none")
+        if kind == "mutation":
+            parts.append(rows.select(*gene, *own).distinct().groupBy(*gene).agg(F.count(F.lit(1)).alias("variants")))
+        else:
+            value = F.col(own[0])
+            known = F.when(value.isNotNull() & ~F.isnan(value.cast("double")), value)
+            strongest = F.max(F.when(known.isNotNull(), F.struct(F.abs(known), known.alias("v"))))["v"]
+            parts.append(rows.groupBy(*gene).agg(strongest.alias(own[0])))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part, allowMissingColumns=True)
+    return found.groupBy(*gene).agg(F.coalesce(F.max("variants"), F.lit(0).cast("long")).alias("variants"), F.max("gistic_value").alias("gistic_value"), F.max("z_score").alias("z_score"))

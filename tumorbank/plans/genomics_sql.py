@@ -239,3 +239,35 @@ WITH f AS (SELECT string_split(regexp_extract(message, '^[^:]*:[^(]*\(([^)]*)\)'
 SELECT DISTINCT regexp_replace(v[1], '^chr', '') AS chromosome, v[2]::BIGINT AS position, v[4] AS ref_allele, v[5] AS alt_allele,
        regexp_replace(v[1], '^chr', '') || ' ' || v[2] || ' ' || v[2] || ' ' || v[4] || '/' || v[5] AS annotator_input
 FROM f WHERE len(v) >= 5 AND regexp_full_match(v[2], '[0-9]+') AND NOT list_contains(v[1:5], '')"""
+
+_REGISTERED = f"""(SELECT provider, sample_id, platform_id, trim(model_id) AS model_id, lower(trim(sample_origin)) AS origin
+                  FROM {current('molecular_sample', ['sample_id', 'platform_id'])})"""
+
+VARIANT_RETENTION_SQL = f"""
+WITH v AS (
+  SELECT r.provider, r.model_id, r.origin = 'patient' AS patient, upper(nullif(trim(m.symbol), '')) AS gene,
+         upper(regexp_replace(trim(m.chromosome), '^chr', '', 'i')) || ':' || m.seq_start_position || ':' || upper(replace(trim(m.ref_allele), '-', '')) || '>' ||
+         upper(replace(trim(m.alt_allele), '-', '')) AS variant
+  FROM mutation m JOIN {_REGISTERED} r ON m.provider = r.provider AND trim(m.sample_id) = r.sample_id AND trim(m.platform_id) = r.platform_id
+  WHERE m.chromosome IS NOT NULL AND m.seq_start_position IS NOT NULL AND r.origin IN ('patient', 'xenograft', 'pdx', 'cell', 'organoid')),
+s AS (SELECT provider, model_id, variant, bool_or(patient) AS p, bool_or(NOT patient) AS m FROM v GROUP BY ALL),
+g AS (SELECT provider, model_id, count(*) AS n FROM (SELECT provider, model_id, gene FROM v WHERE gene IS NOT NULL GROUP BY ALL HAVING bool_or(patient) AND bool_or(NOT patient)) GROUP BY ALL)
+SELECT s.provider, s.model_id, count(*) FILTER (p) AS patient_variants, count(*) FILTER (m) AS model_variants, count(*) FILTER (p AND m) AS shared_variants,
+       count(*) FILTER (p AND m) / count(*) FILTER (p) AS retained, coalesce(any_value(g.n), 0) AS shared_genes
+FROM s LEFT JOIN g ON s.provider = g.provider AND s.model_id = g.model_id GROUP BY ALL HAVING count(*) FILTER (p) > 0 AND count(*) FILTER (m) > 0"""
+
+
+def _altered(table: str, value: str) -> str:
+    return f"""(SELECT r.provider, r.model_id, g.ncbi_gene_id, g.approved_symbol, {value} AS value
+      FROM {table} f JOIN {_REGISTERED} r ON f.provider = r.provider AND trim(f.sample_id) = r.sample_id AND trim(f.platform_id) = r.platform_id
+      JOIN {GENE_INDEX} g ON upper(trim(f.symbol)) = g.key)"""
+
+
+MODEL_GENE_ALTERATIONS_SQL = f"""
+WITH a AS (
+  SELECT * EXCLUDE (value), value AS variant, NULL::BIGINT AS gistic, NULL::DOUBLE AS z FROM {_altered('mutation', "concat_ws('|', coalesce(f.seq_start_position::VARCHAR, '~'), coalesce(f.ref_allele, '~'), coalesce(f.alt_allele, '~'))")}
+  UNION ALL SELECT * EXCLUDE (value), NULL, value, NULL FROM {_altered('cna', 'f.gistic_value')}
+  UNION ALL SELECT * EXCLUDE (value), NULL, NULL, value FROM {_altered('expression', 'CASE WHEN NOT isnan(f.z_score) THEN f.z_score END')})
+SELECT provider, model_id, ncbi_gene_id, approved_symbol, count(DISTINCT variant) AS variants,
+       CASE WHEN max(gistic) >= -min(gistic) THEN max(gistic) ELSE min(gistic) END AS gistic_value, CASE WHEN max(z) >= -min(z) THEN max(z) ELSE min(z) END AS z_score
+FROM a GROUP BY ALL"""

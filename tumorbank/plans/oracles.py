@@ -8,6 +8,9 @@ from tumorbank.plans import treatments, vocabulary_sql
 from tumorbank.streaming import fact_append, gene_counts, registry_check
 
 CHECKED = {
+    "release_changes": (catalogue.release_changes, catalogue_sql.RELEASE_CHANGES_SQL),
+    "variant_retention": (genomics.variant_retention, genomics_sql.VARIANT_RETENTION_SQL),
+    "model_gene_alterations": (genomics.model_gene_alterations, genomics_sql.MODEL_GENE_ALTERATIONS_SQL),
     "gene_locations": (genomics.gene_locations, genomics_sql.GENE_LOCATIONS_SQL),
     "failed_variants": (genomics.failed_variants, genomics_sql.FAILED_VARIANTS_SQL),
     "dose_summary": (treatments.dose_summary, study_sql.DOSE_SUMMARY_SQL),
