@@ -213,10 +213,9 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW) -> DataFrame:
                     keep[until[words] - piece.offsets[i]] -= 1
                     cleaned[piece.first_row + int(i)] = piece.data[piece.offsets[i] : piece.offsets[i + 1]][np.cumsum(keep[:-1]) == 0].tobytes().decode()
             if cleaned:
-                whole = texts.to_pylist()
-                for i, text in cleaned.items():
-                    whole[i] = text
-                texts = pa.array(whole, texts.type)
+                changed = np.zeros(len(texts), bool)
+                changed[list(cleaned)] = True
+                texts = pa.compute.replace_with_mask(texts, pa.array(changed), pa.array(list(cleaned.values()), texts.type))
             columns = [texts if i == at else c for i, c in enumerate(batch.columns[:-1])]
             counts = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (n_words, n_removed)]
             yield pa.RecordBatch.from_arrays([*columns, *counts], [*names, "n_words", "n_removed"])
