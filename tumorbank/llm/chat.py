@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tumorbank.sources.outputs import materialize
+
 TRAINED_ROLE = "assistant"
 MARKS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 # A turn of any other role, named between these marks, is closed like an assistant's.
@@ -63,20 +65,21 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     messages that reply in a circle reach no root and are left out, as are rows without a conversation or id. A null
     score counts 0.
     """
+    spark = messages.sparkSession
     nodes = messages.where(F.col("conv_id").isNotNull() & F.col("message_id").isNotNull()).dropDuplicates(["conv_id", "message_id"])
     known = nodes.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("_known"))
-    reach = nodes.join(known, ["conv_id", "parent_id"], "left").select(
+    reach = materialize(spark, nodes.join(known, ["conv_id", "parent_id"], "left").select(
         "conv_id", "message_id", F.when(F.col("_known"), F.col("parent_id")).alias("up"),
-        F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"), F.lit(1).alias("depth")).checkpoint()
+        F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"), F.lit(1).alias("depth")), "replies")
     longest = reach.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
 
     steps = []
     for _ in range(int(longest).bit_length()):
         steps.append(reach.where(F.col("up").isNotNull()).select("conv_id", "message_id", "up"))
         above = reach.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("depth").alias("_depth"))
-        reach = reach.join(above, ["conv_id", "up"], "left").select(
+        reach = materialize(spark, reach.join(above, ["conv_id", "up"], "left").select(
             "conv_id", "message_id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")).checkpoint()
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "replies")
 
     parents = nodes.select("conv_id", F.col("parent_id").alias("message_id")).where(F.col("message_id").isNotNull())
     leaves = reach.where(F.col("up").isNull()).join(parents, ["conv_id", "message_id"], "left_anti")
@@ -86,7 +89,7 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     for distance, step in sorted(((1 << i, s) for i, s in enumerate(steps)), key=lambda x: -x[0]):
         further = paths.join(step, ["conv_id", "message_id"]).select(
             "conv_id", "branch", (F.col("position") - distance).alias("position"), F.col("up").alias("message_id"))
-        paths = paths.unionByName(further).checkpoint()
+        paths = materialize(spark, paths.unionByName(further), "reply-paths")
     return paths
 
 
