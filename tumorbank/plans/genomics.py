@@ -528,3 +528,32 @@ def model_gene_alterations(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         found = found.unionByName(part, allowMissingColumns=True)
     return found.groupBy(*gene).agg(F.coalesce(F.max("variants"), F.lit(0).cast("long")).alias("variants"), F.max("gistic_value").alias("gistic_value"), F.max("z_score").alias("z_score"))
+
+
+RESPONDED = ("complete response", "partial response")
+NOT_RESPONDED = ("stable disease", "progressive disease")
+
+
+def drug_response_by_gene(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug and gene, how often dosed models with and without a mutation in the gene respond to the drug.
+
+    Only models with mutation data count. Models without the mutation are the drug's total less those with it, so no
+    model is ever paired with a gene it has no mutation in.
+    """
+    t = Tables(spark, data_dir)
+    model = ["provider", "model_id"]
+    by_symbol = materialize(spark, _registered_mutations(t).select(*model, "symbol").distinct(), "mutated-genes")
+    response = F.lower(F.trim("treatment_response"))
+    treated = ~F.coalesce(F.lower(F.trim("treatment_type")) == "control", F.lit(False))
+    trials = t.drug_dosing.where(treated & response.isin(*RESPONDED, *NOT_RESPONDED)).select(
+        "provider", F.trim("model_id").alias("model_id"), response.isin(*RESPONDED).alias("_responds"),
+        F.explode(F.transform(F.split(F.lower("treatment_name"), r"\+"), lambda d: F.trim(d))).alias("drug"))
+    tried = trials.where(F.col("drug") != "").join(by_symbol.select(*model).distinct(), model, "left_semi").groupBy("drug", *model).agg(F.max("_responds").alias("_responds"))
+    totals = tried.groupBy("drug").agg(F.count(F.lit(1)).alias("_models"), F.count_if("_responds").alias("_responders"))
+    mutated = resolve_op(by_symbol, "symbol", t.gene_names).where(F.col("level") != "none").select(*model, "ncbi_gene_id", "approved_symbol").distinct()
+    per_gene = tried.join(mutated, model).groupBy("drug", "ncbi_gene_id", "approved_symbol").agg(
+        F.count(F.lit(1)).alias("mutated_models"), F.count_if("_responds").alias("mutated_responders"))
+    compared = per_gene.join(totals, "drug").withColumns(
+        {"other_models": F.col("_models") - F.col("mutated_models"), "other_responders": F.col("_responders") - F.col("mutated_responders")}).drop("_models", "_responders")
+    rate = F.col("mutated_responders") / F.col("mutated_models") - F.try_divide(F.col("other_responders"), F.col("other_models"))
+    return compared.withColumn("rate_difference", rate)

@@ -271,3 +271,19 @@ WITH a AS (
 SELECT provider, model_id, ncbi_gene_id, approved_symbol, count(DISTINCT variant) AS variants,
        CASE WHEN max(gistic) >= -min(gistic) THEN max(gistic) ELSE min(gistic) END AS gistic_value, CASE WHEN max(z) >= -min(z) THEN max(z) ELSE min(z) END AS z_score
 FROM a GROUP BY ALL"""
+
+DRUG_RESPONSE_BY_GENE_SQL = f"""
+WITH m AS (SELECT DISTINCT r.provider, r.model_id, f.symbol FROM mutation f JOIN {_REGISTERED} r
+           ON f.provider = r.provider AND trim(f.sample_id) = r.sample_id AND trim(f.platform_id) = r.platform_id),
+g AS (SELECT DISTINCT provider, model_id, ncbi_gene_id, approved_symbol FROM m JOIN {GENE_INDEX} i ON upper(trim(m.symbol)) = i.key),
+d AS (SELECT provider, trim(model_id) AS model_id, trim(unnest(string_split(lower(treatment_name), '+'))) AS drug, lower(trim(treatment_response)) AS r
+      FROM drug_dosing WHERE coalesce(lower(trim(treatment_type)), '') <> 'control'),
+t AS (SELECT drug, provider, model_id, bool_or(r IN ('complete response', 'partial response')) AS yes FROM d
+      WHERE drug <> '' AND r IN ('complete response', 'partial response', 'stable disease', 'progressive disease')
+        AND (provider, model_id) IN (SELECT (provider, model_id) FROM m) GROUP BY ALL),
+a AS (SELECT drug, count(*) AS n, count(*) FILTER (yes) AS y FROM t GROUP BY drug),
+p AS (SELECT drug, ncbi_gene_id, approved_symbol, count(*) AS mutated_models, count(*) FILTER (yes) AS mutated_responders
+      FROM t JOIN g ON t.provider = g.provider AND t.model_id = g.model_id GROUP BY ALL)
+SELECT p.*, n - mutated_models AS other_models, y - mutated_responders AS other_responders,
+       mutated_responders / mutated_models - CASE WHEN n > mutated_models THEN (y - mutated_responders) / (n - mutated_models) END AS rate_difference
+FROM p JOIN a ON p.drug = a.drug"""

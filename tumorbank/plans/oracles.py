@@ -8,6 +8,7 @@ from tumorbank.plans import treatments, vocabulary_sql
 from tumorbank.streaming import fact_append, gene_counts, registry_check
 
 CHECKED = {
+    "drug_response_by_gene": (genomics.drug_response_by_gene, genomics_sql.DRUG_RESPONSE_BY_GENE_SQL),
     "release_changes": (catalogue.release_changes, catalogue_sql.RELEASE_CHANGES_SQL),
     "variant_retention": (genomics.variant_retention, genomics_sql.VARIANT_RETENTION_SQL),
     "model_gene_alterations": (genomics.model_gene_alterations, genomics_sql.MODEL_GENE_ALTERATIONS_SQL),
