@@ -52,7 +52,7 @@ def test_match_ids_cascade(spark):
                                   "provider string, sample_id string")
     raw = spark.createDataFrame([("P", "S1_X"), ("P", "S1_X_rna"), ("P", "A-B-C"), ("P", "BT7_x_y"), ("P", "zS10z"),
                                  ("P", "none")], "provider string, raw_id string")
-    got = {r["raw_id"]: (r["sample_id"], r["match"]) for r in sheets.match_ids_cascade(raw, known).collect()}
+    got = {r["raw_id"]: (r["sample_id"], r["match"]) for r in sheets.match_ids_cascade(raw, known, ["BT"]).collect()}
     assert got == {"S1_X": ("S1_X", "exact"), "S1_X_rna": ("S1_X", "underscore"), "A-B-C": ("A-B", "dash"),
                    "BT7_x_y": ("BT7", "underscore"), "zS10z": ("S10", "contained"), "none": (None, "none")}
 

@@ -76,22 +76,24 @@ def map_diagnosis(samples: DataFrame, mappings: DataFrame, systems: DataFrame |
     return out
 
 
-def id_candidates(raw: Column) -> Column:
-    """Candidate ids of a raw id, most specific first: itself, its first two ``_`` parts (one part for ids
-    starting ``BT``), its first two ``-`` parts."""
+def id_candidates(raw: Column, one_part: Sequence[str] = ()) -> Column:
+    """Candidate ids of a raw id, most specific first: itself, its first two ``_`` parts, its first two ``-`` parts.
+
+    Ids that start with one of ``one_part`` are known by their first ``_`` part alone.
+    """
     under = F.split(raw, "_")
-    dash = F.split(raw, "-")
-    two_under = F.when(raw.startswith("BT"), F.try_element_at(under, F.lit(1))).otherwise(
-        F.array_join(F.slice(under, 1, 2), "_"))
-    return F.array(raw, two_under, F.array_join(F.slice(dash, 1, 2), "-"))
+    short = F.lit(False)
+    for prefix in one_part:
+        short = short | raw.startswith(prefix)
+    return F.array(raw, F.array_join(F.slice(under, 1, F.when(short, 1).otherwise(2)), "_"), F.array_join(F.slice(F.split(raw, "-"), 1, 2), "-"))
 
 
-def match_ids_cascade(raw: DataFrame, known: DataFrame) -> DataFrame:
+def match_ids_cascade(raw: DataFrame, known: DataFrame, one_part: Sequence[str] = ()) -> DataFrame:
     """Map each (provider, raw_id) to a known (provider, sample_id): the first candidate of
     :func:`id_candidates` that is known (``exact``, ``underscore`` or ``dash``), else the longest known id the
     raw id contains (``contained``), else nothing (``none``)."""
     kn = known.select("provider", "sample_id").distinct()
-    cand = raw.select("provider", "raw_id", F.posexplode(id_candidates(F.col("raw_id"))).alias("_rank", "sample_id"))
+    cand = raw.select("provider", "raw_id", F.posexplode(id_candidates(F.col("raw_id"), one_part)).alias("_rank", "sample_id"))
     hits = cand.join(kn, ["provider", "sample_id"])
     best = keep_first(hits, ["provider", "raw_id"], [F.col("_rank").asc()])
     how = F.element_at(F.array(F.lit("exact"), F.lit("underscore"), F.lit("dash")), (F.col("_rank") + 1).cast("int"))
