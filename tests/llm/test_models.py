@@ -28,6 +28,11 @@ def test_no_labels_means_unknown_language(spark):
     assert {r.lang_pred for r in found.collect()} == {"und"}
 
 
+def test_letters_are_told_from_number_signs():
+    assert not any(language.has_letter(x) for x in (None, "", "12 ½ ² Ⅷ ①_%"))
+    assert language.has_letter("½ é")
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(6)
 

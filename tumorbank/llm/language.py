@@ -28,7 +28,12 @@ RIDGE = 1e-3
 UNKNOWN = "und"
 BLOCK_ROWS = 512
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERS = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter; signs such as ½, ² or Ⅷ are numbers."""
+    return any(found[0].isalpha() for found in _LETTERS.finditer(text or ""))
 
 
 def presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -82,7 +87,7 @@ class LanguageModel:
                 values = self._scaled(found[row : row + BLOCK_ROWS]) @ self.landmarks.T @ self.weights
                 best = values.argmax(1)
                 for i, k in enumerate(best, first + row):
-                    if _LETTER.search(texts[i].as_py() or ""):
+                    if has_letter(texts[i].as_py()):
                         names[i], scores[i] = self.languages[k], min(1.0, max(0.0, float(values[i - first - row, k])))
         return names, scores
 
