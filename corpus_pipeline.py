@@ -19,6 +19,19 @@ from tumorbank.sources.outputs import materialize
 from tumorbank.sources.tables import read_table
 
 
+TEXTS_PER_BATCH = 2_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let no more than ``TEXTS_PER_BATCH`` texts travel to Python at once, so that long ones fit in small executors.
+
+    Sets the session's Arrow batch size, unless it is lower already.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
+        spark.conf.set(setting, TEXTS_PER_BATCH)
+
+
 def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """``documents`` but for the rows whose ``doc_id`` is among ``ids``. Rows without an id stay."""
     gone = bounded_broadcast(ids.select(F.col("doc_id").alias("_gone")).distinct())
@@ -27,24 +40,28 @@ def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without text or without a letter."""
+    bound_batches(spark)
     found = identify_languages(documents, fit_languages(documents))
     return found.where(F.col("lang_pred") != UNKNOWN).select(*documents.columns)
 
 
 def first_of_similar(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Of documents connected by near-duplicate links, keep the one with the smallest id."""
+    bound_batches(spark)
     later = similar_documents(documents).where(F.col("component_id") < F.col("doc_id"))
     return without(documents, materialize(spark, later.select("doc_id"), "near-duplicates"))
 
 
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
+    bound_batches(spark)
     cleaned = remove_repeats(documents).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 
 def without_test_items(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
+    bound_batches(spark)
     found = find_test_items(documents, read_table(spark, data_dir, "benchmark"))
     return without(documents, materialize(spark, found.select("doc_id"), "contaminated"))
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-PIECE_CHARS = 1 << 19
+PIECE_CHARS = 1 << 17
 
 
 def lowered_pieces(texts: pa.Array, piece_chars: int = PIECE_CHARS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 BLOCK = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 5
