@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tumorbank.llm.decontamination import find_test_items
 from tumorbank.llm.jaccard import similar_documents
-from tumorbank.llm.language import UNKNOWN, fit_languages, identify_languages
+from tumorbank.llm.language import UNKNOWN, fit_languages, identify_languages, texts_with_letters
 from tumorbank.llm.mixing import mixed_documents
 from tumorbank.llm.repeats import remove_repeats
 from tumorbank.operators.dims import bounded_broadcast
@@ -39,9 +39,15 @@ def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without text or without a letter."""
+    """Drop documents whose language can't be told: those without text or without a letter.
+
+    Where no document has a ``lang`` to learn from, all others stay too.
+    """
     bound_batches(spark)
-    found = identify_languages(documents, fit_languages(documents))
+    model = fit_languages(documents)
+    if not model.languages:
+        return texts_with_letters(documents)
+    found = identify_languages(documents, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*documents.columns)
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import known_language
 from pyspark.sql import functions as F
 from tests.llm.corpora import SCHEMA, WORDS, corpus, prose
 from tumorbank.llm import language, quality, toxicity
@@ -28,6 +29,13 @@ def test_no_labels_means_unknown_language(spark):
     assert {r.lang_pred for r in found.collect()} == {"und"}
 
 
+def test_a_corpus_without_labels_keeps_its_documents(spark):
+    rows = corpus()
+    documents = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    kept = known_language(spark, documents, "").collect()
+    assert sorted(r.text for r in kept) == sorted(text for _, text, *_ in rows if any(c.isalpha() for c in text or ""))
+
+
 def test_letters_are_told_from_number_signs():
     assert not any(language.has_letter(x) for x in (None, "", "12 ½ ² Ⅷ ①_%"))
     assert language.has_letter("½ é")

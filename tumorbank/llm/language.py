@@ -130,6 +130,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return kept.mapInArrow(identify, schema)
 
 
+def texts_with_letters(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose text holds a letter."""
+    at = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([has_letter(text.as_py()) for text in batch.column(at)], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language; a quarter of the documents, held out by id, teaches nothing."""
     documents = read_table(spark, data_dir, "documents")
