@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from corpus_pipeline import known_language
 from pyspark.sql import functions as F
 from tests.llm.corpora import SCHEMA, WORDS, corpus, prose
@@ -23,6 +24,21 @@ def test_language_of_unseen_texts(spark):
             assert r.lang_pred == r.lang
 
 
+def test_long_texts_in_large_scripts_keep_their_language(spark):
+    # Three made-up languages, each with 3,000 characters of its own frequencies from one script.
+    rng = random.Random(11)
+    scripts = {lang: rng.sample([chr(0x4E00 + i) for i in range(6000)], 3000) for lang in ("l1", "l2", "l3")}
+
+    def text(lang: str, size: int) -> str:
+        return "".join(rng.choices(scripts[lang], k=size))
+
+    seen = [(i, text(lang, 1500), lang, "s") for i, lang in enumerate(list(scripts) * 40)]
+    for size in (1500, 60_000):
+        model = language.fit_languages(spark.createDataFrame([*seen, (999, text("l1", size), "l1", "s")], SCHEMA))
+        names, scores = model.predict(pa.array([text(lang, n) for n in (1500, 60_000) for lang in scripts] + ["1 " * 9000 + text("l2", 400)]))
+        assert names == [*scripts, *scripts, "l2"] and all(0 < x <= 1 for x in scores)
+
+
 def test_no_labels_means_unknown_language(spark):
     documents = spark.createDataFrame(corpus(), SCHEMA).withColumn("lang", F.lit(None).cast("string"))
     found = language.identify_languages(documents, language.fit_languages(documents))

@@ -27,6 +27,18 @@ def lowered_pieces(texts: pa.Array, piece_chars: int = PIECE_CHARS) -> Iterator[
         yield first, np.concatenate(parts), np.cumsum([0] + [len(x) for x in parts])
 
 
+def text_blocks(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts into consecutive blocks of at most ``size`` code points, those of one text equally long.
+
+    Returns the row of each block's text, and the blocks' offsets.
+    """
+    lengths = np.diff(offsets)
+    blocks = -(-lengths // size)
+    rows = np.repeat(np.arange(len(lengths)), blocks)
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    return rows, np.append(offsets[rows] + lengths[rows] * place // blocks[rows], offsets[-1])
+
+
 def gram_slots(points: np.ndarray, orders: Sequence[int], bits: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each order, the slot below ``2**bits`` of the n-gram that begins at each position."""
     keys = points * np.uint32(0x9E3779B1) + np.uint32(0x7F4A7C15)

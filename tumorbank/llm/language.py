@@ -3,11 +3,15 @@
 A text is the set of its character n-grams of several orders; the kernel of two texts is the number of n-grams they
 share, over the geometric mean of their set sizes. A ridge regression per language works on the kernels with a few
 landmark texts (the Nyström approximation of the full kernel matrix), so scoring a batch is two matrix products.
+
+Long texts would hold nearly every n-gram slot and look all alike. They are therefore cut into blocks, and a text's score
+is the mean of its blocks' scores, weighted by their letters.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tumorbank.llm.grams import gram_slots, lowered_pieces
+from tumorbank.llm.grams import gram_slots, lowered_pieces, text_blocks
 from tumorbank.llm.sampling import in_fold, sample_rows
 from tumorbank.sources.tables import read_table
 
@@ -27,8 +31,12 @@ LANDMARKS = 192
 RIDGE = 1e-3
 UNKNOWN = "und"
 BLOCK_ROWS = 512
+BLOCK_CHARS = 2_048
+# Of a text's blocks, the share that holds an n-gram is kept in this many steps.
+STEPS = 255
 
 _LETTERS = re.compile(r"[^\W\d_]")
+_IS_LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
 def has_letter(text: str | None) -> bool:
@@ -36,25 +44,38 @@ def has_letter(text: str | None) -> bool:
     return any(found[0].isalpha() for found in _LETTERS.finditer(text or ""))
 
 
-def presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """First row and 0/1 matrix of the n-grams present in consecutive texts, one column per slot."""
+def presence(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For the blocks of consecutive texts: their texts' rows, their letters, and which n-grams begin in them.
+
+    The last is a 0/1 matrix with one column per slot.
+    """
     for first, points, offsets in lowered_pieces(texts):
-        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        found = np.zeros((len(offsets) - 1, 1 << BITS), np.uint8)
+        rows, edges = text_blocks(offsets, BLOCK_CHARS)
+        owner = np.repeat(np.arange(len(rows)), np.diff(edges))
+        found = np.zeros((len(rows), 1 << BITS), np.uint8)
         inside = np.flatnonzero(points)
         for order, slots in gram_slots(points, ORDERS, BITS):
             at = inside[inside < len(slots)]
             for later in range(1, order):
                 at = at[points[at + later] > 0]
             found[owner[at], slots[at]] = 1
-        yield first, found
+        yield first + rows, np.add.reduceat(_IS_LETTER[points], edges[:-1], dtype=np.int64), found
+
+
+def gram_shares(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per text and slot, the share of the text's letters that stand in blocks with the n-gram, in ``STEPS`` steps."""
+    for rows, letters, found in presence(texts):
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        for start, end in zip(starts, np.append(starts[1:], len(rows))):
+            weights = letters[start:end] if letters[start:end].any() else np.ones(end - start)
+            yield np.rint((weights / weights.sum() * STEPS) @ found[start:end]).astype(np.uint8)
 
 
 class LanguageModel:
-    """Landmark n-gram sets, and the weight of each landmark for each language."""
+    """Landmark texts, and the weight of each landmark for each language."""
 
     def __init__(self, rows: np.ndarray, languages: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE, seed: int = 3):
-        """``rows`` are presence vectors of labelled texts, ``languages`` their labels."""
+        """``rows`` are the gram shares of labelled texts, ``languages`` their labels."""
         self.languages = sorted(set(languages))
         if not self.languages:
             return
@@ -62,38 +83,41 @@ class LanguageModel:
         rng = np.random.default_rng(seed)
         share = max(1, landmarks // len(self.languages))
         picked = [rng.permutation(np.flatnonzero(names == x))[:share] for x in self.languages]
-        self.landmarks = self._scaled(rows[np.concatenate(picked)])
+        self.landmarks = self._scaled(rows[np.concatenate(picked)], STEPS)
         values, vectors = np.linalg.eigh((self.landmarks @ self.landmarks.T).astype(float))
         used = values > 1e-6 * values[-1]
         nystrom = vectors[:, used] / np.sqrt(values[used])
-        mapped = self._scaled(rows) @ self.landmarks.T @ nystrom
+        mapped = self._scaled(rows, STEPS) @ self.landmarks.T @ nystrom
         wanted = (names[:, None] == np.array(self.languages)).astype(float)
         weight = 1 / wanted.sum(0)[wanted.argmax(1)]
         gram = (mapped * weight[:, None]).T @ mapped + ridge * np.eye(mapped.shape[1])
         self.weights = (nystrom @ np.linalg.solve(gram, (mapped * weight[:, None]).T @ wanted)).astype(np.float32)
 
     @staticmethod
-    def _scaled(rows: np.ndarray) -> np.ndarray:
+    def _scaled(rows: np.ndarray, steps: int = 1) -> np.ndarray:
+        """Rows of shares from 0 to ``steps``, over the roots of their sums."""
         rows = rows.astype(np.float32)
-        return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
+        return rows / np.sqrt(np.maximum(steps * rows.sum(1, keepdims=True), 1))
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The best language of each text with its score; texts without a letter are of unknown language."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         if not self.languages:
             return names, scores
-        for first, found in presence(texts):
-            for row in range(0, len(found), BLOCK_ROWS):
-                values = self._scaled(found[row : row + BLOCK_ROWS]) @ self.landmarks.T @ self.weights
-                best = values.argmax(1)
-                for i, k in enumerate(best, first + row):
-                    if has_letter(texts[i].as_py()):
-                        names[i], scores[i] = self.languages[k], min(1.0, max(0.0, float(values[i - first - row, k])))
+        total, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for rows, weights, found in presence(texts):
+            np.add.at(letters, rows, weights)
+            for at in range(0, len(found), BLOCK_ROWS):
+                own = slice(at, at + BLOCK_ROWS)
+                np.add.at(total, rows[own], self._scaled(found[own]) @ self.landmarks.T @ self.weights * weights[own, None])
+        for i in np.flatnonzero(letters):
+            k = total[i].argmax()
+            names[i], scores[i] = self.languages[k], min(1.0, max(0.0, float(total[i, k] / letters[i])))
         return names, scores
 
 
 def fit_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most ``per_language`` documents of each ``lang``; only their n-gram sets reach the driver.
+    """Fit on at most ``per_language`` documents of each ``lang``; only their gram shares reach the driver.
 
     Rows with a null text, lang or doc_id teach nothing.
     """
@@ -101,13 +125,13 @@ def fit_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     sample = sample.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).dropDuplicates(["_id"])
     texts = documents.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_lang")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.packbits(x).tobytes() for _, found in presence(batch.column(1)) for x in found]
+            packed = [zlib.compress(x.tobytes(), 1) for x in gram_shares(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(packed, pa.binary())], ["doc_id", "lang", "grams"])
 
-    rows = sorted(texts.mapInArrow(sets, "doc_id long, lang string, grams binary").collect())
-    found = np.array([np.unpackbits(np.frombuffer(r.grams, np.uint8)) for r in rows]) if rows else np.zeros((0, 1 << BITS), np.uint8)
+    rows = sorted(texts.mapInArrow(shares, "doc_id long, lang string, grams binary").collect())
+    found = np.array([np.frombuffer(zlib.decompress(r.grams), np.uint8) for r in rows]) if rows else np.zeros((0, 1 << BITS), np.uint8)
     return LanguageModel(found, [r.lang for r in rows])
 
 
