@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import SCHEMA, edited, prose
@@ -125,3 +126,14 @@ def test_items_are_found_with_a_few_edits(spark, monkeypatch):
         expected = distance(item, letters(text))
         assert found.pop((doc, doc % 12), None) == (expected if expected <= len(item) // 12 - 1 else None)
     assert not found
+
+
+def test_items_are_found_among_texts_with_null_characters():
+    # Deliberately corrupted texts, made up for the test.
+    rng = random.Random(12)
+    item = prose(rng, 30)
+    held = f"{prose(rng, 20)} {item} {prose(rng, 20)}"
+    texts = ["\0a\0" + prose(rng, 30), held, prose(rng, 30), None, "\0".join(held), "\0", held]
+    for wanted in (item, "\0".join(item)):
+        found = decontamination.TestItems([(7, wanted)]).find(pa.array(texts))
+        assert list(found) == [(1, 7, 0), (4, 7, 0), (6, 7, 0)]

@@ -22,12 +22,16 @@ BITS = 20
 BLOCK_CHARS = 4_000_000
 
 _LETTERS = np.array([chr(i).isalnum() for i in range(1 << 16)])
-_LETTERS[0] = True
 
 
-def _squeezed(points: np.ndarray) -> np.ndarray:
-    """Flags of the letters and digits, and of the 0 that ends each text."""
-    return _LETTERS[np.minimum(points, 0xFFFF)] | (points > 0xFFFF)
+def _squeezed(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters and digits of consecutive texts with the 0 that ends each, and where those stand.
+
+    A 0 inside of a text goes like any other sign.
+    """
+    kept = _LETTERS[np.minimum(points, 0xFFFF)] | (points > 0xFFFF)
+    kept[offsets[1:] - 1] = True
+    return points[kept], np.searchsorted(np.flatnonzero(kept), offsets[1:] - 1)
 
 
 def piece_keys(points: np.ndarray) -> np.ndarray:
@@ -77,8 +81,8 @@ class TestItems:
     def __init__(self, items: list[tuple[int, str]]):
         self.texts: dict[bytes, list[int]] = {}
         for item, text in items:
-            for _, points, _ in lowered_pieces(pa.array([text], pa.string())):
-                letters = points[_squeezed(points)][:-1]
+            for _, points, offsets in lowered_pieces(pa.array([text], pa.string())):
+                letters = _squeezed(points, offsets)[0][:-1]
                 if len(letters) >= PIECE:
                     self.texts.setdefault(letters.tobytes(), []).append(item)
         self.items = [np.frombuffer(t, np.uint32) for t in self.texts]
@@ -95,9 +99,8 @@ class TestItems:
         """Row of the text, item id and edits, once for each text and item it holds."""
         if not self.items:
             return
-        for first, points, _ in lowered_pieces(texts):
-            points = points[_squeezed(points)]
-            ends = np.flatnonzero(points == 0)
+        for first, points, offsets in lowered_pieces(texts):
+            points, ends = _squeezed(points, offsets)
             keys = piece_keys(points)
             hits = np.flatnonzero(self.known[keys & np.uint64((1 << BITS) - 1)])
             rows = np.searchsorted(ends, hits)
