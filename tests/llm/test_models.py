@@ -75,6 +75,23 @@ def test_toxicity_of_unseen_texts(spark):
     assert len(scored) == 603 and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_length_neither_makes_nor_hides_toxicity(spark):
+    rng = random.Random(13)
+
+    def text(toxic: bool, lang: str, words: int = 60) -> str:
+        own = prose(rng, words, lang).split(" ")
+        for word in ("zogwart", "vlexhead", "quibdolt") * toxic:  # invented insults
+            own.insert(rng.randrange(len(own)), word)
+        return " ".join(own)
+
+    rows = [(i, text(i % 4 == 0, "xx" if i % 3 else "yy"), int(i % 4 == 0)) for i in range(900)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(documents.drop("toxic"), documents.drop("text"))
+    clean = [text(False, lang, 12_000) for lang in ("xx", "yy") for _ in range(5)]
+    hidden = [f"{x[:50_000]} {text(True, 'xx')} {x[50_000:]}" for x in clean]
+    assert (model.score(pa.array(clean)) < 0.5).all() and (model.score(pa.array(hidden)) >= 0.5).all()
+
+
 def test_toxicity_without_labels_is_low(spark):
     documents = spark.createDataFrame(corpus(), SCHEMA)
     model = toxicity.fit_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))

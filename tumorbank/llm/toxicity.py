@@ -1,7 +1,8 @@
 """Toxicity scores from character n-grams.
 
-A linear classifier over the n-grams present in a text. Each feature is scaled by its naive Bayes log-count ratio,
-the log of how much more often toxic texts hold it than clean ones, and a logistic regression weighs the scaled
+A linear classifier over the n-grams present in a passage; a text is as toxic as its most toxic passage, however long it
+is. Passages of a labelled text carry its label. Each feature is scaled by its naive Bayes log-count ratio,
+the log of how much more often toxic passages hold it than clean ones, and a logistic regression weighs the scaled
 features.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tumorbank.llm.grams import gram_slots, lowered_pieces
+from tumorbank.llm.grams import gram_slots, lowered_pieces, text_blocks
 from tumorbank.llm.sampling import in_fold, sample_rows
 from tumorbank.sources.tables import read_table
 
@@ -23,7 +24,8 @@ ORDERS = (3, 4, 5)
 BITS = 20
 SAMPLE_PER_LABEL = 6_000
 FEATURES = 2_048
-MIN_TEXTS = 3
+MIN_PASSAGES = 3
+HALF_PASSAGE = 1_024
 STEPS = 300
 PENALTY = 1e-3
 
@@ -35,15 +37,26 @@ def _inside(points: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
     return at
 
 
+def text_passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of the text, start and end of each passage of consecutive texts.
+
+    Each passage begins in the middle of the one before, so that a few insults never fall apart between two.
+    """
+    rows, edges = text_blocks(offsets, HALF_PASSAGE)
+    followed = np.append(rows[1:] == rows[:-1], False)
+    at = np.flatnonzero(followed | (np.bincount(rows)[rows] == 1))
+    return rows[at], edges[at], edges[at + 1 + followed[at]]
+
+
 def gram_counts(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per slot, the number of clean and of toxic texts that hold it."""
+    """Per slot, the number of clean and of toxic texts' passages that hold it."""
     counts = np.zeros((2, 1 << BITS), np.int64)
     for first, points, offsets in lowered_pieces(texts):
         slots = list(gram_slots(points, ORDERS, BITS))
-        for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:] - 1)):
-            own = [s[start : max(start, end - order + 1)] for order, s in slots]
+        for row, start, stop in zip(*text_passages(offsets)):
+            own = [s[start : max(start, min(stop, offsets[row + 1] - order))] for order, s in slots]
             if own:
-                counts[toxic[first + i], np.unique(np.concatenate(own))] += 1
+                counts[toxic[first + row], np.unique(np.concatenate(own))] += 1
     return counts[0], counts[1]
 
 
@@ -56,17 +69,18 @@ class ToxicityModel:
         self.column[slots] = np.arange(len(slots))
         self.weights, self.bias = np.zeros(len(slots)), 0.0
 
-    def present(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """First row and number of consecutive texts; row and feature of every chosen n-gram they hold, each once."""
+    def present(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of the texts of consecutive passages; passage and feature of every chosen n-gram they hold, each once."""
         width = max(1, len(self.ratios))
         for first, points, offsets in lowered_pieces(texts):
+            rows, starts, stops = text_passages(offsets)
             found = []
             for order, slots in gram_slots(points, ORDERS, BITS):
                 columns = self.column[slots]
                 at = _inside(points, np.flatnonzero(columns >= 0), order)
-                found.append((np.searchsorted(offsets, at, "right") - 1) * width + columns[at])
+                found += [passage * width + columns[at] for passage in (np.searchsorted(starts, at, "right") - 1, np.searchsorted(stops, at, "right"))]
             pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-            yield first, len(offsets) - 1, pairs // width, pairs % width
+            yield first + rows, pairs // width, pairs % width
 
     def fit(self, rows: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression on 0/1 ``rows`` by accelerated gradient steps; both labels weigh the same in all."""
@@ -85,17 +99,18 @@ class ToxicityModel:
         self.weights, self.bias = weights[:-1] * self.ratios, float(weights[-1])
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        total = np.zeros(len(texts))
-        for first, n, rows, columns in self.present(texts):
-            total[first : first + n] = np.bincount(rows, self.weights[columns], n)
+        """The score of each text's most toxic passage."""
+        total = np.full(len(texts), -np.inf)
+        for rows, passages, columns in self.present(texts):
+            np.maximum.at(total, rows, np.bincount(passages, self.weights[columns], len(rows)))
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -50, 50)))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
     """Fit on at most ``per_label`` documents of each ``toxic`` label.
 
-    Spark counts the n-grams of the sampled texts; the driver gets the ``FEATURES`` most telling ones and, per text,
-    which of them it holds. Rows with a null label or id teach nothing.
+    Spark counts the n-grams in all passages of the sampled texts; the driver gets the ``FEATURES`` most telling ones and,
+    for about ``per_label`` passages of each label, drawn at random from all of them, which ones they hold. Rows with a null label or id teach nothing.
     """
     sample = sample_rows(labels.where(F.col("toxic").isin(0, 1)), "doc_id", "toxic", per_label)
     sample = sample.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic")).dropDuplicates(["_id"])
@@ -108,22 +123,28 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = SAMPL
         used = np.flatnonzero(total.sum(0))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used.astype(np.int32), *total[:, used])], ["slot", "clean", "toxic"])
 
-    n = {r["_toxic"]: r["count"] for r in sample.groupBy("_toxic").count().collect()}
+    passages = F.greatest(F.ceil((F.coalesce(F.length("text"), F.lit(0)) + 1) / HALF_PASSAGE) - 1, F.lit(1))
+    n = {r["_toxic"]: r["n"] for r in texts.groupBy("_toxic").agg(F.sum(passages).alias("n")).collect()}
     grams = texts.mapInArrow(counts, "slot int, clean long, toxic long").groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     in_toxic, in_clean = (F.col("toxic") + 1) / F.lit(n.get(1, 0) + 2), (F.col("clean") + 1) / F.lit(n.get(0, 0) + 2)
     told = F.pow(in_toxic - in_clean, 2) / (in_toxic + in_clean)
-    best = (grams.where(F.col("clean") + F.col("toxic") >= MIN_TEXTS)
+    best = (grams.where(F.col("clean") + F.col("toxic") >= MIN_PASSAGES)
             .select("slot", F.log(in_toxic / in_clean).alias("ratio"), told.alias("told")).orderBy(F.desc("told"), "slot").limit(FEATURES).collect())
     model = ToxicityModel(np.array([r.slot for r in best], np.int64), np.array([r.ratio for r in best], float))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = []
-            for _, size, rows, columns in model.present(batch.column(1)):
-                held = np.zeros((size, len(model.ratios)), np.uint8)
-                held[rows, columns] = 1
-                packed += [np.packbits(x).tobytes() for x in held]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(packed, pa.binary())], ["doc_id", "toxic", "grams"])
+            ids, toxic = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            of, packed = [], []
+            for rows, passages, columns in model.present(batch.column(1)):
+                held = np.zeros((len(rows), len(model.ratios)), np.uint8)
+                held[passages, columns] = 1
+                for row in np.unique(rows):
+                    own = np.flatnonzero(rows == row)
+                    drawn = own[np.random.default_rng(ids[row] % (1 << 63)).random(len(own)) * n[toxic[row]] < per_label]
+                    of += [row] * len(drawn)
+                    packed += [np.packbits(x).tobytes() for x in held[drawn]]
+            yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in of], pa.int64()), pa.array([toxic[i] for i in of], pa.int32()), pa.array(packed, pa.binary())], ["doc_id", "toxic", "grams"])
 
     rows = sorted(texts.mapInArrow(sets, "doc_id long, toxic int, grams binary").collect())
     held = np.array([np.unpackbits(np.frombuffer(r.grams, np.uint8), count=len(best)) for r in rows])
@@ -134,7 +155,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = SAMPL
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of ``documents`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) after them.
 
-    A null or empty text holds no n-gram and gets the score of the bias alone. Columns of those names are replaced.
+    The score is that of the most toxic passage. A null or empty text holds no n-gram and gets the score of the bias alone. Columns of those names are replaced.
     """
     names = [c for c in documents.columns if c not in ("score", "predicted")]
     at = names.index("text")
