@@ -83,6 +83,22 @@ def test_main_text(page, text):
     assert html_text.main_text(page, {}) == text
 
 
+WRAPPED = [
+    ("<body class='has-sidebar'><div id=menu>Home</div><p>One two three</p></body>", "One two three"),
+    ("<body class='has-sidebar'><nav>Home</nav><article class='post comments-open'><p>One two</p><div class=ad>Buy</div></article></body>", "One two"),
+    ("<div class='page with-menu'><nav>Home</nav><article>One two</article><div id=comments><article class=comment>so much of it here</article></div></div>", "One two"),
+    ("<main><div class='no-sidebar'><article class='post comments-open'>One two three four</article></div><div id=comments>so much</div></main>", "One two three four"),
+    ("<main><article class=post>One two</article><div id=comments>so much of it here</div></main>", "One two"),
+    ("<main><article class=comments-open>One</article><article class=comments-open>two</article></main>", "One two"),
+    ("<div class='wrap'><div id=menu>Home</div><p>One two three</p></div>", "One two three"),
+    ("<form id=page><div id=menu>Home</div><p>One two three</p></form>", "One two three")]
+
+
+@pytest.mark.parametrize("page,text", WRAPPED)
+def test_names_of_wrappers_hide_no_article(page, text):
+    assert html_text.main_text(page, {"div.wrap": -1.0}) == text
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(i, None, page) for i, (page, _) in enumerate(PAGES)] + [(0, "again", "x")], "page_id long, url string, html string")
     found = html_text.extract_text(pages, html_text.fit_elements(pages)).collect()

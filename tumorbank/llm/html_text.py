@@ -56,8 +56,10 @@ def element_keys(tag: str, attributes: str) -> tuple[list[str], bool]:
     return keys, marks
 
 
-def is_aside(keys: list[str]) -> bool:
-    return keys[0] in ASIDE or any(part in ASIDE_NAMES for key in keys[1:] for part in re.split(r"[^a-z]+", key.partition(".")[2]))
+def is_aside(keys: list[str], whole: bool = False) -> bool:
+    """Whether an element's tag or names stand for something other than the article; with ``whole``, parts of names don't count."""
+    names = [key.partition(".")[2] for key in keys[1:]]
+    return keys[0] in ASIDE or any(part in ASIDE_NAMES for name in names for part in ([name] if whole else re.split(r"[^a-z]+", name)))
 
 
 def text_runs(page: str) -> Iterator[tuple[str, list[tuple[list[str], bool]], int, bool]]:
@@ -92,15 +94,48 @@ def text_runs(page: str) -> Iterator[tuple[str, list[tuple[list[str], bool]], in
         yield page[at:], [x for _, x in opened], tags, block
 
 
+def runs_apart(runs: list[tuple[str, list[tuple[list[str], bool]], int, bool]], scores: dict[str, float]) -> list[bool]:
+    """Which runs of a page stand in an element set apart by its tag, names or scores, such as a form or comments.
+
+    Names such as ``has-sidebar`` or ``comments-open`` also occur on what surrounds the article. The page's body, the
+    marked article and what holds it are therefore never set apart; nor is, inside of it, an element with most of its words
+    that such a name only hints at. Where no article is marked, any element with most of the page's words stays.
+    """
+    words = [len(text.split()) for text, *_ in runs]
+    known = {id(x): x for _, elements, _, _ in runs for x in elements}
+    named = {i: is_aside(keys, whole=True) for i, (keys, _) in known.items()}
+    marked: Counter = Counter()
+    for n, (_, elements, _, _) in zip(words, runs):
+        clear = True
+        for element in elements:
+            clear &= not named[id(element)] or element[0][0] in ("html", "body")
+            if element[1]:
+                marked[clear, id(element)] += n
+    article = max(marked, key=lambda x: (x[0], marked[x]))[1] if marked else None
+    held: Counter = Counter()
+    kept, total = set(), 0
+    for n, (_, elements, _, _) in zip(words, runs):
+        ids = [id(x) for x in elements]
+        if article is None or article in ids:
+            total += n
+            held.update(dict.fromkeys(ids, n))
+            kept.update(ids[: ids.index(article) + 1] if article else ())
+    apart = {}
+    for i, (keys, marks) in known.items():
+        stays = keys[0] in ("html", "body") or i in kept or 2 * held[i] > total and (article is None or not named[i])
+        apart[i] = not stays and (named[i] or not marks and is_aside(keys) or any(scores.get(k, 0.0) < 0 for k in keys[1:]))
+    return [any(apart[id(x)] for x in elements) for _, elements, _, _ in runs]
+
+
 def count_words(page: str) -> Counter:
     """For a page that marks its article: per element key, the words inside (key, True) and outside (key, False)."""
     counts: Counter = Counter()
-    runs = [(len(text.split()), elements) for text, elements, _, _ in text_runs(page)]
-    if any(marks for _, elements in runs for _, marks in elements):
-        for words, elements in runs:
-            inside = any(marks for _, marks in elements) and not any(is_aside(keys) for keys, _ in elements)
+    runs = list(text_runs(page))
+    if any(marks for _, elements, _, _ in runs for _, marks in elements):
+        for (text, elements, _, _), apart in zip(runs, runs_apart(runs, {})):
+            inside = any(marks for _, marks in elements) and not apart
             for key in {k for keys, marks in elements if not marks for k in keys}:
-                counts[key, inside] += words
+                counts[key, inside] += len(text.split())
     return counts
 
 
@@ -113,7 +148,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     out wherever they are, so that an advert doesn't cut an article in two.
     """
     runs = list(text_runs(page or ""))
-    apart = [any(is_aside(keys) or any(scores.get(k, 0.0) < 0 for k in keys[1:]) for keys, _ in elements) for _, elements, _, _ in runs]
+    apart = runs_apart(runs, scores)
     inside = [not out and any(marks for _, marks in elements) for out, (_, elements, _, _) in zip(apart, runs)]
     marked = any(inside)
     best = total = 0.0
