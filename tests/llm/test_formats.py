@@ -99,6 +99,19 @@ def test_names_of_wrappers_hide_no_article(page, text):
     assert html_text.main_text(page, {"div.wrap": -1.0}) == text
 
 
+LISTS = [
+    ("<p>One two</p><ul><li>three four</li><li>five <a>six</a></li></ul>", "One two three four five six"),
+    ("<ol><li>One two</li><li>three</li></ol>", "One two three"),
+    ("<ul><li><a>Home</a><li><a>Shop</a></ul><p>One two</p><div>three four <a>five</a></div><ul><li><a>Terms</a></ul>", "One two three four five"),
+    ("<div><a>Home</a> <a>Shop</a><p>One two</p></div>", "One two")]
+
+
+@pytest.mark.parametrize("page,text", LISTS)
+def test_lists_of_prose_belong_to_the_article(page, text):
+    # Scores as learnt from pages whose only lists are menus.
+    assert html_text.main_text(page, {"ul": -3.0, "ol": -3.0, "li": -3.0, "a": -3.0}) == text
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(i, None, page) for i, (page, _) in enumerate(PAGES)] + [(0, "again", "x")], "page_id long, url string, html string")
     found = html_text.extract_text(pages, html_text.fit_elements(pages)).collect()

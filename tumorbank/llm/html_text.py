@@ -31,6 +31,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr img".split())
 # Elements that say nothing about their words.
 GENERIC = frozenset("html body div span section table tbody tr td".split())
+# Lists and links, judged by the share of their words that are links.
+LISTS = frozenset("ul ol dl".split())
+LINKED = LISTS | frozenset("li dt dd a".split())
 # Elements whose words are prose even in a link.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 # Elements, and words in class names, ids and roles, that stand for something other than the article.
@@ -127,6 +130,19 @@ def runs_apart(runs: list[tuple[str, list[tuple[list[str], bool]], int, bool]],
     return [any(apart[id(x)] for x in elements) for _, elements, _, _ in runs]
 
 
+def runs_of_links(runs: list[tuple[str, list[tuple[list[str], bool]], int, bool]]) -> list[bool]:
+    """Which runs stand in a list, or outside of lists in a block, most of whose words are links."""
+    holders, words, links = [], Counter(), Counter()
+    for text, elements, _, _ in runs:
+        lists = [x for x in elements if x[0][0] in LISTS]
+        holder = id(next(iter(lists or [x for x in reversed(elements) if x[0][0] not in INLINE]), None))
+        holders.append(holder)
+        n = len(text.split())
+        words[holder] += n
+        links[holder] += n * any(keys[0] == "a" for keys, _ in elements)
+    return [2 * links[x] > words[x] for x in holders]
+
+
 def count_words(page: str) -> Counter:
     """For a page that marks its article: per element key, the words inside (key, True) and outside (key, False)."""
     counts: Counter = Counter()
@@ -143,7 +159,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     """The article of a page as one line of text; empty for a null page or one without words.
 
     Words count 1, or -1 outside of the element that a page marks as its article. Where none is marked, words in
-    elements typical of menus, such as lists of links, count ``LINK_SCORE``: they can't open or close the article but
+    lists of links and in elements typical of menus count ``LINK_SCORE``: they can't open or close the article but
     stay where it surrounds them. Words in elements that stand apart, such as forms and comments, count 0 and are left
     out wherever they are, so that an advert doesn't cut an article in two.
     """
@@ -151,6 +167,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     apart = runs_apart(runs, scores)
     inside = [not out and any(marks for _, marks in elements) for out, (_, elements, _, _) in zip(apart, runs)]
     marked = any(inside)
+    linked = runs_of_links(runs) if not marked else []
     best = total = 0.0
     first = start = stop = 0
     kept = []
@@ -161,7 +178,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
         elif marked:
             score = 1.0 if inside[i] else -1.0
         else:
-            score = 1.0 if names & PROSE or all(scores.get(name, 0.0) >= 0 for name in names - GENERIC) else LINK_SCORE
+            score = 1.0 if names & PROSE or not linked[i] and all(scores.get(name, 0.0) >= 0 for name in names - GENERIC - LINKED) else LINK_SCORE
         kept.append(not apart[i] and score > -1)
         total += TAG_SCORE * tags
         if total <= 0:
