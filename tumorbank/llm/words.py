@@ -23,6 +23,9 @@ _MASK = (1 << 64) - 1
 IS_WORD = np.ones(256, np.uint8)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = 0
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 _BYTE_KEYS = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_KEYS = _BYTE_KEYS.copy()
 _LOWER_KEYS[65:91] = _BYTE_KEYS[97:123]
@@ -125,8 +128,11 @@ def window_starts(piece: Piece, size: int) -> np.ndarray:
     return np.flatnonzero(left >= size)
 
 
-def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Piece]:
-    """Cut a string column into pieces of about ``piece_bytes``, never inside a text. Nulls count as empty."""
+def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES, is_word: np.ndarray = IS_WORD) -> Iterator[Piece]:
+    """Cut a string column into pieces of about ``piece_bytes``, never inside a text. Nulls count as empty.
+
+    Words are runs of bytes flagged in ``is_word``.
+    """
     column = column.cast(pa.large_string()).fill_null("")
     _, at, raw = column.buffers()
     offsets = np.frombuffer(at, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
@@ -135,12 +141,12 @@ def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Pi
     while row < len(column):
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + piece_bytes, "right")) - 1)
         own = offsets[row : to + 1] - offsets[row]
-        yield _piece(row, data[offsets[row] : offsets[to]], own)
+        yield _piece(row, data[offsets[row] : offsets[to]], own, is_word)
         row = to
 
 
-def _piece(row: int, data: np.ndarray, offsets: np.ndarray) -> Piece:
-    is_word = IS_WORD[data]
+def _piece(row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Piece:
+    is_word = word_bytes[data]
     before, after = np.zeros_like(is_word), np.zeros_like(is_word)
     before[1:], after[:-1] = is_word[:-1], is_word[1:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
