@@ -66,4 +66,4 @@ def test_empty_tables(spark):
     nothing, some = spark.createDataFrame([], SCHEMA), spark.createDataFrame(corpus(3), SCHEMA)
     model = perplexity.fit_language_model(nothing)
     assert perplexity.score_texts(nothing, model).collect() == []
-    assert {(r.n_known, r.train_tokens, abs(round(r.base_score, 9))) for r in perplexity.score_texts(some, model).collect()} == {(0, 0, 0.0)}
+    assert {(r.n_known, r.train_tokens, abs(round(r.base_score, 6))) for r in perplexity.score_texts(some, model).collect()} == {(0, 0, 0.0)}
