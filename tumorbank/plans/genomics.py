@@ -437,6 +437,54 @@ def cascade_id_match(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                    "rows")
 
 
+def known_bands(cytoband: DataFrame) -> DataFrame:
+    """``chromosome``, ``band`` and ``span`` of the bands that just one row of ``cytoband`` names."""
+    span = F.struct("start_position", "end_position")
+    bands = cytoband.where(F.col("band").isNotNull()).groupBy("chromosome", "band").agg(F.count(F.lit(1)).alias("n"), F.min(span).alias("span"))
+    return bands.where(F.col("n") == 1).drop("n")
+
+
+def locate_band_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What genes span that are mapped to a range of chromosome bands, such as ``7q31.2-q31.3``, named in either order.
+
+    The span is null if one of the bands is unknown or named by several rows.
+    """
+    t = Tables(spark, data_dir)
+    ends = F.split("map_location", "-")
+    entries = t.gene_listing.where((F.size(ends) == 2) & (ends[0] != "") & (ends[1] != ""))
+    entries = entries.select("ncbi_gene_id", "symbol", "map_location", "chromosome", F.concat(F.lit("chr"), "chromosome").alias("_chromosome"), ends[0].alias("_first"), ends[1].alias("_last"))
+    bands = known_bands(t.cytoband)
+    first = bands.select(F.col("chromosome").alias("_chromosome"), F.concat(F.substring("chromosome", 4, 1000), "band").alias("_first"), F.col("span").alias("_a"))
+    last = bands.select(F.col("chromosome").alias("_chromosome"), F.col("band").alias("_last"), F.col("span").alias("_b"))
+    placed = entries.join(bounded_broadcast(first), ["_chromosome", "_first"], "left").join(bounded_broadcast(last), ["_chromosome", "_last"], "left")
+    both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
+    return placed.select("ncbi_gene_id", "symbol", "map_location", "chromosome",
+                         F.when(both, F.least("_a.start_position", "_b.start_position")).alias("start_position"),
+                         F.when(both, F.greatest("_a.end_position", "_b.end_position")).alias("end_position"))
+
+
+def locate_protein_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genome position of mutations delivered without one, by a vote of those with the same gene and protein change.
+
+    Located rows of all providers vote. The position with most votes wins, then the smallest, then the smallest chromosome. Rows without a
+    gene or protein change, or without a vote on theirs, get no position.
+    """
+    t = Tables(spark, data_dir)
+    rows = distinct_rows(t.mutation, ["symbol", "amino_acid_change", "chromosome", "seq_start_position"])
+    rows = resolve_op(rows, "symbol", t.gene_names, prefix="g_").select(
+        *ROW_ID, F.col("g_ncbi_gene_id").alias("ncbi_gene_id"), loci.protein_change("amino_acid_change").alias("protein_change"),
+        loci.strip_chr("chromosome").alias("chromosome"), F.col("seq_start_position").alias("start_position"))
+    located = F.col("start_position").isNotNull() & ~blank("chromosome")
+    votes = rows.where(located & F.col("ncbi_gene_id").isNotNull() & (F.col("protein_change") != "p."))
+    votes = votes.groupBy("ncbi_gene_id", "protein_change", "start_position", "chromosome").agg(F.count(F.lit(1)).alias("votes"))
+    won = F.min(F.struct((-F.col("votes")).alias("behind"), "start_position", "chromosome", "votes")).alias("won")
+    won = votes.groupBy("ncbi_gene_id", "protein_change").agg(won, F.sum("votes").alias("all"))
+    lost = rows.where(~located).select(*ROW_ID, "ncbi_gene_id", "protein_change")
+    return lost.join(won, ["ncbi_gene_id", "protein_change"], "left").select(
+        *ROW_ID, "ncbi_gene_id", "protein_change", "won.chromosome", "won.start_position", F.coalesce("won.votes", F.lit(0)).cast("long").alias("votes"),
+        (F.col("won.votes") / F.col("all")).alias("share"))
+
+
 def gene_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gene location table, one row per symbol.
 
@@ -449,10 +497,11 @@ def gene_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = t.gene_listing.withColumn("ensembl_gene_id", xref("db_xrefs", "Ensembl"))
     genes = t.gene_names.where(F.col("ensembl_gene_id").isNotNull()).groupBy("ensembl_gene_id").agg(
         F.min_by(F.struct(*place), "ncbi_gene_id").alias("gene"))
-    bands = t.cytoband.where(F.col("band").isNotNull()).groupBy("chromosome", "band").agg(
-        F.count(F.lit(1)).alias("n"), F.first(F.struct(F.lit("1").alias("strand"), *place[1:])).alias("span")).where(F.col("n") == 1)
-    bands = bands.select(F.substr("chromosome", F.lit(4)).alias("chromosome"), F.concat(F.substr("chromosome", F.lit(4)), "band").alias("map_location"), "span")
-    placed = entries.join(genes, "ensembl_gene_id", "left").join(bands, ["chromosome", "map_location"], "left")
+    bands = known_bands(t.cytoband).select(
+        F.col("chromosome").alias("_chromosome"), F.concat(F.substring("chromosome", 4, 1000), "band").alias("map_location"),
+        F.struct(F.lit("1").alias("strand"), "span.start_position", "span.end_position").alias("span"))
+    placed = entries.withColumn("_chromosome", F.concat(F.lit("chr"), "chromosome")).join(genes, "ensembl_gene_id", "left")
+    placed = placed.join(bands, ["_chromosome", "map_location"], "left")
     found = F.when(F.col("gene.start_position").isNotNull(), F.col("gene")).otherwise(F.col("span"))
     placed = placed.withColumn("_at", found).where(F.col("_at.start_position").isNotNull())
     first = placed.groupBy("symbol").agg(F.min_by(F.struct("synonyms", "chromosome", "_at", "ncbi_gene_id", "ensembl_gene_id"), "ncbi_gene_id").alias("e"))

@@ -221,6 +221,26 @@ FROM m LEFT JOIN by_symbol bs ON bs.k = upper(trim(m.symbol))
        LEFT JOIN by_syn sy ON sy.k = upper(trim(m.symbol))
        LEFT JOIN g ON g.ncbi_gene_id = coalesce(m.ncbi_gene_id, bs.id, sy.id)"""
 
+LOCATE_BAND_RANGES_SQL = """
+WITH e AS (SELECT *, string_split(map_location, '-') AS ends FROM gene_listing),
+b AS (SELECT chromosome, band, min(start_position) AS a, min(end_position) AS z FROM cytoband WHERE band IS NOT NULL GROUP BY ALL HAVING count(*) = 1)
+SELECT e.ncbi_gene_id, e.symbol, e.map_location, e.chromosome, CASE WHEN x.a + y.a IS NOT NULL THEN least(x.a, y.a) END AS start_position,
+       CASE WHEN x.a + y.a IS NOT NULL THEN greatest(x.z, y.z) END AS end_position
+FROM e LEFT JOIN b x ON x.chromosome = 'chr' || e.chromosome AND e.chromosome || x.band = ends[1]
+LEFT JOIN b y ON y.chromosome = 'chr' || e.chromosome AND y.band = ends[2]
+WHERE len(ends) = 2 AND ends[1] <> '' AND ends[2] <> ''"""
+
+LOCATE_PROTEIN_CHANGES_SQL = f"""
+WITH m AS (SELECT source_file, line_no, g.ncbi_gene_id AS gene, CASE WHEN amino_acid_change IS NOT NULL THEN 'p.' || {_AA} END AS change,
+                  regexp_replace(trim(m.chromosome), '^(?i)chr', '') AS chr, seq_start_position AS pos
+           FROM {distinct_rows('mutation')} m LEFT JOIN {GENE_INDEX} g ON upper(trim(m.symbol)) = g.key),
+v AS (SELECT gene, change, chr, pos, count(*) AS n, sum(count(*)) OVER (PARTITION BY gene, change) AS total FROM m
+      WHERE pos IS NOT NULL AND trim(chr) <> '' AND gene IS NOT NULL AND change <> 'p.' GROUP BY gene, change, chr, pos
+      QUALIFY row_number() OVER (PARTITION BY gene, change ORDER BY n DESC, pos, chr) = 1)
+SELECT m.source_file, m.line_no, m.gene AS ncbi_gene_id, m.change AS protein_change, v.chr AS chromosome, v.pos AS start_position,
+       coalesce(v.n, 0) AS votes, v.n / v.total AS share
+FROM m LEFT JOIN v ON v.gene = m.gene AND v.change = m.change WHERE m.pos IS NULL OR coalesce(trim(m.chr), '') = ''"""
+
 GENE_LOCATIONS_SQL = """
 WITH entries AS (
   SELECT *, substr(list_filter(string_split(coalesce(db_xrefs, ''), '|'), lambda x: starts_with(x, 'Ensembl:'))[1], 9) AS ensembl FROM gene_listing),

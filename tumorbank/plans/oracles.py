@@ -14,6 +14,9 @@ CHECKED = {
     "model_gene_alterations": (genomics.model_gene_alterations, genomics_sql.MODEL_GENE_ALTERATIONS_SQL),
     "gene_locations": (genomics.gene_locations, genomics_sql.GENE_LOCATIONS_SQL),
     "failed_variants": (genomics.failed_variants, genomics_sql.FAILED_VARIANTS_SQL),
+    "locate_band_ranges": (genomics.locate_band_ranges, genomics_sql.LOCATE_BAND_RANGES_SQL),
+    "locate_protein_changes": (genomics.locate_protein_changes, genomics_sql.LOCATE_PROTEIN_CHANGES_SQL),
+    "nearest_collection": (treatments.nearest_collection, study_sql.NEAREST_COLLECTION_SQL),
     "dose_summary": (treatments.dose_summary, study_sql.DOSE_SUMMARY_SQL),
     "metadata_score": (scoring.metadata_score, scoring_sql.METADATA_SCORE_SQL),
     "score_history": (scoring.score_history, scoring_sql.SCORE_HISTORY_SQL),

@@ -155,3 +155,12 @@ SELECT drug, count(*) AS trials, count(*) FILTER (len(n) > 0) AS dosed, avg(coal
        count(*) FILTER (r = 'stable disease') AS stable_disease, count(*) FILTER (r = 'progressive disease') AS progressive_disease,
        count(*) FILTER (r IS NULL OR r NOT IN ('complete response', 'partial response', 'stable disease', 'progressive disease')) AS other_response
 FROM d GROUP BY drug"""
+
+NEAREST_COLLECTION_SQL = f"""
+WITH s AS (SELECT provider, trim(patient_id) AS p, sample_id, {month_date('collection_date')} AS d
+           FROM {current('patient_sample', ['sample_id'])} WHERE sample_id <> ''),
+t AS (SELECT source_file, line_no, provider, trim(patient_id) AS p, {month_date('treatment_starting_date')} AS d
+      FROM {distinct_rows('patient_treatment')})
+SELECT t.source_file, t.line_no, t.provider, t.p AS patient_id, s.sample_id, CAST(t.d - s.d AS INTEGER) AS days
+FROM t LEFT JOIN s ON s.provider = t.provider AND s.p = t.p AND t.p <> '' AND s.d IS NOT NULL AND t.d IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY t.source_file, t.line_no ORDER BY abs(t.d - s.d), s.d, s.sample_id) = 1"""

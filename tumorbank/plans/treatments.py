@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumorbank.functions.dates import parse_month_date
-from tumorbank.functions.values import is_missing
+from tumorbank.functions.values import blank, is_missing
 from tumorbank.operators import treatments as ops
-from tumorbank.operators.rows import distinct_rows, keep_first
+from tumorbank.operators.catalogue import current_sheet
+from tumorbank.operators.nearest import nearest_in_time
+from tumorbank.operators.rows import ROW_ID, distinct_rows, keep_first
+from tumorbank.operators.spelling import nearest_names
 from tumorbank.sources.tables import Tables
 
 
@@ -65,7 +68,10 @@ def regimen_name(spark: SparkSession, data_dir: str, labels: DataFrame | None =
 
 
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample collections and treatments on a day axis from each patient's earliest dated event."""
+    """Sample collections and treatments on a day axis from each patient's earliest dated event.
+
+    A duration too long for an end day gives none.
+    """
     t = Tables(spark, data_dir)
     s = distinct_rows(t.patient_sample, ["provider", "patient_id", "sample_id", "collection_date"]).select(
         "provider", F.trim("patient_id").alias("patient_id"), F.lit("collection").alias("event"),
@@ -79,7 +85,7 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     tr = tr.select("provider", F.trim("patient_id").alias("patient_id"), F.lit("treatment").alias("event"),
                    F.trim("treatment_name").alias("name"),
                    parse_month_date(F.col("treatment_starting_date")).alias("_date"),
-                   F.when(lead != "", lead.cast("int") * 30).otherwise(F.lit(30)).alias("_days"),
+                   F.when(lead != "", lead.try_cast("int").cast("long") * 30).otherwise(F.lit(30)).alias("_days"),
                    "source_file", "line_no").where(F.col("_date").isNotNull())
     events = s.unionByName(tr)
     day0 = events.groupBy("provider", "patient_id").agg(
@@ -88,7 +94,35 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     j = events.join(day0, ["provider", "patient_id"], "inner")
     start = F.datediff("_date", "_day0")
     return j.select("provider", "patient_id", "event", "name", start.cast("int").alias("start_day"),
-                    (start + F.col("_days")).cast("int").alias("end_day"), "source_file", "line_no")
+                    (start + F.col("_days")).try_cast("int").alias("end_day"), "source_file", "line_no")
+
+
+def nearest_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each treatment with the patient's sample collected closest to its start, and the days from collection to start.
+
+    Treatments without a readable start, and those of patients without a dated sample, stay without a sample.
+    """
+    t = Tables(spark, data_dir)
+    patient = F.when(~blank("patient_id"), F.trim("patient_id")).alias("patient")
+    samples = current_sheet(t.patient_sample.where(~blank("sample_id")), "patient_sample").select(
+        "provider", patient, parse_month_date("collection_date").alias("date"), "sample_id")
+    given = distinct_rows(t.patient_treatment, ["provider", "patient_id", "treatment_starting_date"]).select(
+        *ROW_ID, "provider", F.trim("patient_id").alias("patient_id"), patient, parse_month_date("treatment_starting_date").alias("date"))
+    found = nearest_in_time(given, samples, ["provider", "patient"], "date", "sample_id")
+    return found.select(*ROW_ID, "provider", "patient_id", "nearest.sample_id", F.datediff("date", "nearest.date").alias("days"))
+
+
+def correct_drug_names(given: DataFrame, trials: DataFrame, most: int = 2) -> DataFrame:
+    """The known drug behind each drug name in ``given``, at most ``most`` typing errors away.
+
+    ``given`` and ``trials`` have regimens in ``treatment_name``. Known are the drugs of trials whose ``treatment_type`` isn't
+    control. Names without a match stay, with no candidates.
+    """
+    rows = given.select(F.explode(F.array_distinct(ops.components("treatment_name"))).alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    tested = trials.where(~F.coalesce(F.lower(F.trim("treatment_type")) == "control", F.lit(False)))
+    known = tested.select(F.explode(ops.components("treatment_name")).alias("name")).distinct()
+    return rows.join(nearest_names(rows.select("name"), known, most), "name", "left").select(
+        F.col("name").alias("drug"), F.col("known_name").alias("known_drug"), "distance", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"), "rows")
 
 
 # Responses of a drug trial that are counted by name.
