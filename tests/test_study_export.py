@@ -18,6 +18,7 @@ def test_studies_are_whole_and_can_be_read_back(spark, data_root, tmp_path):
     folders = [p for p in (tmp_path / "out").iterdir() if p.is_dir()]
     assert len(folders) == len({r.provider for r in manifest}) and all((f / "meta_study.txt").is_file() for f in folders)
     read = lambda p: Path(p).read_text().splitlines()
+    refseq = set()
     for folder in folders:
         meta = {p.name: dict(line.split(": ", 1) for line in read(p)) for p in folder.glob("meta_*.txt")}
         data = {p.name for p in folder.glob("data_*.txt")}
@@ -25,11 +26,21 @@ def test_studies_are_whole_and_can_be_read_back(spark, data_root, tmp_path):
         assert len({m["cancer_study_identifier"] for m in meta.values()}) == 1
         sample = read(folder / "data_clinical_sample.txt")
         assert [line[0] for line in sample[:4]] == ["#"] * 4 and sample[4].startswith("PATIENT_ID\tSAMPLE_ID")
+        assert "#STRING\tSTRING\tNUMBER\tNUMBER\tSTRING" in read(folder / "data_clinical_patient.txt")
+        known = {line.split("\t")[1] for line in sample[5:]}
+        named = [set(line.split("\t")[2:]) for name in ("data_cna.txt", "data_mrna_seq.txt") if name in data for line in read(folder / name)[:1]]
+        named += [set(line.removeprefix("case_list_ids: ").split("\t")) for cases in (folder / "case_lists").glob("*.txt") for line in read(cases)[4:]]
+        if "data_mutations_extended.txt" in data:
+            mutations = [line.split("\t") for line in read(folder / "data_mutations_extended.txt")]
+            named.append({line[study.MAF_COLUMNS.index("Tumor_Sample_Barcode")] for line in mutations[1:]})
+            refseq |= {line[study.MAF_COLUMNS.index("RefSeq")] for line in mutations[1:]}
+        assert set().union(*named) == known
         for name in data:
             lines = [line.split("\t") for line in read(folder / name)]
             assert len({len(x) for x in lines}) == 1, name
         for cases in (folder / "case_lists").glob("*.txt"):
             assert [line.split(":")[0] for line in read(cases)] == ["cancer_study_identifier", "stable_id", "case_list_name", "case_list_description", "case_list_ids"]
+    assert len(refseq) > 20
     assert any((f / "data_cna.txt").exists() for f in folders) and any((f / "data_mrna_seq.txt").exists() for f in folders)
 
     delivery.import_portal_studies(spark, str(tmp_path / "out"), out_dir=str(tmp_path / "in")).collect()

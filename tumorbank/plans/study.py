@@ -4,6 +4,8 @@ once. Each study is keyed by provider; the export job writes one directory per p
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,17 +130,15 @@ def treatment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lit("TREATMENT").alias("event_type"), "treatment")
 
 
-def case_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample lists per provider: all, sequenced, cna, rna_seq and cnaseq (mutation and copy number)."""
-    t = Tables(spark, data_dir)
-    members = exported_samples(t).select("provider", F.lit("all").alias("list_id"), "sample_id").unionByName(
-        t.mutation.select("provider", F.lit("sequenced").alias("list_id"), F.trim("sample_id").alias("sample_id"))
-    ).unionByName(
-        t.cna.select("provider", F.lit("cna").alias("list_id"), F.trim("sample_id").alias("sample_id"))
-    ).unionByName(
-        t.expression.where(F.col("rnaseq_fpkm").isNotNull()).select(
-            "provider", F.lit("rna_seq").alias("list_id"), F.trim("sample_id").alias("sample_id"))
-    ).distinct()
+def _data_samples(t: Tables) -> DataFrame:
+    """The samples with data of each kind, as ``list_id``."""
+    found = [df.select("provider", F.lit(name).alias("list_id"), F.trim("sample_id").alias("sample_id")) for name, df in (
+        ("sequenced", t.mutation), ("cna", t.cna), ("rna_seq", t.expression.where(F.col("rnaseq_fpkm").isNotNull())))]
+    return found[0].unionByName(found[1]).unionByName(found[2]).distinct()
+
+
+def _sample_lists(members: DataFrame) -> DataFrame:
+    """Sorted samples per provider and list, with a list of those that have both mutations and copy number."""
     seq_cna = members.where(F.col("list_id").isin("sequenced", "cna")).groupBy("provider", "sample_id").agg(
         F.count_distinct("list_id").alias("_n")).where(F.col("_n") == 2).select(
         "provider", F.lit("cnaseq").alias("list_id"), "sample_id")
@@ -147,6 +147,13 @@ def case_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("provider", "list_id", "samples", F.size("samples").alias("size")).where(F.col("size") > 0)
 
 
+def case_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample lists per provider: all, sequenced, cna, rna_seq and cnaseq (mutation and copy number)."""
+    t = Tables(spark, data_dir)
+    every = exported_samples(t).select("provider", F.lit("all").alias("list_id"), "sample_id").distinct()
+    return _sample_lists(every.unionByName(_data_samples(t)))
+
+
 def _matrix_cells(df: DataFrame, genes: DataFrame, measures: list[tuple[str, str]]) -> DataFrame:
     """Long matrix cells: per provider the first measure of ``measures`` that any of its rows has; per
     (provider, gene, sample) the first row in file order with a value of it."""
@@ -184,9 +191,10 @@ def expression_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matrix_cells(e, t.gene_names, [("rnaseq_fpkm", "fpkm"), ("z_score", "zscore")])
 
 
-def maf_rows(t: Tables) -> DataFrame:
-    """Catalogue mutations as annotation-format rows (all columns the export needs)."""
-    m = distinct_rows(t.mutation).where(F.col("seq_start_position").isNotNull())
+def maf_rows(t: Tables, columns: Sequence[str] = ()) -> DataFrame:
+    """Catalogue mutations as annotation-format rows, with the named ``columns`` of the mutation table."""
+    m = distinct_rows(t.mutation, ["symbol", "seq_start_position", "ref_allele", "alt_allele", "consequence", *columns])
+    m = m.where(F.col("seq_start_position").isNotNull())
     m = resolve_symbols(m, "symbol", t.gene_names, prefix="g_")
     vtype = loci.variant_type(F.col("ref_allele"), F.col("alt_allele"))
     return m.select(
@@ -219,12 +227,14 @@ PROFILES = {
 # Stable id and datatype of matrices that hold the second choice of measure.
 OTHER_MEASURES = {"gistic": ("meta_cna.txt", "gistic", "DISCRETE"), "zscore": ("meta_mrna_seq.txt", "rna_seq_mrna_median_Zscores", "Z-SCORE")}
 
-# Clinical attributes: our column, and its display name. The portal knows each by the column's name in upper case.
+# Clinical attributes: our column, and its display name. The portal knows each by the column's name in upper case and
+# takes its values as text, but for those named last.
 PATIENT_ATTRIBUTES = {"patient_id": "Patient Identifier", "sex": "Sex", "age": "Age at diagnosis", "os_months": "Overall survival in months",
                       "os_status": "Overall survival status"}
 SAMPLE_ATTRIBUTES = {"patient_id": "Patient Identifier", "sample_id": "Sample Identifier", "sample_origin": "Sample origin", "passage": "Passage",
                      "cancer_type": "Cancer type", "primary_site": "Primary site", "tumor_grade": "Tumour grade", "model_type": "Model type",
                      "model_id": "Model"}
+NUMBERS = ("age", "os_months")
 
 # Columns of the portal's mutation file, in order.
 MAF_COLUMNS = [
@@ -283,20 +293,21 @@ def _tabbed(*values: Column) -> Column:
 def _clinical_head(attributes: dict[str, str]) -> str:
     """The five header rows of a clinical file: names, descriptions, types, priorities, identifiers."""
     names, n = "\t".join(attributes.values()), len(attributes)
-    return f"#{names}\n#{names}\n#" + "\t".join(["STRING"] * n) + "\n#" + "\t".join(["1"] * n) + "\n" + "\t".join(attributes).upper() + "\n"
+    return f"#{names}\n#{names}\n#" + "\t".join("NUMBER" if a in NUMBERS else "STRING" for a in attributes) + "\n#" + "\t".join(["1"] * n) + "\n" + "\t".join(attributes).upper() + "\n"
 
 
-def _mutation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = maf_rows(Tables(spark, data_dir))
+def _mutation_lines(t: Tables, samples: DataFrame) -> DataFrame:
+    m = maf_rows(t, ["provider", "sample_id", "chromosome", "variation_id", "ensembl_transcript_id", "coding_sequence_change", "amino_acid_change", "codon_change"])
+    m = m.withColumn("sample_id", F.trim("sample_id")).join(samples, ["provider", "sample_id"], "left_semi")
     change = loci.protein_change(F.col("amino_acid_change"))
     known = {
         "Hugo_Symbol": F.col("hugo_symbol"), "Entrez_Gene_Id": F.col("entrez_gene_id"), "Center": F.col("provider"), "NCBI_Build": F.col("ncbi_build"),
         "Chromosome": F.regexp_replace("chromosome", "^chr", ""), "Start_Position": F.col("start_position"), "End_Position": F.col("end_position"),
         "Strand": F.lit("+"), "Consequence": F.col("consequence"), "Variant_Classification": F.col("variant_classification"),
         "Variant_Type": F.col("variant_type"), "Reference_Allele": F.col("ref_allele"), "Tumor_Seq_Allele2": F.col("alt_allele"),
-        "dbSNP_RS": F.when(F.col("variation_id").startswith("rs"), F.col("variation_id")), "Tumor_Sample_Barcode": F.trim("sample_id"),
+        "dbSNP_RS": F.when(F.col("variation_id").startswith("rs"), F.col("variation_id")), "Tumor_Sample_Barcode": F.col("sample_id"),
         "HGVSc": F.concat("ensembl_transcript_id", F.lit(":c."), F.regexp_replace("coding_sequence_change", r"^c\.", "")),
-        "HGVSp_Short": F.concat(F.lit("p."), F.regexp_replace(change, r"^p\.", "")), "Transcript_ID": F.col("ensembl_transcript_id"),
+        "HGVSp_Short": F.concat(F.lit("p."), F.regexp_replace(change, r"^p\.", "")), "Transcript_ID": F.col("ensembl_transcript_id"), "RefSeq": F.col("g_refseq_ids"),
         "Protein_position": loci.protein_position(F.col("amino_acid_change")), "Codons": F.col("codon_change")}
     return m.select("provider", _tabbed(*[known.get(c, F.lit("")) for c in MAF_COLUMNS]).alias("line"))
 
@@ -314,21 +325,26 @@ def export_portal_studies(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write a study directory per provider that the portal can load, and return its files with their line counts.
 
     ``<out_dir>/<provider>/`` (the name URL-encoded) holds clinical files with their five header rows, the mutation
-    file, copy-number and expression matrices, timelines, case lists, and a descriptor for each data file present.
+    file, copy-number and expression matrices, timelines, case lists, and a descriptor for each data file present. Only
+    data of the samples in the clinical file is written.
     """
     root = output_root(spark, out_dir, "studies")
+    t = Tables(spark, data_dir)
+    clinical = materialize(spark, clinical_samples(spark, data_dir), "clinical-samples")
+    samples = bounded_broadcast(clinical.select("provider", "sample_id"))
     files: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def add(file: str, lines: DataFrame, head: str) -> None:
         files[file] = (lines, lines.select("provider").distinct().withColumn("head", F.lit(head)))
 
-    for kind, table, attributes in (("patient", clinical_patients, PATIENT_ATTRIBUTES), ("sample", clinical_samples, SAMPLE_ATTRIBUTES)):
-        add(f"data_clinical_{kind}.txt", table(spark, data_dir).select("provider", _tabbed(*map(F.col, attributes)).alias("line")), _clinical_head(attributes))
+    for kind, table, attributes in (("patient", clinical_patients(spark, data_dir), PATIENT_ATTRIBUTES), ("sample", clinical, SAMPLE_ATTRIBUTES)):
+        add(f"data_clinical_{kind}.txt", table.select("provider", _tabbed(*map(F.col, attributes)).alias("line")), _clinical_head(attributes))
     for kind, table, last in (("specimen", specimen_timeline, ["sample_id", "site"]), ("treatment", treatment_timeline, ["treatment", "sample_id"])):
         columns = ["patient_id", "start_date", "stop_date", "event_type", *last]
         add(f"data_timeline_{kind}.txt", table(spark, data_dir).select("provider", _tabbed(*map(F.col, columns)).alias("line")), "\t".join(columns).upper() + "\n")
-    add("data_mutations_extended.txt", _mutation_lines(spark, data_dir), "\t".join(MAF_COLUMNS) + "\n")
-    matrices = {"data_cna.txt": materialize(spark, cna_matrix(spark, data_dir), "cna"), "data_mrna_seq.txt": materialize(spark, expression_matrix(spark, data_dir), "expression")}
+    add("data_mutations_extended.txt", _mutation_lines(t, samples), "\t".join(MAF_COLUMNS) + "\n")
+    matrices = {file: materialize(spark, cells.join(samples, ["provider", "sample_id"], "left_semi"), "matrix") for file, cells in (
+        ("data_cna.txt", cna_matrix(spark, data_dir)), ("data_mrna_seq.txt", expression_matrix(spark, data_dir)))}
     files |= {file: _matrix_file(cells) for file, cells in matrices.items()}
 
     lines = heads = None
@@ -351,7 +367,8 @@ def export_portal_studies(spark: SparkSession, data_dir: str, out_dir: str | Non
     meta = meta.withColumn("_data", described).join(present, ["provider", "_data"], "left_semi").unionByName(
         meta.where(F.col("file") == "meta_study.txt").withColumn("_data", described)).drop("_data")
 
-    lists = case_lists(spark, data_dir).select("provider", F.concat(F.lit("case_lists/cases_"), "list_id", F.lit(".txt")).alias("file"), F.concat(
+    members = _data_samples(t).join(samples, ["provider", "sample_id"], "left_semi").unionByName(clinical.select("provider", F.lit("all").alias("list_id"), "sample_id"))
+    lists = _sample_lists(members).select("provider", F.concat(F.lit("case_lists/cases_"), "list_id", F.lit(".txt")).alias("file"), F.concat(
         F.lit("cancer_study_identifier: "), study_id(), F.lit("\nstable_id: "), study_id(), F.lit("_"), "list_id",
         F.lit("\ncase_list_name: "), "list_id", F.lit("\ncase_list_description: "), "size", F.lit(" samples\ncase_list_ids: "), F.array_join("samples", "\t"), F.lit("\n")).alias("head"))
     folder = F.url_encode("provider").alias("folder")
