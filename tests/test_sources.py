@@ -87,3 +87,10 @@ def test_writers(spark, tmp_path):
         "sample_id=S1", "sample_id=S2"]
     writers.write_documents(df, str(tmp_path / "docs"), "sample_id", ["symbol"])
     assert len(_read_parts(str(tmp_path / "docs"))) == 4
+
+
+def test_cells_with_breaks_and_quotes_stay_whole(spark, tmp_path):
+    _write(f"{tmp_path}/a.tsv", 'Field\tb\ta\n#Example\tx\ty\n\t"one\ttwo"\t" three\r\n""four"" "\n\t\t\n')
+    _write(f"{tmp_path}/b.tsv", "a\tc\tb\tb\n#1\t2\t3\t4\n5\n")
+    rows = files.read_named_rows(spark, str(tmp_path)).select(*map(files.named_cell, "abcd"))
+    assert sorted(map(tuple, rows.collect()), key=repr) == [(' three\r\n"four" ', "one\ttwo", None, None), ("5", None, None, None), (None, None, None, None)]

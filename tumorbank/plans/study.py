@@ -312,7 +312,7 @@ def _mutation_lines(t: Tables, samples: DataFrame) -> DataFrame:
     return m.select("provider", _tabbed(*[known.get(c, F.lit("")) for c in MAF_COLUMNS]).alias("line"))
 
 
-def _matrix_file(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def matrix_file(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lines of a gene-by-sample matrix, and its header per provider. Genes have one value per sample at most."""
     samples = cells.groupBy("provider").agg(F.array_sort(F.collect_set("sample_id")).alias("_samples"))
     genes = cells.groupBy("provider", "hugo_symbol", "entrez_gene_id").agg(F.map_from_entries(F.collect_list(F.struct("sample_id", F.col("value").cast("string")))).alias("_values"))
@@ -345,7 +345,7 @@ def export_portal_studies(spark: SparkSession, data_dir: str, out_dir: str | Non
     add("data_mutations_extended.txt", _mutation_lines(t, samples), "\t".join(MAF_COLUMNS) + "\n")
     matrices = {file: materialize(spark, cells.join(samples, ["provider", "sample_id"], "left_semi"), "matrix") for file, cells in (
         ("data_cna.txt", cna_matrix(spark, data_dir)), ("data_mrna_seq.txt", expression_matrix(spark, data_dir)))}
-    files |= {file: _matrix_file(cells) for file, cells in matrices.items()}
+    files |= {file: matrix_file(cells) for file, cells in matrices.items()}
 
     lines = heads = None
     for file, (own, head) in files.items():
