@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +113,51 @@ def test_lists_of_prose_belong_to_the_article(page, text):
     assert html_text.main_text(page, {"ul": -3.0, "ol": -3.0, "li": -3.0, "a": -3.0}) == text
 
 
+WHOLE = [
+    ("<article><p>One</p><div class='related-work'>two</div><p class='search-results'>three</p><div class=notice-board-history>four</div></article>", "One two three four"),
+    ("<article>One two</article><div>so much more text between them than in both</div><article>three</article>", "One two three"),
+    ("<article>Press <button>Save</button> to keep it<div class='wide ad'>Buy</div></article>", "Press Save to keep it"),
+    ("<main><article>One two</article><div class=related-posts>three</div></main>", "One two"),
+    ("<article>" + "<i></i>" * 500 + "One" + "<i></i>" * 500 + "</article>", "One"),
+    ("<article><table><tr><td>One<td>two<tr><th>three</table>four</article>", "One two three four")]
+
+
+@pytest.mark.parametrize("page,text", WHOLE)
+def test_marked_articles_are_kept_whole(page, text):
+    assert html_text.main_text(page, {"div.notice-board-history": -2.0}) == text
+
+
+def test_best_stretch_equals_a_search_over_all():
+    rng = random.Random(3)
+    for _ in range(500):
+        values = [rng.choice([-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 3.0]) for _ in range(rng.randint(0, 12))]
+        spans = [(sum(values[i:j]), -i, -j) for i in range(len(values)) for j in range(i + 1, len(values) + 1)]
+        best = max((s for s, _, _ in spans), default=0.0)
+        start, stop = html_text.best_stretch(values)
+        assert sum(values[start:stop]) == max(best, 0.0) and (start < stop) == (best > 0)
+
+
+def test_learnt_scores_count_by_size():
+    # Prose of 3 words, then 4 words in an element that is more or less typical of menus, then prose of 2 words.
+    page = "<p>a b c</p><menuitem>d e f g</menuitem><p>h i</p>"
+    found = [html_text.main_text(page, {"menuitem": score}) for score in (0.5, -0.5, -3.0)]
+    assert found[:2] == ["a b c d e f g h i"] * 2
+    elements, runs = html_text.read_page(page)
+    worth = [html_text.element_scores(elements, runs, {"menuitem": score})[runs[1].element] for score in (0.5, -0.5, -3.0)]
+    assert worth == [1.0, 0.5, html_text.LINK_SCORE]
+
+
+@pytest.mark.parametrize("unit", ["<tr><td>a b", "<dt>a<dd>b c", "a <b ", '<b "', "<b>x", "<b>x</i>", "<script "])
+def test_unclosed_tags_take_linear_time(unit):
+    def seconds(times: int) -> float:
+        start = time.process_time()
+        html_text.main_text("<table><dl>" + unit * times, {})
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 30 * max(seconds(10_000), 0.02)
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(i, None, page) for i, (page, _) in enumerate(PAGES)] + [(0, "again", "x")], "page_id long, url string, html string")
     found = html_text.extract_text(pages, html_text.fit_elements(pages)).collect()

@@ -2,8 +2,11 @@
 
 A page is a run of words and tags. Words score positive, tags and the words of menus, notices and the like negative,
 and one linear scan finds the contiguous stretch with the highest sum: the article. The scores of elements come from
-labelled pages, those that mark their article as such: an element whose words mostly stand outside of the article
-counts against its words.
+labelled pages, those that mark their article as such: the more of an element's words stand outside of the article, the less
+they count. Whatever a page marks as its article is all kept.
+
+A page is read once from start to end into a list of elements, each knowing the one around it, so that what holds for an element is
+passed down, and words are summed up, in one pass each.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +30,9 @@ LINK_SCORE = -0.1
 SMOOTHING = 20
 
 # Elements whose content is never text, and those that have no content.
-HIDDEN = frozenset("head script style noscript template svg iframe object select button textarea canvas audio video math".split())
+HIDDEN = frozenset("head script style noscript template svg iframe object select textarea canvas audio video math".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr img".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr img".split())
 # Elements that say nothing about their words.
 GENERIC = frozenset("html body div span section table tbody tr td".split())
 # Lists and links, judged by the share of their words that are links.
@@ -43,35 +47,85 @@ ASIDE_NAMES = frozenset(
     "footer header menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related "
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget alert".split())
 
+# What an opening tag ends if left open: elements it can't stand in, unless one of the second kind was opened since.
+ENDS = {
+    "p": ("p", "article main section div table td li dd blockquote body"), "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
+    "td": ("td th", "tr table"), "th": ("td th", "tr table"), "tr": ("tr", "table"), "option": ("option", "select")}
+ENDS = {tag: (ended.split(), around.split()) for tag, (ended, around) in ENDS.items()}
+
+# A tag never runs past the next "<" outside of quotes, so every character is looked at a few times at most.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^<>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+)>|<[!?/][^<>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def element_keys(tag: str, attributes: str) -> tuple[list[str], bool]:
-    """What an element is known by (its tag, and its tag with each class, id or role), and whether it marks the article."""
-    keys, marks = [tag], tag in ("article", "main")
-    if "=" in attributes:
-        for kind, *values in _NAMES.findall(attributes):
-            for name in "".join(values).lower().split():
-                keys.append(f"{tag}.{name}")
-                marks |= name == "articlebody" or kind.lower() == "role" and name in ("main", "article")
-    return keys, marks
+class Kind:
+    """What an element's tag and attributes tell.
+
+    ``keys`` are its tag, and its tag with each class, id and role. ``marks`` tells whether it marks the article, ``aside``
+    whether its tag or one of its names stands for something else, and ``hints`` whether part of a name does.
+    """
+
+    __slots__ = "tag", "keys", "marks", "aside", "hints"
+
+    def __init__(self, tag: str, attributes: str):
+        self.tag, self.keys, self.marks = tag, [tag], tag in ("article", "main")
+        names = []
+        if "=" in attributes:
+            for kind, *values in _NAMES.findall(attributes):
+                for name in "".join(values).lower().split():
+                    names.append(name)
+                    self.marks |= name == "articlebody" or kind.lower() == "role" and name in ("main", "article")
+            self.keys += dict.fromkeys(f"{tag}.{name}" for name in names)
+        self.aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(names)
+        self.hints = self.aside or any(not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", name)) for name in names)
+
+
+class Element:
+    """An element of a page: its kind, the place of the one it stands in, and its keys that no element around it has."""
+
+    __slots__ = "kind", "around", "new"
+
+    def __init__(self, kind: Kind, around: int, new: list[str]):
+        self.kind, self.around, self.new = kind, around, new
+
+
+@dataclass(slots=True)
+class Run:
+    """Text between two tags: its element, the number of tags since the last run, and whether a block began."""
+
+    text: str
+    element: int
+    tags: int
+    block: bool
+    words: int
+
+
+def read_page(page: str) -> tuple[list[Element], list[Run]]:
+    """The elements of a page in order, after one for the page itself, and its visible text."""
+    elements, runs, kinds = [Element(Kind("", ""), 0, [])], [], {}
+    opened, places, known = [0], {}, set()  # open elements, where each tag is among them, and all their keys
+    hidden = tags = at = 0
+    block = True
 
+    def close(depth: int) -> None:
+        nonlocal hidden
+        for i in opened[depth:]:
+            tag = elements[i].kind.tag
+            places[tag].pop()
+            known.difference_update(elements[i].new)
+            hidden -= tag in HIDDEN
+        del opened[depth:]
 
-def is_aside(keys: list[str], whole: bool = False) -> bool:
-    """Whether an element's tag or names stand for something other than the article; with ``whole``, parts of names don't count."""
-    names = [key.partition(".")[2] for key in keys[1:]]
-    return keys[0] in ASIDE or any(part in ASIDE_NAMES for name in names for part in ([name] if whole else re.split(r"[^a-z]+", name)))
+    def last(names: Sequence[str]) -> int:
+        return max((places[name][-1] for name in names if places.get(name)), default=0)
 
+    def add(text: str) -> None:
+        runs.append(Run(text, opened[-1], tags, block, len(text.split())))
 
-def text_runs(page: str) -> Iterator[tuple[str, list[tuple[list[str], bool]], int, bool]]:
-    """Runs of text between tags, with the open elements, the tags since the last run, and whether a block began."""
-    opened: list[tuple[str, tuple[list[str], bool]]] = []
-    hidden, tags, block, at = 0, 0, True, 0
     for found in _TAG.finditer(page):
-        if found.start() > at and not hidden and (text := page[at : found.start()]):
-            yield text, [x for _, x in opened], tags, block
+        if found.start() > at and not hidden:
+            add(page[at : found.start()])
             tags, block = 0, False
         at = found.end()
         tag = (found[3] or "").lower()
@@ -80,116 +134,142 @@ def text_runs(page: str) -> Iterator[tuple[str, list[tuple[list[str], bool]], in
         tags += 1
         block |= tag not in INLINE
         if found[2]:
-            for depth in range(len(opened) - 1, -1, -1):
-                if opened[depth][0] == tag:
-                    hidden -= sum(name in HIDDEN for name, _ in opened[depth:])
-                    del opened[depth:]
-                    break
+            if places.get(tag):
+                close(places[tag][-1])
         elif tag not in VOID and not found[4].endswith("/"):
-            if tag in ("p", "li") and opened and opened[-1][0] == tag:
-                opened.pop()
+            ended, around = ENDS.get(tag, ((), ()))
             if tag == "body":
-                hidden = 0
-                opened.clear()
-            opened.append((tag, element_keys(tag, found[4])))
+                close(1)
+            elif last(ended) > last(around):
+                close(last(ended))
+            if (tag, found[4]) not in kinds:
+                kinds[tag, found[4]] = Kind(tag, found[4])
+            kind = kinds[tag, found[4]]
+            places.setdefault(tag, []).append(len(opened))
+            elements.append(Element(kind, opened[-1], [k for k in kind.keys if k not in known]))
+            opened.append(len(elements) - 1)
+            known.update(kind.keys)
             hidden += tag in HIDDEN
     if at < len(page) and not hidden:
-        yield page[at:], [x for _, x in opened], tags, block
+        add(page[at:])
+    return elements, runs
 
 
-def runs_apart(runs: list[tuple[str, list[tuple[list[str], bool]], int, bool]], scores: dict[str, float]) -> list[bool]:
-    """Which runs of a page stand in an element set apart by its tag, names or scores, such as a form or comments.
+def words_within(elements: list[Element], counts: list[int]) -> list[int]:
+    """From the words directly in each element, those in it or in an element inside of it."""
+    total = list(counts)
+    for i in range(len(elements) - 1, 0, -1):
+        total[elements[i].around] += total[i]
+    return total
 
-    Names such as ``has-sidebar`` or ``comments-open`` also occur on what surrounds the article. The page's body, the
-    marked article and what holds it are therefore never set apart; nor is, inside of it, an element with most of its words
-    that such a name only hints at. Where no article is marked, any element with most of the page's words stays.
+
+def article_parts(elements: list[Element], runs: list[Run], scores: dict[str, float]) -> tuple[list[bool], bool]:
+    """Which elements' own text may belong to the article, and whether the page marks one.
+
+    All that a page marks counts, but for marks inside of comments and the like where there are others. Forms, menus, adverts and
+    comments stand apart, by their tag or by a class, id or role of just that name. Outside of the innermost marks, part of a name is
+    enough, such as ``reader-comments``, or a name whose words mostly stand outside of articles. The page's body and what holds a marked article never stand
+    apart, nor does, by a name at all on pages without marks and by part of one elsewhere, an element with most of the words.
     """
-    words = [len(text.split()) for text, *_ in runs]
-    known = {id(x): x for _, elements, _, _ in runs for x in elements}
-    named = {i: is_aside(keys, whole=True) for i, (keys, _) in known.items()}
-    marked: Counter = Counter()
-    for n, (_, elements, _, _) in zip(words, runs):
-        clear = True
-        for element in elements:
-            clear &= not named[id(element)] or element[0][0] in ("html", "body")
-            if element[1]:
-                marked[clear, id(element)] += n
-    article = max(marked, key=lambda x: (x[0], marked[x]))[1] if marked else None
-    held: Counter = Counter()
-    kept, total = set(), 0
-    for n, (_, elements, _, _) in zip(words, runs):
-        ids = [id(x) for x in elements]
-        if article is None or article in ids:
-            total += n
-            held.update(dict.fromkeys(ids, n))
-            kept.update(ids[: ids.index(article) + 1] if article else ())
-    apart = {}
-    for i, (keys, marks) in known.items():
-        stays = keys[0] in ("html", "body") or i in kept or 2 * held[i] > total and (article is None or not named[i])
-        apart[i] = not stays and (named[i] or not marks and is_aside(keys) or any(scores.get(k, 0.0) < 0 for k in keys[1:]))
-    return [any(apart[id(x)] for x in elements) for _, elements, _, _ in runs]
-
-
-def runs_of_links(runs: list[tuple[str, list[tuple[list[str], bool]], int, bool]]) -> list[bool]:
-    """Which runs stand in a list, or outside of lists in a block, most of whose words are links."""
-    holders, words, links = [], Counter(), Counter()
-    for text, elements, _, _ in runs:
-        lists = [x for x in elements if x[0][0] in LISTS]
-        holder = id(next(iter(lists or [x for x in reversed(elements) if x[0][0] not in INLINE]), None))
-        holders.append(holder)
-        n = len(text.split())
-        words[holder] += n
-        links[holder] += n * any(keys[0] == "a" for keys, _ in elements)
-    return [2 * links[x] > words[x] for x in holders]
+    n = len(elements)
+    kinds = [e.kind for e in elements]
+    clear, marked = [True] * n, []
+    for i, e in enumerate(elements[1:], 1):
+        clear[i] = clear[e.around] and (not kinds[i].aside or kinds[i].tag in ("html", "body"))
+        if kinds[i].marks:
+            marked.append(i)
+    marked = [i for i in marked if clear[i]] or marked
+    holds, own = [False] * n, [0] * n
+    for i in marked:
+        while i and not holds[elements[i].around]:
+            i = elements[i].around
+            holds[i] = True
+    innermost = {i for i in marked if not holds[i]}
+    chosen = set(marked)
+    inside, deep = [not marked] + [False] * (n - 1), [False] * n
+    for i, e in enumerate(elements[1:], 1):
+        inside[i] = inside[e.around] or i in chosen
+        deep[i] = deep[e.around] or i in innermost
+    for run in runs:
+        own[run.element] += run.words * inside[run.element]
+    held = words_within(elements, own)
+    kept = [True] * n
+    for i, e in enumerate(elements[1:], 1):
+        most = 2 * held[i] > held[0]
+        kind = kinds[i]
+        hinted = not deep[i] and not kind.marks and (kind.hints or any(scores.get(k, 0.0) < 0 for k in kind.keys[1:]))
+        apart = kind.aside and not (most and not marked) or hinted and not most
+        kept[i] = kept[e.around] and (kind.tag in ("html", "body") or holds[i] or i in chosen and clear[i] or not apart)
+    return [a and b for a, b in zip(kept, inside)], bool(marked)
+
+
+def element_scores(elements: list[Element], runs: list[Run], scores: dict[str, float]) -> list[float]:
+    """What a word directly in each element counts, on a page that marks no article.
+
+    Words in paragraphs and headings count 1. Those in lists, and in blocks outside of lists, most of whose words are links count
+    ``LINK_SCORE``. Others lose by how much the least typical element around them stands outside of articles: they may count a little less than 0,
+    so that they can't open or close the article but stay where it surrounds them.
+    """
+    n = len(elements)
+    prose, link, holder, least = [False] * n, [False] * n, [0] * n, [0.0] * n
+    for i, e in enumerate(elements[1:], 1):
+        tag, outer = e.kind.tag, holder[e.around]
+        prose[i] = prose[e.around] or tag in PROSE
+        link[i] = link[e.around] or tag == "a"
+        holder[i] = outer if elements[outer].kind.tag in LISTS or tag in INLINE else i
+        least[i] = min(least[e.around], 0.0 if tag in GENERIC or tag in LINKED else scores.get(tag, 0.0))
+    words, links = [0] * n, [0] * n
+    for run in runs:
+        words[holder[run.element]] += run.words
+        links[holder[run.element]] += run.words * link[run.element]
+    return [1.0 if prose[i] else LINK_SCORE if 2 * links[holder[i]] > words[holder[i]] else max(1 + least[i], LINK_SCORE) for i in range(n)]
+
+
+def best_stretch(values: Sequence[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the highest sum, the first and shortest of several; empty if none is above 0."""
+    best = total = 0.0
+    first = start = stop = 0
+    for i, value in enumerate(values):
+        if total <= 0:
+            total, first = 0.0, i
+        total += value
+        if total > best:
+            best, start, stop = total, first, i + 1
+    return start, stop
 
 
 def count_words(page: str) -> Counter:
     """For a page that marks its article: per element key, the words inside (key, True) and outside (key, False)."""
     counts: Counter = Counter()
-    runs = list(text_runs(page))
-    if any(marks for _, elements, _, _ in runs for _, marks in elements):
-        for (text, elements, _, _), apart in zip(runs, runs_apart(runs, {})):
-            inside = any(marks for _, marks in elements) and not apart
-            for key in {k for keys, marks in elements if not marks for k in keys}:
-                counts[key, inside] += len(text.split())
+    elements, runs = read_page(page)
+    kept, marked = article_parts(elements, runs, {})
+    if marked:
+        for inside in (True, False):
+            own = [0] * len(elements)
+            for run in runs:
+                own[run.element] += run.words * (kept[run.element] == inside)
+            for e, n in zip(elements, words_within(elements, own)):
+                if n and not e.kind.marks:
+                    for key in e.new:
+                        counts[key, inside] += n
     return counts
 
 
 def main_text(page: str | None, scores: dict[str, float]) -> str:
     """The article of a page as one line of text; empty for a null page or one without words.
 
-    Words count 1, or -1 outside of the element that a page marks as its article. Where none is marked, words in
-    lists of links and in elements typical of menus count ``LINK_SCORE``: they can't open or close the article but
-    stay where it surrounds them. Words in elements that stand apart, such as forms and comments, count 0 and are left
-    out wherever they are, so that an advert doesn't cut an article in two.
+    Where a page marks its article, only those words count, and tags cost nothing, so that the best stretch holds them all. Text that
+    stands apart, such as forms and comments, counts 0 and is left out wherever it is, so that an advert doesn't cut an article in two.
     """
-    runs = list(text_runs(page or ""))
-    apart = runs_apart(runs, scores)
-    inside = [not out and any(marks for _, marks in elements) for out, (_, elements, _, _) in zip(apart, runs)]
-    marked = any(inside)
-    linked = runs_of_links(runs) if not marked else []
-    best = total = 0.0
-    first = start = stop = 0
-    kept = []
-    for i, (text, elements, tags, _) in enumerate(runs):
-        names = {keys[0] for keys, _ in elements}
-        if apart[i]:
-            score = 0.0
-        elif marked:
-            score = 1.0 if inside[i] else -1.0
-        else:
-            score = 1.0 if names & PROSE or not linked[i] and all(scores.get(name, 0.0) >= 0 for name in names - GENERIC - LINKED) else LINK_SCORE
-        kept.append(not apart[i] and score > -1)
-        total += TAG_SCORE * tags
-        if total <= 0:
-            total, first = 0.0, i
-        total += score * len(text.split())
-        if total > best:
-            best, start, stop = total, first, i + 1
+    elements, runs = read_page(page or "")
+    kept, marked = article_parts(elements, runs, scores)
+    worth = [1.0] * len(elements) if marked else element_scores(elements, runs, scores)
+    values = [x for run in runs for x in (0.0 if marked else TAG_SCORE * run.tags, kept[run.element] * worth[run.element] * run.words)]
+    start, stop = best_stretch(values)
     parts = []
-    for (text, _, _, block), keep in zip(runs[start:stop], kept[start:stop]):
-        parts.append(" " if block or not keep else "")
-        parts.append(html.unescape(text) if keep else "")
+    for run in runs[start // 2 : (stop + 1) // 2]:
+        parts.append(" " if run.block or not kept[run.element] else "")
+        parts.append(html.unescape(run.text) if kept[run.element] else "")
     return " ".join("".join(parts).split())
 
 
