@@ -276,7 +276,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
 def fit_elements(pages: DataFrame, sample: int = SAMPLE_PAGES) -> dict[str, float]:
     """Score per element from at most ``sample`` pages, those whose id hashes lowest: the log of its words inside over outside."""
     chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).withColumnRenamed("page_id", "_id").distinct()
-    rows = pages.join(F.broadcast(chosen), F.col("page_id") == F.col("_id")).select("html")
+    rows = pages.select("page_id", "html").join(F.broadcast(chosen), F.col("page_id") == F.col("_id")).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()

@@ -28,6 +28,8 @@ ORDERS = (1, 2, 3)
 BITS = 13
 SAMPLE_PER_LANGUAGE = 600
 LANDMARKS = 192
+# Of each language, however many there are.
+LEAST_LANDMARKS = 4
 RIDGE = 1e-3
 UNKNOWN = "und"
 BLOCK_ROWS = 512
@@ -81,7 +83,7 @@ class LanguageModel:
             return
         names = np.array(languages)
         rng = np.random.default_rng(seed)
-        share = max(1, landmarks // len(self.languages))
+        share = max(LEAST_LANDMARKS, landmarks // len(self.languages))
         picked = [rng.permutation(np.flatnonzero(names == x))[:share] for x in self.languages]
         self.landmarks = self._scaled(rows[np.concatenate(picked)], STEPS)
         values, vectors = np.linalg.eigh((self.landmarks @ self.landmarks.T).astype(float))
@@ -123,7 +125,7 @@ def fit_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     """
     sample = sample_rows(documents.where(F.col("text").isNotNull()), "doc_id", "lang", per_language)
     sample = sample.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).dropDuplicates(["_id"])
-    texts = documents.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_lang")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_lang")
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

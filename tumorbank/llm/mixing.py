@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tumorbank.llm.columns import set_aside
 from tumorbank.llm.words import WORD_PATTERN
 from tumorbank.sources.tables import read_table
 
@@ -120,12 +121,14 @@ def mixed_documents(documents: DataFrame, weights: DataFrame | None = None, max_
                     seed: int = SEED) -> DataFrame:
     """The mix itself: the rows of ``documents``, each repeated as often as it is drawn, numbered by ``copy``.
 
-    Rows that share a doc_id are all repeated as often as the one drawn most.
+    Rows that share a doc_id are all repeated as often as the one drawn most. All columns stay; if one is named ``copy``, the copies have
+    no number.
     """
     drawn = mix_sources(documents, weights, max_repeats, seed).where(F.col("copies") > 0).select(F.col("doc_id").alias("_id"), "copies")
     drawn = drawn.groupBy("_id").agg(F.max("copies").alias("copies"))
-    rows = documents.join(drawn, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
+    rows, own = set_aside(documents, ("doc_id",))
+    rows = rows.join(drawn, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return rows.select(*(own if "copy" in own else own | {"copy": F.col("copy")}).values())
 
 
 def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,7 +178,7 @@ class QualityModel:
 def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Fit on at most ``per_label`` labelled documents of each quality; only their statistics reach the driver."""
     sample = sample_rows(labels, "doc_id", "quality", per_label).withColumnRenamed("doc_id", "_id").dropDuplicates(["_id"])
-    texts = documents.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "quality")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "quality")
 
     def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

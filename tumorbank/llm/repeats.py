@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tumorbank.llm.columns import set_aside
 from tumorbank.llm.words import Piece, span_keys, text_pieces, window_starts
 from tumorbank.operators.dims import bounded_broadcast
 from tumorbank.sources.outputs import materialize
@@ -171,12 +172,13 @@ def repeated_stretches(documents: DataFrame, size: int = WINDOW) -> DataFrame:
 def remove_repeats(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     """``documents`` without the words of any window of ``size`` words that a document with a smaller id holds too.
 
-    All columns stay; ``n_words`` and ``n_removed`` are added or replaced. Windows are judged on the given texts. A
+    All columns stay, but ``n_words`` and ``n_removed`` are added or replaced. Windows are judged on the given texts. A
     removed word goes with the white space after it, the rest of a text is unchanged. Null texts stay null and have no
     words. Rows without an id are neither changed nor compared; rows that share an id don't count as repeats of each
     other.
     """
-    names = [c for c in documents.columns if c not in ("n_words", "n_removed", "_row", "_spans")]
+    documents, own = set_aside(documents.drop("n_words", "n_removed"), ("doc_id", "text"))
+    names = documents.columns
     rows = documents.select(*names, F.xxhash64("text").alias("_row"))
     spans = repeated_stretches(rows.select(F.col("doc_id").cast("long"), "text", "_row"), size)
     spans = spans.groupBy("doc_id", "_row").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
@@ -221,7 +223,7 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, *counts], [*names, "n_words", "n_removed"])
 
     schema = StructType([*documents.select(*names).schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return rows.mapInArrow(clean, schema)
+    return rows.mapInArrow(clean, schema).select(*own.values(), "n_words", "n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

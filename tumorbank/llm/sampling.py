@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,12 +14,9 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
 def sample_rows(labelled: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of each value of ``label``, those whose key hashes lowest.
 
-    Only key and label travel; callers join the texts of the sampled keys afterwards. The labels must be few:
-    they are listed on the driver to take each one's share with a distributed top-k.
+    Only key and label are read; callers join the texts of the sampled keys afterwards. One scan serves all labels, and no task passes
+    more than ``per_label`` rows of a label on.
     """
     rows = labelled.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
-    found = None
-    for (value,) in sorted(rows.select(label).distinct().collect()):
-        part = rows.where(F.col(label) == F.lit(value)).orderBy(F.xxhash64(key), key).limit(per_label)
-        found = part if found is None else found.unionByName(part)
-    return rows.limit(0) if found is None else found
+    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
+    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_label).drop("_place")

@@ -114,7 +114,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = SAMPL
     """
     sample = sample_rows(labels.where(F.col("toxic").isin(0, 1)), "doc_id", "toxic", per_label)
     sample = sample.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic")).dropDuplicates(["_id"])
-    texts = documents.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_toxic")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_toxic")
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BITS), np.int64)
