@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tumorbank.session import scratch_path
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
 def output_root(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """``out_dir`` when given, else a new folder for ``name`` under the shared checkpoint folder."""
     return out_dir.rstrip("/") if out_dir else scratch_path(spark, name)
@@ -35,5 +40,24 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     point is a plain Parquet scan, cheap to recompute after a lost executor.
     """
     path = scratch_path(spark, name)
+    if (made := _temporary.get()) is not None:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes inside of this context when it ends.
+
+    For jobs that write their result before the end. DataFrames that read those tables can't be used after it.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
