@@ -6,7 +6,7 @@ import pyarrow as pa
 from corpus_pipeline import known_language
 from pyspark.sql import functions as F
 from tests.llm.corpora import SCHEMA, WORDS, corpus, prose
-from tumorbank.llm import language, quality, toxicity
+from tumorbank.llm import language, quality, sampling, toxicity
 
 
 def test_language_of_unseen_texts(spark):
@@ -134,3 +134,12 @@ def test_quality_without_labels_keeps_to_the_base_rules(spark):
     documents = spark.createDataFrame(corpus(), SCHEMA)
     judged = quality.score_quality(documents, quality.fit_quality(documents, spark.createDataFrame([], "doc_id long, quality int"))).collect()
     assert all(r.kept != r.base_failed for r in judged)
+
+
+def test_samples_hold_the_lowest_hashes_of_each_label(spark):
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 10 == 0, "rare").when(F.col("id") < 29_990, "common").alias("label"))
+    found = sampling.sample_rows(rows, "id", "label", 50).collect()
+    for label in ("rare", "common"):
+        lowest = rows.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(50).collect()
+        assert sorted(r.id for r in found if r.label == label) == sorted(r.id for r in lowest)
+    assert len(found) == 100
