@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tumorbank.plans import catalogue, catalogue_sql, genomics, genomics_sql, scoring, scoring_sql, vocabulary
 from tumorbank.plans import lineage, literature, literature_sql, maintenance, maintenance_sql, study, study_sql
-from tumorbank.plans import treatments, vocabulary_sql
+from tumorbank.plans import publishing, submissions, submissions_sql, treatments, vocabulary_sql
 from tumorbank.streaming import fact_append, gene_counts, registry_check
 
 CHECKED = {
@@ -17,6 +17,8 @@ CHECKED = {
     "locate_band_ranges": (genomics.locate_band_ranges, genomics_sql.LOCATE_BAND_RANGES_SQL),
     "locate_protein_changes": (genomics.locate_protein_changes, genomics_sql.LOCATE_PROTEIN_CHANGES_SQL),
     "nearest_collection": (treatments.nearest_collection, study_sql.NEAREST_COLLECTION_SQL),
+    "check_submissions": (submissions.check_submissions, submissions_sql.CHECK_SUBMISSIONS_SQL),
+    "export_sample_vcfs": (publishing.export_sample_vcfs, submissions_sql.EXPORT_SAMPLE_VCFS_SQL),
     "dose_summary": (treatments.dose_summary, study_sql.DOSE_SUMMARY_SQL),
     "metadata_score": (scoring.metadata_score, scoring_sql.METADATA_SCORE_SQL),
     "score_history": (scoring.score_history, scoring_sql.SCORE_HISTORY_SQL),
