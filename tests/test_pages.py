@@ -68,16 +68,7 @@ def test_image_rows(spark):
         ("M1", "S1", "s1", "Ki67", "low", "https://site/img/s.jpg")]
 
 
-GALLERY = """<div class="row histo_images"><h4>Tumor ID018, Passage: P2N1, Magnification: 20x</h4>
-<a class="histo_image_for_zoom" href="/img/1.jpg">x</a><h4>Passage: P5, Magnification: 4x</h4>
-<a class="histo_image_for_zoom" href="https://cdn.example/2.jpg">y</a></div>"""
-
-
-def test_captioned_and_filed_images(spark):
-    pages = spark.createDataFrame([("M1", GALLERY), ("M2", "<p>none</p>")], "model_id string, html string")
-    got = [(r["model_id"], r["URL"], r["passage"], r["magnification"])
-           for r in ops.captioned_images(pages, ("model_id",), "https://site").collect()]
-    assert got == [("M1", "https://site/img/1.jpg", "P2", "20x"), ("M1", "https://cdn.example/2.jpg", "P5", "4x")]
+def test_filed_images(spark):
     images = spark.createDataFrame([("M1", "https://site/a/1.jpg?x=2", "Xenograft", "Tumour at P10, 20x"), ("M1", "2.jpg", "patient", "P1"), ("M2", "c.png", "xenograft", None)],
                                    "model_id string, url string, sample_type string, caption string")
     files = sorted((r["model_id"], r["passage"], r["path"]) for r in ops.filed_images(images).collect())

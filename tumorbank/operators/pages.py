@@ -152,24 +152,6 @@ def image_rows(records: DataFrame, images: dict[str, str | None], keys: Sequence
     return found.select(*keys, "sample_type", "stain", "_image.magnification", F.when(at.contains("://"), at).otherwise(F.concat(F.lit(base_url), at)).alias("url"))
 
 
-def captioned_images(pages: DataFrame, keys: Sequence[str] = ("url",), base_url: str = "") -> DataFrame:
-    """Images of a page's histology gallery paired with their captions, in order: (keys, URL, description,
-    sample_type, passage, magnification). Passage and magnification are read from the caption
-    (``Passage: P2N1, Magnification: 20x``); the ``N`` part of a passage is dropped."""
-    links = F.regexp_extract_all(F.col("html"), F.lit(r'(?s)<a[^>]*class="histo_image_for_zoom"[^>]*href="([^"]*)"'),
-                                 1)
-    heads = F.regexp_extract_all(F.col("html"), F.lit(r"(?s)<h4[^>]*>(.*?)</h4>"), 1)
-    z = pages.select(*keys, F.posexplode(F.arrays_zip(links.alias("href"), heads.alias("head"))).alias("_i", "_z"))
-    caption = text_of(F.col("_z.head"))
-    passage = F.regexp_replace(F.regexp_extract(caption, r"Passage:\s*([^,]*),", 1), r"N\d*", "")
-    mag = F.regexp_extract(caption, r"Magnification:\s*(.*)$", 1)
-    href = unescape(F.col("_z.href"))
-    url = F.when(href.rlike(r"^[a-z]+://"), href).otherwise(F.concat(F.lit(base_url), href))
-    return z.where(F.col("_z.href").isNotNull()).select(
-        *keys, url.alias("URL"), caption.alias("description"), F.lit("pdx").alias("sample_type"),
-        F.trim(passage).alias("passage"), F.trim(mag).alias("magnification"))
-
-
 def filed_images(images: DataFrame, folder: str = "images") -> DataFrame:
     """Where to file the xenograft images of ``images`` (``model_id``, ``url``, ``sample_type``, ``caption``).
 
