@@ -53,6 +53,39 @@ def test_count_tree_finds_every_link_in_a_large_group():
     assert 1 < len(set(label)) < len(sets)
 
 
+def test_linked_sets_share_one_of_their_rarest_shingles():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    counts = rng.integers(0, 9, 1 << jaccard.COUNTER_BITS)
+    for _ in range(300):
+        base = rng.integers(0, 1 << 63, rng.integers(1, 80)).astype(np.uint64) * np.uint64(2)
+        other = np.unique(np.concatenate((base[rng.random(len(base)) < 0.9], rng.integers(0, 1 << 63, len(base) // 12).astype(np.uint64))))
+        base = np.unique(base)
+        common = len(np.intersect1d(base, other))
+        if common and common >= 0.75 * (len(base) + len(other) - common):
+            assert len(np.intersect1d(jaccard.rarest_shingles(base, counts), jaccard.rarest_shingles(other, counts)))
+
+
+def test_documents_of_one_template_part_into_small_trees(spark, monkeypatch):
+    import random
+
+    from tests.llm.corpora import edited, prose
+
+    monkeypatch.setattr(jaccard, "BLOCK", 20)
+    rng = random.Random(5)
+    template = prose(rng, 120)
+    rows = [(i, f"{template} {prose(rng, 90)}", "xx", "s0") for i in range(150)]
+    rows += [(150 + i, edited(rng, rows[i % 7][1], 0.01), "xx", "s0") for i in range(30)]
+    met = []
+    compare = jaccard.split_trees
+    monkeypatch.setattr(jaccard, "split_trees", lambda sets: met.append(compare(sets)) or met[-1])
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == linked(rows)
+    assert len(met) == 1
+    assert met[0].groupBy("component").count().agg(F.max("count")).first()[0] < 15
+
+
 def without_repeats(rows, size=50):
     words = {i: WORDS.findall(t or "") for i, t, *_ in rows if i is not None}
     first = {}

@@ -7,6 +7,9 @@ at once. Pairs that survive the bound are compared exactly.
 With so many dimensions, boxes over a whole corpus would all overlap. Documents are therefore dealt out first: equal
 sets stand for each other, and each tree holds only documents connected by common minima of several hash functions.
 A pair at the threshold misses all common minima with a chance of about 2 in 10 million.
+
+Documents made from one template connect that way although few of them are similar enough to link. Large trees are
+therefore split once more, by the rarest shingles of each document: two sets that link always share one of those.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ GROUPS = 64
 LEAF = 32
 FANOUT = 8
 BLOCK = 2_048
+COUNTER_BITS = 18
 
 _RNG = np.random.default_rng(11)
 _FACTORS = (_RNG.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -96,6 +100,7 @@ def link_sets(sets: list[np.ndarray], similarity: float = SIMILARITY) -> np.ndar
     """For each set, the first one of those it is connected with by links of at least ``similarity``."""
     joined = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
+    points = np.stack([np.bincount((s >> np.uint64(7)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets]).astype(np.int32)
 
     def compare(one: int, others: np.ndarray) -> None:
         """Link a set with those of the others that are similar enough."""
@@ -107,23 +112,17 @@ def link_sets(sets: list[np.ndarray], similarity: float = SIMILARITY) -> np.ndar
             linked = np.append(linked, joined[one])
             joined[np.isin(joined, linked)] = linked.min()
 
-    def similar_size(one: int, others: np.ndarray) -> np.ndarray:
-        return others[(sizes[others] >= similarity * sizes[one] - 1e-9) & (sizes[one] >= similarity * sizes[others] - 1e-9)]
-
-    if len(sets) <= 4:
-        for i in range(len(sets) - 1):
-            others = similar_size(i, np.arange(i + 1, len(sets)))
-            if len(others):
-                compare(i, others)
-        return joined
-
     # The first set is often the one that the others were copied from: linking it first spares most other comparisons.
-    others = similar_size(0, np.arange(1, len(sets)))
-    for at in range(0, len(others), BLOCK):
-        compare(0, others[at : at + BLOCK])
+    for at in range(1, len(sets), BLOCK):
+        others = np.arange(at, min(at + BLOCK, len(sets)))
+        shared = np.minimum(points[0], points[others]).sum(1)
+        others = others[shared * (1 + similarity) >= similarity * (sizes[0] + sizes[others]) - 1e-6]
+        if len(others):
+            compare(0, others)
+    if not joined.any():
+        return joined
     order = np.lexsort((sizes, np.array([s[0] for s in sets])))
-    vectors = np.stack([np.bincount((sets[i] >> np.uint64(7)).astype(np.int64) % GROUPS, minlength=GROUPS) for i in order]).astype(np.int32)
-    ordered = sizes[order]
+    vectors, ordered = points[order], sizes[order]
     for a, b in CountTree(vectors, ordered).leaf_pairs(similarity):
         left, right = np.arange(a * LEAF, min((a + 1) * LEAF, len(sets))), np.arange(b * LEAF, min((b + 1) * LEAF, len(sets)))
         if len(np.unique(joined[order[np.concatenate((left, right))]])) == 1:
@@ -176,6 +175,58 @@ def _link_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle()
 
 
+def _hub_links(keys: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` from each document (``first``) to the smallest one that it shares a key (``band``) with."""
+    hubs = keys.groupBy("band").agg(F.min("first").alias("hub"), F.max("first").alias("last")).where(F.col("hub") < F.col("last"))
+    return keys.join(hubs, "band").where(F.col("first") > F.col("hub")).select(F.col("first").alias("a"), F.col("hub").alias("b"))
+
+
+def _shingle_slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def rarest_shingles(keys: np.ndarray, counts: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """So many of a set's shingles, rarest first, that any set linked with it shares one of its own rarest with them.
+
+    A linked set misses at most a ``1 - similarity`` share of the shingles, so one more than that is enough, provided that
+    all sets are put in the same order. ``counts`` only makes the order a good one.
+    """
+    order = np.lexsort((keys, counts[_shingle_slots(keys)]))
+    return keys[order[: len(keys) - int(np.ceil(similarity * len(keys) - 1e-9)) + 1]]
+
+
+def split_trees(sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the documents of ``sets`` (``doc_id``, ``component``, ``keys``) that may still link, in smaller trees.
+
+    Documents stay together if they are connected by common rare shingles. How often a shingle occurs is counted over all
+    of ``sets``, in a table of fixed size that shingles share.
+    """
+    spark = sets.sparkSession
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for keys in batch.column(0).to_pylist():
+                total += np.bincount(_shingle_slots(np.frombuffer(keys, np.uint64)), minlength=len(total))
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    found = sets.select("keys").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    shared = spark.sparkContext.broadcast(counts)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # The tree is part of the key, so that documents of two trees never meet.
+            trees = mix(batch.column(1).to_numpy().astype(np.uint64))
+            own = [mix(rarest_shingles(np.frombuffer(keys, np.uint64), shared.value) ^ tree) for tree, keys in zip(trees, batch.column(2).to_pylist())]
+            docs = np.repeat(batch.column(0).to_numpy(), [len(keys) for keys in own])
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.concatenate(own or [np.zeros(0, np.uint64)]).view(np.int64))], ["first", "band"])
+
+    return connected_components(_hub_links(sets.select("doc_id", "component", "keys").mapInArrow(rare, "first long, band long")))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``documents`` (``doc_id``, ``text``).
 
@@ -191,24 +242,29 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = materialize(spark, linkable.groupBy(*same_set).agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands")), "distinct-sets")
 
-    keys = classes.select("first", F.explode("bands").alias("band"))
-    hubs = keys.groupBy("band").agg(F.min("first").alias("hub"), F.max("first").alias("last")).where(F.col("hub") < F.col("last"))
-    near = keys.join(hubs, "band").where(F.col("first") > F.col("hub")).select(F.col("first").alias("a"), F.col("hub").alias("b"))
-    trees = connected_components(near)
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [x.tobytes() for piece in text_pieces(batch.column(1)) for x in shingle_sets(piece)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary())], ["doc_id", "keys"])
+
+    def sets_of(members: DataFrame) -> DataFrame:
+        chosen = documents.join(bounded_broadcast(members.select("doc_id")), "doc_id", "left_semi")
+        return chosen.mapInArrow(sets, "doc_id long, keys binary").where(F.length("keys") > 0)
+
+    trees = connected_components(_hub_links(classes.select("first", F.explode("bands").alias("band"))))
+    large = bounded_broadcast(trees.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 2 * BLOCK).select("component"))
+    held = materialize(spark, trees.join(large, "component", "left_semi").select(F.col("node").alias("doc_id"), "component"), "large-trees")
+    if not held.isEmpty():
+        smaller = split_trees(materialize(spark, sets_of(held).join(held, "doc_id"), "large-tree-sets"))
+        trees = trees.join(large, "component", "left_anti").select("node", "component").unionByName(smaller)
     # A tree of many documents is joined in blocks: each two blocks meet in one task.
     blocks = trees.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).alias("blocks")).where(F.col("blocks") > 2)
     trees = trees.join(blocks, "component", "left").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, F.col("block")).alias("low"), F.greatest(i, F.col("block")).alias("high")))
     meets = F.when(F.col("blocks").isNull(), F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")))).otherwise(F.filter(meets, lambda m: m["low"] < m["high"]))
     trees = materialize(spark, trees.select("node", "component", meets.alias("meets")), "trees")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [x.tobytes() for piece in text_pieces(batch.column(1)) for x in shingle_sets(piece)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary())], ["doc_id", "keys"])
-
     members = trees.select(F.col("node").alias("doc_id"), "component", "meets")
-    texts = documents.join(bounded_broadcast(members.select("doc_id")), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, keys binary").where(F.length("keys") > 0)
+    texts = sets_of(members)
     dealt = texts.join(members, "doc_id").select(F.explode("meets").alias("meet"), "component", "doc_id", "keys")
     dealt = dealt.select(F.struct("component", "meet.low", "meet.high").alias("tree"), "doc_id", "keys").select(F.to_json("tree").alias("tree"), "doc_id", "keys")
     links = dealt.repartition("tree").sortWithinPartitions("tree", "doc_id").mapInArrow(_link_trees, "a long, b long")
