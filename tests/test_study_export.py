@@ -87,3 +87,26 @@ def test_template_sheets_hold_current_rows(spark, data_root, tmp_path):
             written += [(r.provider, dict(zip(rows[0], x))["comments"]) for x in rows[5:]]
     current = current_sheet(Tables(spark, source).cell_model.where(F.trim("model_id") != ""), "cell_model").collect()
     assert sorted(written) == sorted((r.provider, r.comments or "") for r in current)
+
+
+def test_template_sheets_take_their_annotations_from_templates(spark, data_root, tmp_path):
+    import csv
+
+    from tumorbank.plans import maintenance
+
+    templates = tmp_path / "templates"
+    templates.mkdir()
+    for sheet in maintenance.PUBLISHED_SHEETS:
+        key = "patient_id" if sheet.startswith("patient") else "model_id"
+        (templates / f"metadata_template-{sheet}.tsv").write_text(
+            f'Field\t{key}\n#Description\t"The ""id"",\nas given"\n#Example\tX-1\n#Format Requirements\t\n#Essential?\tyes\n')
+    maintenance.publish_template_sheets(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "out"), str(templates))
+    files = sorted((tmp_path / "out").glob("*/*.tsv"))
+    assert files
+    for path in files:
+        with open(path, newline="") as f:
+            rows = list(csv.reader(f, delimiter="\t"))
+        at = rows[0].index("patient_id" if "metadata-patient" in path.name else "model_id")
+        assert [r[at] for r in rows[1:5]] == ['The "id",\nas given', "X-1", "", "yes"]
+        other = next(i for i in range(1, len(rows[0])) if i != at)
+        assert rows[1][other] == rows[0][other].replace("_", " ").capitalize()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tumorbank.operators import treatments as ops
 from tumorbank.plans import genomics, maintenance, treatments
 
@@ -55,3 +57,24 @@ def test_every_sample_gets_the_markers_it_lacks(spark, data_root):
     given = spark.createDataFrame([(provider, sample, "MSI")], "provider string, sample_id string, marker_name string")
     rows = maintenance.complete_markers(spark, folder, given).where("table = 'immunemarker'").select("provider", "sample_id", "marker_name").distinct().collect()
     assert {tuple(r) for r in rows} == {(*s, m) for s in samples for m in maintenance.REQUIRED_MARKERS} - {(provider, sample, "MSI")}
+
+
+def test_sample_totals_hold_values_of_any_size(spark):
+    import math
+    import random
+
+    from tumorbank.plans.genomics import sample_totals
+
+    rng = random.Random(4)
+    values = {"mixed": [rng.uniform(0, 9) * 10.0 ** rng.randint(-20, 20) for _ in range(300)], "small": [3e-15, 4e-15], "huge": [1e300, 2e300, 1.0],
+              "zero": [0.0, -0.0], "tiny": [5e-324], "signed": [-2.5, 1.25, 1e17, -1e17], "inf": [1.0, math.inf], "nan": [1.0, math.nan], "null": [None]}
+    rows = [("P", name, "a", v) for name, own in values.items() for v in own]
+    totals = []
+    for _ in range(2):
+        rng.shuffle(rows)
+        df = spark.createDataFrame(rows, "provider string, sample_id string, platform_id string, v double").repartition(rng.randint(2, 9))
+        totals.append({r.sample_id: r._total for r in sample_totals(df, "v").collect()})
+    assert repr(sorted(totals[0].items())) == repr(sorted(totals[1].items()))
+    assert math.isnan(totals[0].pop("nan"))
+    for name, total in totals[0].items():
+        assert total == pytest.approx(math.fsum(v or 0.0 for v in values[name]), rel=1e-14, abs=1e-320)

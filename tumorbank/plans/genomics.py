@@ -263,12 +263,22 @@ def append_new_mutation_samples(spark: SparkSession, data_dir: str, old_suffix:
 _SAMPLE = ["provider", "sample_id", "platform_id"]
 
 
-def _per_sample_total(rows: DataFrame, measure: str) -> DataFrame:
-    """Sum of ``measure`` per (provider, sample_id, platform_id), partially aggregated before the shuffle.
+def sample_totals(rows: DataFrame, measure: str) -> DataFrame:
+    """Sum of ``measure`` per (provider, sample_id, platform_id) as ``_total``, partially aggregated before the shuffle.
 
-    Summed as decimals, whose sum doesn't depend on the order of rows.
+    The sum doesn't depend on the order of rows: values are summed as decimals, apart by magnitude (steps of 2^30), so
+    that very large and very small ones keep their digits, and the few sums are added from the smallest up. A value that
+    isn't finite makes the total so.
     """
-    return rows.groupBy(*_SAMPLE).agg(F.sum(F.col(measure).cast("decimal(28,12)")).cast("double").alias("_total"))
+    value = F.col(measure)
+    finite = F.abs(value) < F.lit(float("inf"))
+    step = F.when(finite & (value != 0), F.greatest(F.floor(F.log2(F.abs(value)) / 30), F.lit(-34))).otherwise(F.lit(0))
+    scaled = F.when(finite, value / F.pow(F.lit(2.0), step * 30)).cast("decimal(38,20)")
+    sums = rows.groupBy(*_SAMPLE, step.cast("int").alias("_step")).agg(
+        F.sum(scaled).cast("double").alias("_sum"), F.sum(F.when(~finite, value)).alias("_odd"))
+    ordered = F.array_sort(F.collect_list(F.struct("_step", F.coalesce("_sum", F.lit(0.0)).alias("_sum"))))
+    total = F.aggregate(ordered, F.lit(0.0), lambda acc, s: acc + s["_sum"] * F.pow(F.lit(2.0), s["_step"] * 30))
+    return sums.groupBy(*_SAMPLE).agg(F.coalesce(F.sum("_odd"), total).alias("_total"))
 
 
 def fpkm_to_tpm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +289,7 @@ def fpkm_to_tpm(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     e = distinct_rows(Tables(spark, data_dir).expression, [*_SAMPLE, "symbol", "rnaseq_fpkm"]).where(
         F.col("rnaseq_fpkm").isNotNull())
-    j = e.join(_per_sample_total(e, "rnaseq_fpkm"), _SAMPLE)
+    j = e.join(sample_totals(e, "rnaseq_fpkm"), _SAMPLE)
     tpm = F.when(F.col("_total") != 0, F.col("rnaseq_fpkm") * F.lit(1_000_000.0) / F.col("_total"))
     return j.select("source_file", "line_no", *_SAMPLE, "symbol", "rnaseq_fpkm", tpm.alias("tpm"))
 
@@ -288,7 +298,7 @@ def rescale_tpm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered TPM rescaled by the sample total, tpm × Σ tpm / 10⁶, rounded half to even at 2 decimals."""
     e = distinct_rows(Tables(spark, data_dir).expression, [*_SAMPLE, "rnaseq_tpm"]).where(
         F.col("rnaseq_tpm").isNotNull())
-    j = e.join(_per_sample_total(e, "rnaseq_tpm"), _SAMPLE)
+    j = e.join(sample_totals(e, "rnaseq_tpm"), _SAMPLE)
     value = F.bround(F.col("rnaseq_tpm") * F.col("_total") / F.lit(1_000_000.0), 2)
     return j.select("source_file", "line_no", *_SAMPLE, "rnaseq_tpm", value.alias("value"))
 
