@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,40 @@ def classify_drugs(drugs: DataFrame, rules: DataFrame) -> DataFrame:
     return drugs.join(best.select("drug", "class"), "drug", "left").select("drug", F.coalesce("class", F.lit("Not classified")).alias("treatment_class"))
 
 
+# Words in the text of a drug's ontology term that tell its class; a whole text must equal the keyword where ``whole`` is set.
+TERM_KEYWORDS = [
+    ("kinase inhibitor", "Targeted therapy", False), ("targeted therapy", "Targeted therapy", False), ("hormone", "Hormone therapy", False),
+    ("aromatase inhibitor", "Hormone therapy", False), ("immunotherapy", "Immunotherapy", False), ("checkpoint inhibitor", "Immunotherapy", False),
+    ("chemotherapy", "Chemotherapy", True), ("antineoplastic agent", "Chemotherapy", True), ("radiation", "Radiation therapy", False),
+]
+# Where a drug's texts hold keywords of several classes, the earliest class here counts.
+KEYWORD_PRIORITY = ("Targeted therapy", "Hormone therapy", "Immunotherapy", "Chemotherapy", "Radiation therapy")
+
+
+def classify_by_lists(drugs: DataFrame, lists: DataFrame, terms: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Class of each lower-cased ``drug`` by curated lists, else by the texts of its ontology term: (drug, treatment_class, decided_by).
+
+    ``lists`` has (name, class), ``terms`` has (name, text) with any number of texts a name, and ``keywords`` has (keyword, class, whole). Case and
+    outer spaces don't count. A drug on several lists takes the earliest class of ``CLASS_PRIORITY``, one with several keywords that of
+    ``KEYWORD_PRIORITY``; classes outside of those come last, by name. Drugs that neither decides are left out.
+    """
+    def place(order: Sequence[str]) -> Column:
+        at = F.array_position(F.array(*map(F.lit, order)), F.col("class"))
+        return F.struct(F.when(at > 0, at).otherwise(F.lit(len(order) + 1)), F.col("class"))
+
+    name, text = F.lower(F.trim("name")).alias("drug"), F.lower(F.trim("text")).alias("text")
+    listed = lists.where(F.col("class").isNotNull()).groupBy(name).agg(F.min_by("class", place(CLASS_PRIORITY)).alias("listed"))
+    known = keywords.select(F.lower(F.trim("keyword")).alias("keyword"), "class", F.coalesce("whole", F.lit(False)).alias("whole")).where("keyword <> '' and class is not null")
+    lengths = F.array(*[F.lit(n) for (n,) in sorted(known.where("not whole").select(F.length("keyword")).distinct().collect())]).cast("array<int>")
+    texts = terms.select(name, text).where(F.col("text").isNotNull()).join(drugs.select("drug"), "drug", "left_semi")
+    parts = texts.select("drug", F.lit(True).alias("whole"), F.col("text").alias("keyword")).unionByName(
+        texts.select("drug", F.lit(False).alias("whole"), F.explode(substrings(F.col("text"), lengths)).alias("keyword")))
+    told = parts.join(bounded_broadcast(known, 100_000), ["keyword", "whole"]).groupBy("drug").agg(F.min_by("class", place(KEYWORD_PRIORITY)).alias("told"))
+    found = drugs.select("drug").join(bounded_broadcast(listed), "drug", "left").join(told, "drug", "left")
+    by = F.when(F.col("listed").isNotNull(), F.lit("list")).otherwise(F.lit("term"))
+    return found.select("drug", F.coalesce("listed", "told").alias("treatment_class"), by.alias("decided_by")).where(F.col("treatment_class").isNotNull())
+
+
 def regimen_types(regimens: DataFrame, drug_types: DataFrame) -> DataFrame:
     """Type of each regimen from the types of its known components, in order; collapsed when all agree."""
     exploded = regimens.select("treatment_name", F.posexplode(components("treatment_name")).alias("pos", "drug"))

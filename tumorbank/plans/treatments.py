@@ -32,9 +32,21 @@ def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select(F.explode(ops.components("treatment_name")).alias("drug")).distinct()
 
 
-def classify_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Treatment class of every drug in the regimens, by the default stem and keyword rules."""
-    return ops.classify_drugs(_vocabulary(spark, data_dir), ops.drug_rules(spark))
+def classify_drugs(spark: SparkSession, data_dir: str, lists: DataFrame | None = None, terms: DataFrame | None = None, keywords: DataFrame | None = None) -> DataFrame:
+    """Treatment class of every drug in the regimens, and what decided it: a curated ``list``, its ontology ``term`` or its ``name``.
+
+    ``lists``, ``terms`` and ``keywords`` are those of :func:`~tumorbank.operators.treatments.classify_by_lists`. Drugs that they don't decide, or
+    all if none are given, are classed by the stems of their names.
+    """
+    drugs = _vocabulary(spark, data_dir)
+    by_name = ops.classify_drugs(drugs, ops.drug_rules(spark))
+    if lists is None and terms is None:
+        return by_name.withColumn("decided_by", F.lit("name"))
+    lists = spark.createDataFrame([], "name string, class string") if lists is None else lists
+    terms = spark.createDataFrame([], "name string, text string") if terms is None else terms
+    keywords = spark.createDataFrame(ops.TERM_KEYWORDS, "keyword string, class string, whole boolean") if keywords is None else keywords
+    decided = ops.classify_by_lists(drugs, lists, terms, keywords)
+    return decided.unionByName(by_name.join(decided, "drug", "left_anti").withColumn("decided_by", F.lit("name")))
 
 
 def regimens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A landed table is read with the file stream source, which records every file it has processed in the query's
 checkpoint. Rows are told apart by ``(source_file, line_no)``: a batch is compared with what the store holds of the same
-source files, so a re-landed line is never stored twice and the stream keeps no state that grows with the store. Each micro-batch is written to its own ``_batch=<id>``
+source files, so a re-landed line is never stored twice and the stream keeps no state that grows with the store. A manifest beside the
+store (``<store>_files``) says which batches hold a source file, so that only those are read. Each micro-batch is written to its own ``_batch=<id>``
 folder with overwrite, which makes a replayed batch (after a failure between write and commit) idempotent.
 """
 
@@ -58,11 +59,15 @@ def land_stream(spark: SparkSession, stream: DataFrame, store: str, checkpoint:
         if _exists(spark, store):
             # A replayed batch must not be compared with its own first attempt.
             schema = StructType([*batch.schema, StructField("_batch", LongType())])
-            earlier = spark.read.schema(schema).parquet(store).where(F.col("_batch") != batch_id).select(*key)
-            earlier = earlier.join(bounded_broadcast(batch.select("source_file").distinct()), "source_file", "left_semi")
-            batch = batch.join(earlier, list(key), "left_anti")
+            files = bounded_broadcast(batch.select("source_file").distinct())
+            manifest = spark.read.schema("source_file string, _batch long").parquet(f"{store}_files").where(F.col("_batch") != batch_id)
+            same = [number for (number,) in manifest.join(files, "source_file", "left_semi").select("_batch").distinct().collect()]
+            if same:  # only those batches' folders are read
+                earlier = spark.read.schema(schema).parquet(store).where(F.col("_batch").isin(*same)).select(*key)
+                batch = batch.join(earlier.join(files, "source_file", "left_semi"), list(key), "left_anti")
         batch.persist()
         try:
+            batch.select("source_file").distinct().write.mode("overwrite").parquet(f"{store}_files/_batch={batch_id}")
             batch.write.mode("overwrite").parquet(f"{store}/_batch={batch_id}")
             for name, fn in (side_tables or {}).items():
                 fn(batch).write.mode("overwrite").parquet(f"{store}_{name}/_batch={batch_id}")
