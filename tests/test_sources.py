@@ -89,6 +89,13 @@ def test_writers(spark, tmp_path):
     assert len(_read_parts(str(tmp_path / "docs"))) == 4
 
 
+def test_each_document_is_a_text_file(spark, tmp_path):
+    texts = {1: "one\ntwo", 2: "", 3: None, 4: "ünï " * 1000}
+    writers.write_document_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2), str(tmp_path))
+    found = {int(f.parent.name.partition("=")[2]): f.read_text(encoding="utf-8") for f in tmp_path.rglob("*.txt")}
+    assert found == {i: (text or "") + "\n" for i, text in texts.items()}
+
+
 def test_cells_with_breaks_and_quotes_stay_whole(spark, tmp_path):
     _write(f"{tmp_path}/a.tsv", 'Field\tb\ta\n#Example\tx\ty\n\t"one\ttwo"\t" three\r\n""four"" "\n\t\t\n')
     _write(f"{tmp_path}/b.tsv", "a\tc\tb\tb\n#1\t2\t3\t4\n5\n")
