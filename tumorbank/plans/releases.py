@@ -29,10 +29,13 @@ class Reference:
 
 
 def ids_of(tables: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
-    """The distinct trimmed ids that any of the tables has in ``columns``, per provider; rows with a blank one are left out."""
+    """The distinct trimmed ids that any of the tables has in ``columns``, per provider; rows with a blank one are left out.
+
+    They are broadcast to the tables that refer to them if they are few enough, which is counted once here.
+    """
     whole = reduce(Column.__and__, [~blank(c) for c in columns])
     found = [table.where(whole).select("provider", *[F.trim(c).alias(c) for c in columns]) for table in tables]
-    return reduce(DataFrame.unionByName, found).distinct()
+    return bounded_broadcast(reduce(DataFrame.unionByName, found).distinct())
 
 
 def with_outcome(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
@@ -42,7 +45,7 @@ def with_outcome(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
         keys = [f"_{i}_{c}" for c in reference.columns]
         known = reference.known.select(F.col("provider").alias(f"_{i}"), *[F.col(c).alias(key) for c, key in zip(reference.columns, keys)])
         same = [F.trim(c) == F.col(key) for c, key in zip(reference.columns, keys)]
-        rows = rows.join(bounded_broadcast(known), reduce(Column.__and__, same, F.col("provider") == F.col(f"_{i}")), "left")
+        rows = rows.join(known, reduce(Column.__and__, same, F.col("provider") == F.col(f"_{i}")), "left")
         outcome = F.when(F.col(f"_{i}").isNull(), F.lit(reference.fault)).otherwise(outcome)
     return rows.select(*columns, outcome.alias("outcome"))
 
