@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tumorbank.operators.genes import overlapping_genes
 from tumorbank.operators.rows import count_lines
 
 
@@ -9,3 +10,14 @@ def test_lines_are_counted_once_in_few_rows(spark):
     rows = spark.createDataFrame([("s", "f", i) for i in range(130)] * 2 + [("s", "g", 5), ("t", "f", 700), ("t", "f", None), ("t", "f", None)], "sample string, source_file string, line_no long")
     found = count_lines(rows, ["sample"])
     assert {r["sample"]: r["rows"] for r in found.collect()} == {"s": 131, "t": 2}
+
+
+def test_points_keep_one_row_however_many_genes_they_meet(spark):
+    genes = spark.createDataFrame([(i, f"G{i}", "chr1", 1_000_100 - i % 7, 3_000_000) for i in range(50)] + [(90, "far", "1", 9_000_000, 9_000_100), (91, "open", "1", 1, None)],
+                                  "ncbi_gene_id long, approved_symbol string, chromosome string, start_position long, end_position long")
+    points = spark.createDataFrame([("1", 1_000_000), ("1", 3_000_101), ("chr1", 2_000_000), (None, 5), ("1", None)], "chromosome string, at long")
+    found = overlapping_genes(points, genes, "chromosome", "at")
+    assert found.count() == 5
+    got = {(r["chromosome"], r["at"]): [g["ncbi_gene_id"] for g in r["genes"]] for r in found.collect()}
+    order = sorted(range(50), key=lambda i: (-(i % 7), i))
+    assert got == {("1", 1_000_000): order, ("chr1", 2_000_000): order, ("1", 3_000_101): [], (None, 5): [], ("1", None): []}

@@ -76,23 +76,19 @@ def resolve_symbols(df: DataFrame, symbol: str, genes: DataFrame, retry_version_
 OVERLAP_BIN = 1_000_000
 
 
-def overlapping_genes(points: DataFrame, genes: DataFrame, chrom: str, pos: str, pad: int = 100,
-                      how: str = "inner") -> DataFrame:
-    """Pairs of each point with every gene whose [start, end] meets [pos − pad, pos + pad].
+def overlapping_genes(points: DataFrame, genes: DataFrame, chrom: str, pos: str, pad: int = 100) -> DataFrame:
+    """The points with ``genes``: every gene whose [start, end] meets [pos − pad, pos + pad], by start and then by id.
 
-    Each gene is listed once per bin its padded span touches; each point falls into one bin, so a pair is produced
-    at most once. Genes without both coordinates never match. With ``how='left'`` points without a gene stay,
-    with null gene columns. The gene side is broadcast, so the points keep their partitioning.
+    Each gene is listed once per bin its padded span touches, and each point meets the list of its one bin. A point stays one
+    row however many genes it has, so nothing needs to be put together again. Genes without both coordinates never match.
     """
-    g = genes.where(F.col("start_position").isNotNull() & F.col("end_position").isNotNull()).select(
-        strip_chr(F.col("chromosome")).alias("_gchrom"), "ncbi_gene_id", "approved_symbol",
-        F.col("start_position").alias("_gstart"), F.col("end_position").alias("_gend"),
+    spans = genes.where(F.col("start_position").isNotNull() & F.col("end_position").isNotNull()).select(
+        strip_chr(F.col("chromosome")).alias("_chrom"),
         F.explode(F.sequence(F.floor((F.col("start_position") - pad) / OVERLAP_BIN),
                              F.floor((F.col("end_position") + pad) / OVERLAP_BIN))).alias("_bin"),
-    )
-    g = bounded_broadcast(g)
-    p = points.withColumn("_pchrom", strip_chr(F.col(chrom))).withColumn(
-        "_bin", F.floor(F.col(pos) / OVERLAP_BIN))
-    cond = ((p["_pchrom"] == g["_gchrom"]) & (p["_bin"] == g["_bin"])
-            & (g["_gstart"] <= p[pos] + pad) & (g["_gend"] >= p[pos] - pad))
-    return p.join(g, cond, how).drop(g["_bin"]).drop(p["_bin"])
+        F.struct("start_position", "ncbi_gene_id", "approved_symbol", "end_position").alias("_gene"))
+    lists = spans.groupBy("_chrom", "_bin").agg(F.array_sort(F.collect_list("_gene")).alias("_genes"))
+    placed = points.withColumns({"_chrom": strip_chr(F.col(chrom)), "_bin": F.floor(F.col(pos) / OVERLAP_BIN)})
+    near = placed.join(bounded_broadcast(lists, rows=spans), ["_chrom", "_bin"], "left")
+    meets = F.filter("_genes", lambda g: (g["start_position"] <= F.col(pos) + pad) & (g["end_position"] >= F.col(pos) - pad))
+    return near.select(*points.columns, F.coalesce(meets, F.array()).alias("genes"))
