@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tumorbank.operators.genes import overlapping_genes
 from tumorbank.operators.rows import count_lines
+from tumorbank.plans import variants
 
 
 def test_lines_are_counted_once_in_few_rows(spark):
@@ -21,3 +24,18 @@ def test_points_keep_one_row_however_many_genes_they_meet(spark):
     got = {(r["chromosome"], r["at"]): [g["ncbi_gene_id"] for g in r["genes"]] for r in found.collect()}
     order = sorted(range(50), key=lambda i: (-(i % 7), i))
     assert got == {("1", 1_000_000): order, ("chr1", 2_000_000): order, ("1", 3_000_101): [], (None, 5): [], ("1", None): []}
+
+
+def test_annotation_rows_are_read_once_for_all_tables(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(x):
+        read.add(1)
+        return x
+
+    columns = ["provider", "source_file", "Hugo_Symbol", "NCBI_Build", "Chromosome", "Start_Position", "Strand", "Reference_Allele", "Tumor_Seq_Allele2", "Sequencer",
+               "t_depth", "t_alt_count", "Existing_variation"]
+    maf = spark.range(20).select(counted(F.concat(F.lit("s"), "id")).alias("Tumor_Sample_Barcode"), *[F.lit("1").alias(c) for c in columns])
+    assert variants.maf_to_mutations(spark, maf, f"{tmp_path}/out").count() == 20
+    assert read.value == 20
