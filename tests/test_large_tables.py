@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tumorbank.operators.genes import overlapping_genes
 from tumorbank.operators.rows import count_lines
-from tumorbank.plans import variants
+from tumorbank.plans import study, variants
 
 
 def test_lines_are_counted_once_in_few_rows(spark):
@@ -26,6 +26,14 @@ def test_points_keep_one_row_however_many_genes_they_meet(spark):
     assert got == {("1", 1_000_000): order, ("chr1", 2_000_000): order, ("1", 3_000_101): [], (None, 5): [], ("1", None): []}
 
 
+def test_empty_matrix_cells_are_filled_as_stretches(spark):
+    rows = [("p", "A", 1, "s1", 0.5), ("p", "A", 1, "s4", 2.0), ("p", "B", 2, "s0", 1.0), ("p", "C", 3, "s2", 3.0), ("p", "C", 3, "s3", 4.0), ("q", "A", 1, "s9", 5.0)]
+    lines, heads = study.matrix_file(spark.createDataFrame(rows, "provider string, hugo_symbol string, entrez_gene_id long, sample_id string, value double"))
+    assert sorted(map(tuple, lines.collect())) == [("p", "A\t1\tNA\t0.5\tNA\tNA\t2.0"), ("p", "B\t2\t1.0\tNA\tNA\tNA\tNA"), ("p", "C\t3\tNA\tNA\t3.0\t4.0\tNA"), ("q", "A\t1\t5.0")]
+    assert dict(map(tuple, heads.collect()))["p"] == "Hugo_Symbol\tEntrez_Gene_Id\ts0\ts1\ts2\ts3\ts4\n"
+    assert "try_element_at" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_annotation_rows_are_read_once_for_all_tables(spark, tmp_path):
     read = spark.sparkContext.accumulator(0)
 

@@ -313,11 +313,23 @@ def _mutation_lines(t: Tables, samples: DataFrame) -> DataFrame:
 
 
 def matrix_file(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines of a gene-by-sample matrix, and its header per provider. Genes have one value per sample at most."""
+    """Lines of a gene-by-sample matrix, and its header per provider. Genes have one value per sample at most.
+
+    Most cells of a large study are empty. They are filled in as stretches between a gene's values, never one by one.
+    """
     samples = cells.groupBy("provider").agg(F.array_sort(F.collect_set("sample_id")).alias("_samples"))
-    genes = cells.groupBy("provider", "hugo_symbol", "entrez_gene_id").agg(F.map_from_entries(F.collect_list(F.struct("sample_id", F.col("value").cast("string")))).alias("_values"))
-    values = F.array_join(F.transform("_samples", lambda s: F.coalesce(F.try_element_at("_values", s), F.lit("NA"))), "\t")
-    lines = genes.join(bounded_broadcast(samples, 10_000), "provider").select("provider", F.concat_ws("\t", "hugo_symbol", F.col("entrez_gene_id").cast("string"), values).alias("line"))
+    places = samples.select("provider", F.size("_samples").alias("_width"), F.posexplode("_samples").alias("_at", "sample_id"))
+    placed = cells.join(bounded_broadcast(places), ["provider", "sample_id"])
+    genes = placed.groupBy("provider", "hugo_symbol", "entrez_gene_id").agg(
+        F.array_sort(F.collect_list(F.struct("_at", F.col("value").cast("string").alias("value")))).alias("_values"), F.max("_width").alias("_width"))
+
+    def after_gap(cell: Column, i: Column) -> Column:
+        before = F.coalesce(F.get("_values", i - 1)["_at"], F.lit(-1))
+        return F.concat(F.repeat(F.lit("NA\t"), cell["_at"] - before - 1), cell["value"])
+
+    rest = F.repeat(F.lit("\tNA"), F.col("_width") - F.element_at("_values", -1)["_at"] - 1)
+    values = F.concat(F.array_join(F.transform("_values", after_gap), "\t"), rest)
+    lines = genes.select("provider", F.concat_ws("\t", "hugo_symbol", F.col("entrez_gene_id").cast("string"), values).alias("line"))
     return lines, samples.select("provider", F.concat(F.lit("Hugo_Symbol\tEntrez_Gene_Id\t"), F.array_join("_samples", "\t"), F.lit("\n")).alias("head"))
 
 
